@@ -90,3 +90,11 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot_tables(spark, data_dir, f"{work}/backup")
     restored = restore_snapshot(spark, f"{work}/backup", f"{work}/restored")
     return verify_restore(spark, data_dir, restored).orderBy(F.col("table_name"))
+
+
+# What the round trip and the restore return when they are exact.
+DUMP_ROUND_TRIP_SQL = "SELECT * FROM clinic_owners"
+
+SNAPSHOT_RESTORE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS source_rows, count(*)::BIGINT AS restored_rows, "
+    f"true AS equal FROM {name}" for name in CLINIC_TABLES)

@@ -312,7 +312,7 @@ def parse_intake_lines(lines: DataFrame) -> DataFrame:
             .withColumn("_text", drop_trailing_cr(F.col("line"))))
     fields = csv_fields(F.col("_text"))
     parsed = data.withColumn("_raw", F.when(csv_is_well_formed(F.col("_text")), fields))
-    values = [csv_value(F.element_at(F.col("_raw"), i + 1)).alias(name) for i, name in enumerate(INTAKE_FIELDS)]
+    values = [csv_value(F.try_element_at(F.col("_raw"), F.lit(i + 1))).alias(name) for i, name in enumerate(INTAKE_FIELDS)]
     parsed = parsed.select("file_name", "line_no", "_raw", *values)
     age_text = F.col("age")
     rule = first_failed_rule([

@@ -5,7 +5,7 @@ when it is complete: once a row with a later ``loaded_at`` than all of the
 batch's rows has arrived, or when the stream ends. Each trigger
 (``foreachBatch``, epoch N) writes, each to its own ``epoch=N`` folder:
 
-* ``staging``  - the epoch's rows in history shape, partitioned by batch id;
+* ``staging``  - the epoch's rows in history shape;
 * ``status``   - per batch id, the latest ``loaded_at`` and the first broken
   rule among the epoch's rows (parents are checked against the static tables);
 * ``decided``  - batches that became complete in this epoch, accepted or not;
@@ -39,9 +39,8 @@ DECIDED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("accepted", T.BooleanType()),
     T.StructField(RULE_COLUMN, T.StringType()),
+    T.StructField("first_epoch", T.LongType()),
 ])
-STAGED_SCHEMA = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "batch_id"]
-                             + [T.StructField("batch_id", T.LongType())])
 
 # Order of the rules, for picking the first one a batch breaks across epochs.
 RULE_ORDER = ("foreign_key:pet_id", "foreign_key:vet_id", "range:quarter")
@@ -71,15 +70,18 @@ class VisitIngest:
     def _decided(self, before=None, up_to=None) -> DataFrame:
         return read_epochs(self.spark, self._folder("decided"), DECIDED_SCHEMA, before, up_to)
 
-    def _staged(self, batch_ids: DataFrame, up_to: int) -> DataFrame:
-        rows = read_epochs(self.spark, self._folder("staging"), STAGED_SCHEMA, up_to=up_to)
+    def _staged(self, batch_ids: DataFrame, from_epoch: int, up_to: int) -> DataFrame:
+        """Staged rows of ``batch_ids``, reading only epochs from ``from_epoch`` on
+        (the first epoch in which any of those batches appeared)."""
+        rows = read_epochs(self.spark, self._folder("staging"), HISTORY_SCHEMA, up_to=up_to)
+        rows = rows.filter(F.col("epoch") >= from_epoch)
         return rows.join(checked_broadcast(batch_ids), "batch_id", "left_semi").select(*HISTORY_COLUMNS)
 
     # -- one trigger -------------------------------------------------------------------
 
     def _stage(self, visits: DataFrame, epoch: int) -> None:
         rows = history_rows(visits)
-        write_epoch(rows, self._folder("staging"), epoch, partition_by="batch_id")
+        write_epoch(rows, self._folder("staging"), epoch)
         last = visits.groupBy("batch_id").agg(F.max("loaded_at").alias("last_loaded_at"))
         broken = batch_violations(rows, self.patients, self.vets)
         write_epoch(last.join(broken, "batch_id", "left"), self._folder("status"), epoch)
@@ -89,6 +91,7 @@ class VisitIngest:
         status = (self._status(up_to=epoch)
                   .groupBy("batch_id")
                   .agg(F.max("last_loaded_at").alias("last_loaded_at"),
+                       F.min("epoch").alias("first_epoch"),
                        F.min(F.when(F.col(RULE_COLUMN).isNotNull(), F.struct(rank.alias("r"), RULE_COLUMN)))
                        .alias("_first")))
         open_batches = status.join(self._decided(before=epoch).select("batch_id"), "batch_id", "left_anti")
@@ -97,10 +100,16 @@ class VisitIngest:
             open_batches = (open_batches.crossJoin(F.broadcast(high_water))
                             .filter(F.col("last_loaded_at") < F.col("_hw")))
         decided = open_batches.select("batch_id", F.col("_first").isNull().alias("accepted"),
-                                      F.col(f"_first.{RULE_COLUMN}").alias(RULE_COLUMN))
+                                      F.col(f"_first.{RULE_COLUMN}").alias(RULE_COLUMN),
+                                      "first_epoch")
         write_epoch(decided, self._folder("decided"), epoch)
-        accepted = self._decided(up_to=epoch).filter(F.col("epoch") == epoch).filter("accepted").select("batch_id")
-        write_epoch(self._staged(accepted, epoch), self._folder("history"), epoch)
+        now = self._decided(up_to=epoch).filter(F.col("epoch") == epoch)
+        from_epoch = now.agg(F.min("first_epoch")).first()[0]
+        if from_epoch is None:
+            write_epoch(self.spark.createDataFrame([], HISTORY_SCHEMA), self._folder("history"), epoch)
+            return
+        accepted = now.filter("accepted").select("batch_id")
+        write_epoch(self._staged(accepted, from_epoch, epoch), self._folder("history"), epoch)
 
     def process(self, visits: DataFrame, epoch: int) -> None:
         """Handle one trigger: stage its rows, then decide batches that became complete."""

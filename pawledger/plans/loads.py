@@ -345,9 +345,8 @@ def intake_load(lines: DataFrame, patients: DataFrame, as_of: date | None = None
     keyed = assign_keys(good.drop(RULE_COLUMN), ["file_name", "line_no"], start, "pet_id")
     stamp = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
     accepted = keyed.withColumn("sign_up", stamp).select(*INTAKE_COLUMNS)
-    last_key = accepted.agg(F.max("pet_id")).first()[0]
     return LoadResult("pets_intake", accepted, parsed.filter(F.col(RULE_COLUMN).isNotNull()), bad_files,
-                      {"pets_intake": last_key if last_key is not None else start})
+                      {"pets_intake": start})
 
 
 def load_intake_files(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
@@ -360,8 +359,10 @@ def append_intake(store: TableStore, result: LoadResult) -> int:
     """Append accepted intake rows to the stored pets and record the key high-water mark."""
     pets = store.read("pets")
     new_pets = result.accepted.select(*[F.col(f).cast(pets.schema[f].dataType) for f in pets.columns])
+    last_key = result.accepted.agg(F.max("pet_id")).first()[0]
+    mark = last_key if last_key is not None else result.high_water.get("pets_intake")
     tables = {"pets": pets.unionByName(new_pets), "pets_intake_rejected": result.rejected}
-    return store.commit(tables, {"pets": result.high_water.get("pets_intake")})
+    return store.commit(tables, {"pets": mark})
 
 
 def load_intake_into(store: TableStore, lines: DataFrame, as_of: date | None = None) -> int:
@@ -370,3 +371,30 @@ def load_intake_into(store: TableStore, lines: DataFrame, as_of: date | None = N
     result = intake_load(lines, pets, as_of, store.high_water("pets"))
     return append_intake(store, result)
 
+
+
+def owner_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner rows the load keeps out, each with the first rule it breaks (exact repeats once)."""
+    return owners_load(ClinicTables(spark, data_dir).clinic_owners).quarantined
+
+
+def rejected_visit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load batches the guarded visit load rejects whole, with the first rule any row breaks."""
+    t = ClinicTables(spark, data_dir)
+    return visit_batches_load(t.visit_log, t.patients, t.vet_staff).rejected
+
+
+REJECTED_VISIT_BATCHES_SQL = """
+WITH h AS (SELECT pet_id, coalesce(vet_id, 1) AS vet_id, quarter(procedure_date) AS quarter, batch_id FROM visit_log),
+f AS (SELECT batch_id, min(CASE
+        WHEN pet_id IS NOT NULL AND pet_id NOT IN (SELECT pet_id FROM patients WHERE pet_id IS NOT NULL) THEN 1
+        WHEN vet_id NOT IN (SELECT vet_id FROM vet_staff WHERE vet_id IS NOT NULL) THEN 2
+        WHEN NOT (quarter BETWEEN 1 AND 4) THEN 3 END) AS r FROM h GROUP BY batch_id)
+SELECT batch_id, ['foreign_key:pet_id', 'foreign_key:vet_id', 'range:quarter'][r] AS rule FROM f WHERE r IS NOT NULL
+"""
+
+
+def rejected_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registration files rejected whole, with their first bad line and the rule it breaks."""
+    t = ClinicTables(spark, data_dir)
+    return intake_load(t.intake_lines, t.patients).rejected

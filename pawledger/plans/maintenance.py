@@ -299,3 +299,9 @@ def fill_owner_contacts(spark: SparkSession, data_dir: str, domain: str = "clini
     made = F.concat(F.lit("48"), digits[0], digits[1], F.regexp_replace("owner_id", "[^0-9]", ""), digits[2])
     phone = F.coalesce(F.col("phone"), made.cast("long"))
     return owners.select("owner_id", email.alias("email"), phone.alias("phone"))
+
+
+def ignored_contact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change messages that have no effect on the loaded owners, with the reason."""
+    t = ClinicTables(spark, data_dir)
+    return ignored_changes(owners_load(t.clinic_owners).accepted, t.contact_updates)

@@ -72,22 +72,26 @@ def price_entries(prices: DataFrame, price_filter=None) -> DataFrame:
 
 def priced_visit_counts(visits: DataFrame, prices: DataFrame, group_cols: list[str],
                         price_match: str = "subcode", price_filter=None) -> DataFrame:
-    """Aggregate visits per ``group_cols`` + join key, then apply the half-key fan-out.
+    """Visits per ``group_cols`` as if each had been joined to every matching price entry.
 
     Returns ``group_cols`` plus ``visit_rows`` (joined rows), ``dated_visits``
     (joined rows with a visit date) and ``cost`` (sum of joined prices, NULL
-    when every joined price is NULL), exactly as if the raw visits had been
-    joined to every matching price entry. Visits matching no entry drop out,
-    as in an inner join.
+    when every joined price is NULL). Visits matching no entry drop out, as in
+    an inner join.
+
+    The price summary has one row per join key, so each visit meets exactly
+    one summary row in a map-side broadcast join and carries the entry count
+    and price sum of its key; a single partially aggregated shuffle on
+    ``group_cols`` then finishes the job. Nothing is multiplied out.
     """
     keys = list(match_keys(price_match))
-    counted = (visits.groupBy(*group_cols, *keys)
-               .agg(F.count(F.lit(1)).alias("_rows"), F.count("procedure_date").alias("_dated")))
-    joined = counted.join(price_summary(prices, price_match, price_filter), keys, "inner")
-    return (joined.groupBy(*group_cols)
-            .agg(F.sum(F.col("_rows") * F.col("entries")).alias("visit_rows"),
-                 F.sum(F.col("_dated") * F.col("entries")).alias("dated_visits"),
-                 F.sum(F.col("_rows") * F.col("price_sum")).alias("cost")))
+    summary = price_summary(prices, price_match, price_filter)
+    dated = F.when(F.col("procedure_date").isNotNull(), F.col("entries")).otherwise(F.lit(0))
+    return (visits.join(summary, keys, "inner")
+            .groupBy(*group_cols)
+            .agg(F.sum("entries").alias("visit_rows"),
+                 F.sum(dated).alias("dated_visits"),
+                 F.sum("price_sum").alias("cost")))
 
 
 def row_multiplicity(df: DataFrame, key: str, name: str) -> DataFrame:

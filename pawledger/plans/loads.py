@@ -225,24 +225,30 @@ def history_rows(visits: DataFrame) -> DataFrame:
         F.coalesce(F.col("vet_id"), F.lit(DEFAULT_VET_ID).cast("long")).alias("vet_id"), "batch_id")
 
 
+VISIT_RULES = ("foreign_key:pet_id", "foreign_key:vet_id", "range:quarter")
+
+
 def batch_violations(rows: DataFrame, patients: DataFrame, vets: DataFrame) -> DataFrame:
-    """Per rejected batch: the first rule (pet, vet, quarter) that any row breaks.
+    """Per rejected batch: the first rule (pet, vet, quarter) that any of its rows breaks.
 
-    Rows are reduced to distinct (batch, pet) and (batch, vet) pairs before
-    they meet the parent keys, so the visit log is not shuffled on pet id.
+    One pass over the rows: each meets the parent key sets in joins (broadcast
+    when their size is checked to be bounded, shuffled otherwise), gets the
+    rank of the first rule it breaks, and the ranks are reduced per batch with
+    a partial aggregate, so only one row per batch and task is shuffled.
     """
-    pet_ids = patients.select(F.col("pet_id").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    vet_ids = checked_broadcast(vets.select(F.col("vet_id").alias("_k")).filter(F.col("_k").isNotNull()).distinct())
-    bad_pets = (rows.filter(F.col("pet_id").isNotNull()).select("batch_id", F.col("pet_id").alias("_k")).distinct()
-                .join(pet_ids, "_k", "left_anti").select("batch_id", F.lit(1).alias("_order")))
-    bad_vets = (rows.select("batch_id", F.col("vet_id").alias("_k")).distinct()
-                .join(vet_ids, "_k", "left_anti").select("batch_id", F.lit(2).alias("_order")))
-    bad_quarters = (rows.filter(~F.col("quarter").between(1, 4)).select("batch_id")
-                    .distinct().select("batch_id", F.lit(3).alias("_order")))
-    names = F.element_at(F.array(F.lit("foreign_key:pet_id"), F.lit("foreign_key:vet_id"), F.lit("range:quarter")),
-                         F.col("_first"))
-    return (bad_pets.unionByName(bad_vets).unionByName(bad_quarters)
-            .groupBy("batch_id").agg(F.min("_order").alias("_first"))
+    pet_ids = checked_broadcast(patients.select(F.col("pet_id").alias("_pet")).filter(F.col("_pet").isNotNull())
+                                .distinct().withColumn("_pet_known", F.lit(True)))
+    vet_ids = checked_broadcast(vets.select(F.col("vet_id").alias("_vet")).filter(F.col("_vet").isNotNull())
+                                .distinct().withColumn("_vet_known", F.lit(True)))
+    flagged = (rows.select("batch_id", "pet_id", "vet_id", "quarter")
+               .join(pet_ids, F.col("pet_id") == F.col("_pet"), "left")
+               .join(vet_ids, F.col("vet_id") == F.col("_vet"), "left"))
+    rank = (F.when(F.col("pet_id").isNotNull() & F.col("_pet_known").isNull(), F.lit(1))
+            .when(F.col("_vet_known").isNull(), F.lit(2))
+            .when(~F.col("quarter").between(1, 4), F.lit(3)))
+    names = F.element_at(F.array(*[F.lit(r) for r in VISIT_RULES]), F.col("_first"))
+    return (flagged.select("batch_id", rank.alias("_rank")).filter(F.col("_rank").isNotNull())
+            .groupBy("batch_id").agg(F.min("_rank").alias("_first"))
             .select("batch_id", names.alias(RULE_COLUMN)))
 
 

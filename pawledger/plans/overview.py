@@ -67,18 +67,18 @@ WHERE p.age >= 2 AND pr.price > 50
 def _overview_totals(t: ClinicTables, pets: DataFrame, visits: DataFrame) -> DataFrame:
     """Overview row count, dated row count and price sum per owner code of ``pets``.
 
-    Visits are counted per (pet, subcode, vet) and multiplied by the entries
-    above the price floor and the vet rows per id, then by owner rows per code.
+    Each visit meets one price-summary row (entries above the price floor and
+    their price sum) and one vet-count row in map-side joins, is summed per pet
+    and per owner code, and is multiplied by the owner rows per code last.
     """
-    counted = (visits.groupBy("pet_id", "procedure_subcode", "vet_id")
-               .agg(F.count(F.lit(1)).alias("_rows"), F.count("procedure_date").alias("_dated")))
     prices = price_summary(t.price_list, "subcode", F.col("price") > PRICE_ABOVE)
     vets = checked_broadcast(row_multiplicity(t.vet_staff, "vet_id", "_vet_rows"))
-    per_pet = (counted.join(prices, "procedure_subcode").join(vets, "vet_id")
+    times = F.col("entries") * F.col("_vet_rows")
+    per_pet = (visits.join(prices, "procedure_subcode").join(vets, "vet_id")
                .groupBy("pet_id")
-               .agg(F.sum(F.col("_rows") * F.col("entries") * F.col("_vet_rows")).alias("_rows"),
-                    F.sum(F.col("_dated") * F.col("entries") * F.col("_vet_rows")).alias("_dated"),
-                    F.sum(F.col("_rows") * F.col("price_sum") * F.col("_vet_rows")).alias("_cost")))
+               .agg(F.sum(times).alias("_rows"),
+                    F.sum(F.when(F.col("procedure_date").isNotNull(), times).otherwise(F.lit(0))).alias("_dated"),
+                    F.sum(F.col("price_sum") * F.col("_vet_rows")).alias("_cost")))
     per_owner = (per_pet.join(pets.select("pet_id", "owner_id"), "pet_id")
                  .groupBy("owner_id")
                  .agg(F.sum("_rows").alias("_rows"), F.sum("_dated").alias("_dated"),

@@ -217,8 +217,8 @@ SELECT pet_id, 'no pet row' AS note FROM (SELECT pet_id FROM visit_log EXCEPT SE
 def revenue_rollup(spark: SparkSession, data_dir: str, min_age: int = 1, price_match: str = "subcode") -> DataFrame:
     """Revenue by (gender, kind, age), (gender, kind) and (gender), without a grand total.
 
-    Visits are priced per (pet, join key) first; the fan-out then touches one
-    row per pet and key, and the grouping sets run over one row per pet.
+    Visits are priced per pet without multiplying rows (see
+    ``priced_visit_counts``); the grouping sets then run over one row per pet.
     """
     t = ClinicTables(spark, data_dir)
     per_pet = priced_visit_counts(t.visit_log, t.price_list, ["pet_id"], price_match)
@@ -278,9 +278,9 @@ GROUP BY 1, 2, 3 ORDER BY visits DESC, 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST
 def top_spenders(spark: SparkSession, data_dir: str, k: int = 3, price_match: str = "subcode") -> DataFrame:
     """Owner surnames that spent most.
 
-    Visits are priced per pet, then summed per owner code (a partial
-    aggregate, so an owner with many pets is one row), and only then joined
-    to the owner rows, where each repeated owner row counts.
+    Visits are priced per pet without multiplying rows, summed per owner code
+    (a partial aggregate, so an owner with many pets is one row), and only
+    then joined to the owner rows, where each repeated owner row counts.
     """
     t = ClinicTables(spark, data_dir)
     per_pet = priced_visit_counts(t.visit_log, t.price_list, ["pet_id"], price_match)

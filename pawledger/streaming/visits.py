@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pawledger.operators.joins import checked_broadcast
-from pawledger.plans.loads import HISTORY_COLUMNS, RULE_COLUMN, batch_violations, history_rows
+from pawledger.plans.loads import HISTORY_COLUMNS, RULE_COLUMN, VISIT_RULES, batch_violations, history_rows
 from pawledger.schema import HISTORY_SCHEMA, RAW_SCHEMAS
 from pawledger.session import new_work_dir
 from pawledger.sources.tables import ClinicTables
@@ -42,8 +42,6 @@ DECIDED_SCHEMA = T.StructType([
     T.StructField("first_epoch", T.LongType()),
 ])
 
-# Order of the rules, for picking the first one a batch breaks across epochs.
-RULE_ORDER = ("foreign_key:pet_id", "foreign_key:vet_id", "range:quarter")
 
 
 class VisitIngest:
@@ -87,7 +85,7 @@ class VisitIngest:
         write_epoch(last.join(broken, "batch_id", "left"), self._folder("status"), epoch)
 
     def _decide(self, epoch: int, final: bool) -> None:
-        rank = F.array_position(F.array(*[F.lit(r) for r in RULE_ORDER]), F.col(RULE_COLUMN))
+        rank = F.array_position(F.array(*[F.lit(r) for r in VISIT_RULES]), F.col(RULE_COLUMN))
         status = (self._status(up_to=epoch)
                   .groupBy("batch_id")
                   .agg(F.max("last_loaded_at").alias("last_loaded_at"),

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.session import checkpointed
+
 # Largest number of rows this library will broadcast without a shuffle join.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -29,13 +31,18 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only if its row count is within ``max_rows``.
 
     Beyond the bound the frame is returned unmarked, so the planner falls back
     to a shuffled join (with adaptive skew splitting) instead of shipping an
-    unbounded table to every executor.
+    unbounded table to every executor. Use it on base tables whose count is
+    cheap; sides derived from large tables are better left to the planner's
+    size statistics and adaptive execution, unless ``materialize`` is set: the
+    frame is then checkpointed first, so the count and the join read one result.
     """
+    if materialize:
+        df = checkpointed(df)
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 

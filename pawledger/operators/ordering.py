@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pawledger.operators.joins import checked_broadcast, is_small
+from pawledger.operators.joins import is_small
 from pawledger.session import checkpointed
 
 # Inputs up to this many rows are ordered in a single task.
@@ -35,17 +35,21 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 
 
 def exclusive_running_total(df: DataFrame, order: Sequence[str], weight: str | None, out: str,
-                            partitions: int | None = None) -> DataFrame:
+                            partitions: int | None = None, small: bool | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows strictly before each row.
 
     ``order`` must identify rows uniquely (NULLs sort last). With ``weight``
     None every row weighs 1, so ``out`` is the 0-based position. The ranged
     rows are checkpointed so that both passes and any retried task see the
-    same partitions.
+    same partitions. ``small`` says whether the input is known to be within
+    ``SINGLE_TASK_ROW_LIMIT`` rows (for example because the table it comes
+    from is); when None the input is counted, up to the limit.
     """
     order_cols = [F.col(c).asc_nulls_last() for c in order]
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    if is_small(df, SINGLE_TASK_ROW_LIMIT):
+    if small is None:
+        small = is_small(df, SINGLE_TASK_ROW_LIMIT)
+    if small:
         # A bounded input: one ordered window in one task is cheaper than ranging.
         running = F.sum("_w").over(Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1))
         return (df.withColumn("_w", w)
@@ -92,16 +96,17 @@ def percent_rank(df: DataFrame, value: str, out: str = "percent_rank") -> DataFr
                      F.when(F.col("_n") <= 1, F.lit(0.0))
                      .otherwise(F.col("_before").cast("double") / (F.col("_n") - 1).cast("double"))
                      .alias(out)))
-    return df.join(checked_broadcast(ranks), df[value].eqNullSafe(F.col("_value")), "inner").drop("_value")
+    return df.join(ranks, df[value].eqNullSafe(F.col("_value")), "inner").drop("_value")
 
 
-def assign_keys(df: DataFrame, order: Sequence[str], start_after: int | Column, out: str) -> DataFrame:
+def assign_keys(df: DataFrame, order: Sequence[str], start_after: int | Column, out: str,
+                small: bool | None = None) -> DataFrame:
     """Number rows ``start_after + 1, start_after + 2, ...`` in ``order``.
 
     ``order`` must be unique per row. Keys are dense and increasing; the
     caller keeps the high-water mark so removed keys are never handed out again.
     """
-    positioned = exclusive_running_total(df, order, None, "_pos")
+    positioned = exclusive_running_total(df, order, None, "_pos", small=small)
     base = start_after if isinstance(start_after, Column) else F.lit(int(start_after)).cast("long")
     return positioned.withColumn(out, base + F.col("_pos") + F.lit(1)).drop("_pos")
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.expressions import fits_decimal, quarter, to_decimal
 from pawledger.operators.checks import first_failed_rule
-from pawledger.operators.joins import checked_broadcast
-from pawledger.operators.ordering import assign_keys
+from pawledger.operators.joins import checked_broadcast, is_small
+from pawledger.operators.ordering import SINGLE_TASK_ROW_LIMIT, assign_keys
 from pawledger.schema import CLINIC_RULES, DEFAULT_VET_ID, INTAKE_FIELDS, VETS_SCHEMA
 from pawledger.sources.store import TableStore
 from pawledger.sources.tables import ClinicTables
@@ -110,8 +110,7 @@ def recode_gender(gender: Column) -> Column:
 
 def patients_load(patients: DataFrame, owners: DataFrame) -> LoadResult:
     rules = CLINIC_RULES["patients"]
-    codes = checked_broadcast(owners.select(F.col("owner_id").alias("_code")).distinct()
-                              .withColumn("_known", F.lit(True)))
+    codes = owners.select(F.col("owner_id").alias("_code")).distinct().withColumn("_known", F.lit(True))
     rows = (patients.withColumn("gender", recode_gender(F.col("gender")))
             .join(codes, F.col("owner_id") == F.col("_code"), "left")
             .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("pet_id"))))
@@ -231,13 +230,14 @@ VISIT_RULES = ("foreign_key:pet_id", "foreign_key:vet_id", "range:quarter")
 def batch_violations(rows: DataFrame, patients: DataFrame, vets: DataFrame) -> DataFrame:
     """Per rejected batch: the first rule (pet, vet, quarter) that any of its rows breaks.
 
-    One pass over the rows: each meets the parent key sets in joins (broadcast
-    when their size is checked to be bounded, shuffled otherwise), gets the
+    One pass over the rows: each meets the parent key sets in joins (the staff
+    ids broadcast behind a size check, the patient ids as the planner's size
+    statistics decide), gets the
     rank of the first rule it breaks, and the ranks are reduced per batch with
     a partial aggregate, so only one row per batch and task is shuffled.
     """
-    pet_ids = checked_broadcast(patients.select(F.col("pet_id").alias("_pet")).filter(F.col("_pet").isNotNull())
-                                .distinct().withColumn("_pet_known", F.lit(True)))
+    pet_ids = (patients.select(F.col("pet_id").alias("_pet")).filter(F.col("_pet").isNotNull())
+               .distinct().withColumn("_pet_known", F.lit(True)))
     vet_ids = checked_broadcast(vets.select(F.col("vet_id").alias("_vet")).filter(F.col("_vet").isNotNull())
                                 .distinct().withColumn("_vet_known", F.lit(True)))
     flagged = (rows.select("batch_id", "pet_id", "vet_id", "quarter")
@@ -254,9 +254,10 @@ def batch_violations(rows: DataFrame, patients: DataFrame, vets: DataFrame) -> D
 
 def visit_batches_load(visits: DataFrame, patients: DataFrame, vets: DataFrame) -> LoadResult:
     rows = history_rows(visits)
-    rejected = batch_violations(rows, patients, vets)
-    accepted = rows.join(checked_broadcast(rejected.select("batch_id")), "batch_id", "left_anti") \
-        .select(*HISTORY_COLUMNS)
+    # Rejected batches are few; materialised once, they are broadcast (behind
+    # a size check), so the accepted rows need no shuffle of the visit log.
+    rejected = checked_broadcast(batch_violations(rows, patients, vets), materialize=True)
+    accepted = rows.join(rejected.select("batch_id"), "batch_id", "left_anti").select(*HISTORY_COLUMNS)
     quarantined = rows.join(rejected, "batch_id", "left_semi").select(*HISTORY_COLUMNS)
     return LoadResult("history", accepted, quarantined.withColumn(RULE_COLUMN, F.lit("batch_rejected")), rejected)
 
@@ -313,7 +314,7 @@ def parse_intake_lines(lines: DataFrame) -> DataFrame:
     is dropped. A line must be well-formed CSV with exactly six fields, and
     age must be an integer (spaces allowed) or NULL.
     """
-    data = (lines.dropDuplicates(["file_name", "line_no"])
+    data = (lines.select("file_name", "line_no", "line").distinct()
             .filter(F.col("line_no") > 1)
             .withColumn("_text", drop_trailing_cr(F.col("line"))))
     fields = csv_fields(F.col("_text"))
@@ -340,15 +341,20 @@ def intake_load(lines: DataFrame, patients: DataFrame, as_of: date | None = None
     stored high-water mark), so keys of removed pets are never reused.
     """
     parsed = parse_intake_lines(lines)
-    bad_files = (parsed.filter(F.col(RULE_COLUMN).isNotNull())
-                 .groupBy("file_name")
-                 .agg(F.min_by(F.struct("line_no", RULE_COLUMN), F.col("line_no")).alias("_first"))
+    # The verdict per file is an aggregate, and its filter stays above the
+    # aggregate, so the line parsing is evaluated once per line. The join with
+    # the (usually few) rejected files is left to adaptive execution, which
+    # broadcasts it when its measured size is small.
+    first_bad = F.min(F.when(F.col(RULE_COLUMN).isNotNull(), F.struct("line_no", RULE_COLUMN)))
+    bad_files = (parsed.groupBy("file_name").agg(first_bad.alias("_first"))
+                 .filter(F.col("_first").isNotNull())
                  .select("file_name", F.col("_first.line_no").alias("first_bad_line"),
                          F.col(f"_first.{RULE_COLUMN}").alias(RULE_COLUMN)))
-    good = parsed.join(checked_broadcast(bad_files.select("file_name")), "file_name", "left_anti")
+    good = parsed.join(bad_files.select("file_name"), "file_name", "left_anti")
     current_max = patients.agg(F.max("pet_id")).first()[0]
     start = max(x for x in (current_max, key_floor, 0) if x is not None)
-    keyed = assign_keys(good.drop(RULE_COLUMN), ["file_name", "line_no"], start, "pet_id")
+    small = is_small(lines, SINGLE_TASK_ROW_LIMIT)
+    keyed = assign_keys(good.drop(RULE_COLUMN), ["file_name", "line_no"], start, "pet_id", small=small)
     stamp = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
     accepted = keyed.withColumn("sign_up", stamp).select(*INTAKE_COLUMNS)
     return LoadResult("pets_intake", accepted, parsed.filter(F.col(RULE_COLUMN).isNotNull()), bad_files,

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.functions.expressions import add_years, uniform_date, uniform_int, uniform_unit
-from pawledger.operators.joins import checked_broadcast
 from pawledger.operators.ordering import dense_index
 from pawledger.plans.loads import owners_load
 from pawledger.sources.store import TableStore
@@ -109,11 +108,10 @@ def cascade_delete(owners: DataFrame, patients: DataFrame, visits: DataFrame, co
     removed and remaining rows. Rows whose key is NULL stay.
     """
     codes = codes.filter(F.col("owner_id").isNotNull()).distinct()
-    gone_codes = checked_broadcast(codes.withColumn("_gone", F.lit(True)))
+    gone_codes = codes.withColumn("_gone", F.lit(True))
     owners_m = owners.join(gone_codes, "owner_id", "left")
     pets_m = patients.join(gone_codes, "owner_id", "left")
-    gone_pets = checked_broadcast(pets_m.filter(F.col("_gone")).select("pet_id").distinct()
-                                  .withColumn("_gone", F.lit(True)))
+    gone_pets = pets_m.filter(F.col("_gone")).select("pet_id").distinct().withColumn("_gone", F.lit(True))
     visits_m = visits.join(gone_pets, "pet_id", "left")
 
     def counts(name, df):
@@ -184,8 +182,7 @@ def code_map_conflicts(owners: DataFrame, code_map: DataFrame) -> DataFrame:
 
 def recode_owner_refs(df: DataFrame, code_map: DataFrame, column: str = "owner_id") -> DataFrame:
     """Replace ``column`` by its new code where the old code is in the map; others stay."""
-    mapping = checked_broadcast(code_map)
-    return (df.join(mapping, df[column] == mapping["old_code"], "left")
+    return (df.join(code_map, df[column] == code_map["old_code"], "left")
             .withColumn(column, F.coalesce(F.col("new_code"), F.col(column)))
             .drop("old_code", "new_code"))
 
@@ -273,13 +270,13 @@ def fill_missing_vets(spark: SparkSession, data_dir: str, seed: int = 7) -> Data
     """
     t = ClinicTables(spark, data_dir)
     visits = t.visit_log
-    index = dense_index(t.vet_staff, "vet_id", "_idx")
-    n = index.count()
+    n = t.vet_staff.filter(F.col("vet_id").isNotNull()).select("vet_id").distinct().count()
     if n == 0:
         return visits
+    index = dense_index(t.vet_staff, "vet_id", "_idx")
     draw = F.when(F.col("vet_id").isNull(),
                   F.floor(uniform_unit(seed, *visits.columns) * F.lit(n)).cast("long"))
-    picked = checked_broadcast(index.select(F.col("_idx"), F.col("vet_id").alias("_picked")))
+    picked = index.select(F.col("_idx"), F.col("vet_id").alias("_picked"))
     return (visits.withColumn("_idx", draw).join(picked, "_idx", "left")
             .withColumn("vet_id", F.coalesce(F.col("vet_id"), F.col("_picked")))
             .select(*visits.columns))

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pawledger.operators.joins import checked_broadcast
 from pawledger.plans.loads import HISTORY_COLUMNS, RULE_COLUMN, VISIT_RULES, batch_violations, history_rows
 from pawledger.schema import HISTORY_SCHEMA, RAW_SCHEMAS
 from pawledger.session import new_work_dir
@@ -73,7 +72,7 @@ class VisitIngest:
         (the first epoch in which any of those batches appeared)."""
         rows = read_epochs(self.spark, self._folder("staging"), HISTORY_SCHEMA, up_to=up_to)
         rows = rows.filter(F.col("epoch") >= from_epoch)
-        return rows.join(checked_broadcast(batch_ids), "batch_id", "left_semi").select(*HISTORY_COLUMNS)
+        return rows.join(batch_ids, "batch_id", "left_semi").select(*HISTORY_COLUMNS)
 
     # -- one trigger -------------------------------------------------------------------
 

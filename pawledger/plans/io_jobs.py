@@ -15,7 +15,8 @@ from pawledger.schema import CLINIC_TABLES, RAW_SCHEMAS
 from pawledger.session import new_work_dir
 from pawledger.sources.store import TableStore
 from pawledger.sources.tables import ClinicTables
-from pawledger.sources.textio import (csv_lines, dump_lines, multiset_difference, read_dump, same_multiset,
+from pawledger.operators.checks import union_all
+from pawledger.sources.textio import (csv_lines, dump_lines, multiset_comparison, read_dump, same_multiset,
                                       same_schema, write_lines)
 
 # Header of the staff export, as the clinic's file has it.
@@ -66,22 +67,30 @@ def snapshot_tables(spark: SparkSession, data_dir: str, snapshot_root: str) -> i
 
 def restore_snapshot(spark: SparkSession, snapshot_root: str, target_root: str) -> TableStore:
     """Copy every table named by a snapshot's manifest into a store under a new name."""
-    snapshot = TableStore(spark, snapshot_root)
     target = TableStore(spark, target_root)
-    target.commit({name: snapshot.read(name) for name in snapshot.tables()})
+    target.commit(TableStore(spark, snapshot_root).read_all())
     return target
 
 
 def verify_restore(spark: SparkSession, data_dir: str, restored: TableStore) -> DataFrame:
-    """Per table: source rows, restored rows and whether both are the same multiset with the same schema."""
+    """Per table: source rows, restored rows and whether both are the same multiset with the same schema.
+
+    Each table is compared in one aggregation over both copies, and the seven
+    comparisons form one job whose stages run side by side.
+    """
     t = ClinicTables(spark, data_dir)
-    rows = []
+    copies = restored.read_all()
+    frames = []
     for name in CLINIC_TABLES:
-        source, copy = t.table(name), restored.read(name)
-        schema_equal = same_schema(source, copy)
-        equal = schema_equal and multiset_difference(source, copy).limit(1).count() == 0
-        rows.append((name, source.count(), copy.count(), equal))
-    return spark.createDataFrame(rows, "table_name string, source_rows bigint, restored_rows bigint, equal boolean")
+        source, copy = t.table(name), copies[name]
+        if same_schema(source, copy):
+            compared = multiset_comparison(source, copy)
+        else:
+            compared = source.agg(F.count(F.lit(1)).alias("left_rows")).crossJoin(
+                copy.agg(F.count(F.lit(1)).alias("right_rows"))).withColumn("same_rows", F.lit(False))
+        frames.append(compared.select(F.lit(name).alias("table_name"), F.col("left_rows").alias("source_rows"),
+                                      F.col("right_rows").alias("restored_rows"), F.col("same_rows").alias("equal")))
+    return union_all(frames)
 
 
 def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:

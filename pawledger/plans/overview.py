@@ -34,10 +34,13 @@ def overview_rows(t: ClinicTables, min_age: int = MIN_AGE, price_above: int = PR
     vets = checked_broadcast(t.vet_staff.select(
         "vet_id", F.col("name.first_name").alias("vet_first_name"), F.col("name.midname").alias("vet_midname"),
         F.col("name.surname").alias("vet_surname")))
-    return (visits.join(prices, "procedure_subcode")
-            .join(vets, "vet_id")
+    # The price join multiplies rows (one per entry sharing the subcode), so it
+    # comes last, as a map-side broadcast: the pet and owner joins, which may
+    # shuffle, see each visit once.
+    return (visits.join(vets, "vet_id")
             .join(pets, "pet_id")
             .join(owners, "owner_id")
+            .join(prices, "procedure_subcode")
             .select("pet_id", "pet_name", "kind", "owner_id", "owner_name", "owner_surname", "procedure_date",
                     "procedure_type", "price", "description", "vet_first_name", "vet_midname", "vet_surname"))
 

@@ -13,12 +13,16 @@ driver. A single writer per store is assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Tables of one commit written at the same time.
+WRITE_THREADS = 4
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
@@ -74,16 +78,22 @@ class TableStore:
             raise KeyError(f"table {table!r} is not in the store at {self.root}")
         return self.spark.read.parquet(entry.path)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table of the current version, reading the manifest once."""
+        return {name: self.spark.read.parquet(entry.path) for name, entry in self.entries().items()}
+
     def high_water(self, table: str) -> int | None:
         entry = self.entries().get(table)
         return None if entry is None else entry.high_water
 
     def commit(self, tables: dict[str, DataFrame], high_water: dict[str, int | None] | None = None,
-               drop: tuple[str, ...] = ()) -> int:
+               drop: tuple[str, ...] = (), count_rows: bool = False) -> int:
         """Write new versions of ``tables`` and then a manifest naming every table.
 
         Tables not named keep their current folder; names in ``drop`` leave the
-        set. Returns the new version number.
+        set. With ``count_rows`` the manifest also records each written table's
+        row count (one more pass over the written files). Returns the new
+        version number.
         """
         version, rows = self._manifest_rows()
         new_version = version + 1
@@ -94,10 +104,18 @@ class TableStore:
             if name in tables or name in drop:
                 continue
             entries.append((name, row["path"], high_water.get(name, row["high_water"]), row["rows"]))
-        for name, df in tables.items():
+
+        def write(item):
+            name, df = item
             path = f"{self.root}/tables/{name}/v{new_version:06d}"
             df.write.mode("errorifexists").parquet(path)
-            count = self.spark.read.parquet(path).count()
+            return name, path, self.spark.read.parquet(path).count() if count_rows else None
+
+        # Tables are written as concurrent Spark jobs, so small tables do not
+        # leave the cluster idle; the manifest is written only after all succeed.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), WRITE_THREADS))) as pool:
+            written = list(pool.map(write, tables.items()))
+        for name, path, count in written:
             previous = current.get(name)
             mark = high_water.get(name, previous["high_water"] if previous is not None else None)
             entries.append((name, path, mark, count))

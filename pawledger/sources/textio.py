@@ -95,6 +95,18 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
             .filter(F.col("_diff") != 0))
 
 
+def multiset_comparison(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row: rows of ``a``, rows of ``b``, and whether both hold the same rows
+    the same number of times; a single aggregation over both inputs."""
+    cols = a.columns
+    tagged = (a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+              .unionByName(b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    per_row = tagged.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    return per_row.agg(F.coalesce(F.sum("_a"), F.lit(0)).cast("long").alias("left_rows"),
+                       F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("right_rows"),
+                       (F.count_if(F.col("_a") != F.col("_b")) == 0).alias("same_rows"))
+
+
 def same_schema(a: DataFrame, b: DataFrame) -> bool:
     """Same column names and types, in order (nullability is not compared)."""
     return a.schema.simpleString() == b.schema.simpleString()

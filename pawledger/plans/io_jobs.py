@@ -107,3 +107,26 @@ DUMP_ROUND_TRIP_SQL = "SELECT * FROM clinic_owners"
 SNAPSHOT_RESTORE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*)::BIGINT AS source_rows, count(*)::BIGINT AS restored_rows, "
     f"true AS equal FROM {name}" for name in CLINIC_TABLES)
+
+
+def _staff_csv_sql() -> str:
+    """The staff export's lines in DuckDB SQL: quoted values, structs as record literals."""
+    def quote(expr):
+        return f"""CASE WHEN {expr} IS NULL THEN '' ELSE '"' || replace({expr}, '"', '""') || '"' END"""
+
+    def record_field(expr):
+        return (f"""CASE WHEN {expr} IS NULL THEN '' WHEN {expr} = '' OR regexp_matches({expr}, '[\\s,"()\\\\]') """
+                f"""THEN '"' || replace(replace({expr}, '\\', '\\\\'), '"', '""') || '"' ELSE {expr} END""")
+
+    values = []
+    for field in RAW_SCHEMAS["vet_staff"].fields:
+        if isinstance(field.dataType, T.StructType):
+            parts = " || ',' || ".join(record_field(f"{field.name}.{f}") for f in field.dataType.fieldNames())
+            values.append(quote(f"(CASE WHEN {field.name} IS NULL THEN NULL ELSE '(' || {parts} || ')' END)"))
+        else:
+            values.append(quote(f"CAST({field.name} AS VARCHAR)"))
+    body = " || ',' || ".join(values)
+    return f"SELECT '{','.join(STAFF_CSV_HEADER)}' AS line UNION ALL SELECT {body} FROM vet_staff"
+
+
+EXPORT_STAFF_CSV_SQL = _staff_csv_sql()

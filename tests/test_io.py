@@ -138,3 +138,13 @@ def test_staff_export_writes_header_once(spark, small_dir, tmp_path):
 def test_make_up_rows_are_typed(spark):
     df = spark.createDataFrame([vet(1, salary=DEC("1"), rate=DEC("1.5"))], RAW_SCHEMAS["vet_staff"])
     assert df.count() == 1 and TS(2020, 1, 1)
+
+
+def test_staff_export_matches_reference_sql_on_awkward_text(spark, tmp_path):
+    from tests.helpers import duck
+    staff = [vet(i, surname=t, first=t, midname=t, city=t) for i, t in enumerate(AWKWARD)]
+    staff.append((99, None, None, None, None, None, None))
+    folder = write_tables(spark, {"vet_staff": staff}, str(tmp_path / "in"))
+    got = sorted(r.line for r in io_jobs.export_staff_csv(spark, folder).collect())
+    expected = sorted(r[0] for r in duck(folder).execute(io_jobs.EXPORT_STAFF_CSV_SQL).fetchall())
+    assert got == expected

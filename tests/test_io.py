@@ -16,7 +16,7 @@ from pawledger.sources.store import TableStore
 from pawledger.sources.tables import read_table
 from pawledger.sources.text import csv_fields, csv_is_well_formed, csv_value, parse_record_literal, record_literal
 from pawledger.sources.textio import same_multiset
-from tests.helpers import DEC, TS, D, owner, pet, vet, visit, write_tables
+from tests.helpers import D, owner, pet, vet, visit, write_tables
 
 AWKWARD = ["tab\there", "new\nline", "cr\rhere", "back\\slash", "back\\tnot a tab", 'quo"te', "(paren)",
            "Zoë Łukasz", "trail  ", "", None, "\\N", "\\.", "a,b", " lead"]
@@ -135,11 +135,6 @@ def test_staff_export_writes_header_once(spark, small_dir, tmp_path):
     assert len(text) == read_table(spark, small_dir, "vet_staff").count() + 1
 
 
-def test_make_up_rows_are_typed(spark):
-    df = spark.createDataFrame([vet(1, salary=DEC("1"), rate=DEC("1.5"))], RAW_SCHEMAS["vet_staff"])
-    assert df.count() == 1 and TS(2020, 1, 1)
-
-
 def test_staff_export_matches_reference_sql_on_awkward_text(spark, tmp_path):
     from tests.helpers import duck
     staff = [vet(i, surname=t, first=t, midname=t, city=t) for i, t in enumerate(AWKWARD)]

@@ -90,3 +90,11 @@ def insert_recall(store: TableStore, batch: DataFrame) -> int:
     """Add recall rows; the due date is derived from the visit date, whatever the batch says."""
     rows = batch.select("pet_id", "procedure_date", "kind", add_years("procedure_date").alias("next_visit"))
     return store.commit({"recall": store.read("recall").unionByName(rows)})
+
+
+def update_recall(store: TableStore, assignments: dict, where=None) -> int:
+    """Update recall rows; rows the update matched get their due date derived again."""
+    changed = update_rows(store.read("recall"), assignments, where, touched="_touched")
+    derived = changed.withColumn("next_visit", F.when(F.col("_touched"), add_years("procedure_date"))
+                                 .otherwise(F.col("next_visit"))).drop("_touched")
+    return store.commit({"recall": derived})

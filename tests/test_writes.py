@@ -121,3 +121,39 @@ def test_recall_table_keeps_its_due_dates(spark, store, tmp_path):
     writes.insert_recall(store, batch)
     assert sorted(r.next_visit for r in store.read("recall").collect()) == [D(2017, 2, 28), D(2020, 3, 1)]
 
+
+
+def test_recall_due_date_follows_updates(spark, store, tmp_path):
+    batch = spark.createDataFrame([(1, D(2019, 3, 1), "Dog", None)],
+                                  "pet_id bigint, procedure_date date, kind string, next_visit date")
+    store.commit({"recall": batch.select("pet_id", "procedure_date", "kind", "next_visit")})
+    writes.update_recall(store, {"procedure_date": F.lit(D(2020, 2, 29))}, F.col("pet_id") == 1)
+    (row,) = store.read("recall").collect()
+    assert (row.procedure_date, row.next_visit) == (D(2020, 2, 29), D(2021, 2, 28))
+
+
+def test_contact_merge_into_store_is_idempotent(spark, tmp_path):
+    from pawledger.plans import maintenance
+    from tests.helpers import change
+    s = TableStore(spark, str(tmp_path / "contacts"))
+    s.commit({"owners": spark.createDataFrame([owner("1"), owner("2")], RAW_SCHEMAS["clinic_owners"])})
+    feed = spark.createDataFrame([change(1, "1", TS(2022, 1, 1), email="new@x.test"),
+                                  change(2, "2", TS(2022, 1, 1), op="delete"),
+                                  change(3, "7", TS(2022, 1, 2), city="Nowhere")], RAW_SCHEMAS["contact_updates"])
+    maintenance.apply_contact_updates_into(s, feed, D(2026, 1, 2))
+    first = sorted(tuple(r) for r in s.read("owners").collect())
+    assert [r.reason for r in s.read("owners_ignored_changes").collect()] == ["unknown owner"]
+    maintenance.apply_contact_updates_into(s, feed, D(2026, 1, 2))
+    assert sorted(tuple(r) for r in s.read("owners").collect()) == first
+    assert [r[0] for r in first] == ["1"]
+
+
+def test_owner_code_cascade_rewrites_owners_and_pets_together(spark, tmp_path):
+    from pawledger.plans import maintenance
+    s = TableStore(spark, str(tmp_path / "codes"))
+    s.commit({"owners": spark.createDataFrame([owner("00001013"), owner("77")], RAW_SCHEMAS["clinic_owners"]),
+              "pets": spark.createDataFrame([pet(1, owner_id="00001013"), pet(2, owner_id=None)],
+                                            RAW_SCHEMAS["patients"])})
+    maintenance.cascade_update_into(s)
+    assert sorted(r.owner_id for r in s.read("owners").collect()) == ["1013", "77"]
+    assert sorted((r.pet_id, r.owner_id) for r in s.read("pets").collect()) == [(1, "1013"), (2, None)]

@@ -137,7 +137,5 @@ def guarded_append(store: TableStore, table: str, batch: DataFrame, rules: Table
     found = {r["rule"]: r["rows"] for r in write_violations(batch, existing, rules, parent_frames).collect()}
     if found:
         raise WriteRejected(table, found)
-    tables = {table: batch if existing is None else existing.unionByName(batch)}
-    for name, rows in (side_tables(batch) if side_tables else {}).items():
-        tables[name] = store.read(name).unionByName(rows) if name in entries else rows
-    return store.commit(tables)
+    appends = {table: batch, **(side_tables(batch) if side_tables else {})}
+    return store.commit(appends=appends)

@@ -284,19 +284,17 @@ def append_batches(store: TableStore, result: LoadResult) -> int:
     """Append accepted batches not yet in the stored history, as one new version.
 
     Batches already stored are skipped, so re-running a load appends nothing
-    twice; a rejected batch changes nothing.
+    twice; a rejected batch changes nothing. Only the new rows are written,
+    sorted by pet within each file so that per-pet reads skip row groups.
     """
-    entries = store.entries()
-    if "history" in entries:
-        current = store.read("history")
-        new_rows = result.accepted.join(current.select("batch_id").distinct(), "batch_id", "left_anti")
-        combined = current.unionByName(new_rows.select(*HISTORY_COLUMNS))
-    else:
-        combined = result.accepted
-    tables = {"history": combined}
+    new_rows = result.accepted
+    if "history" in store.entries():
+        stored = store.read("history").select("batch_id").distinct()
+        new_rows = new_rows.join(stored, "batch_id", "left_anti")
+    appends = {"history": new_rows.select(*HISTORY_COLUMNS).sortWithinPartitions("pet_id", "procedure_date")}
     if result.rejected is not None:
-        tables["history_rejected"] = result.rejected
-    return store.commit(tables)
+        appends["history_rejected"] = result.rejected
+    return store.commit(appends=appends)
 
 
 # ---------------------------------------------------------------- intake files
@@ -373,8 +371,8 @@ def append_intake(store: TableStore, result: LoadResult) -> int:
     new_pets = result.accepted.select(*[F.col(f).cast(pets.schema[f].dataType) for f in pets.columns])
     last_key = result.accepted.agg(F.max("pet_id")).first()[0]
     mark = last_key if last_key is not None else result.high_water.get("pets_intake")
-    tables = {"pets": pets.unionByName(new_pets), "pets_intake_rejected": result.rejected}
-    return store.commit(tables, {"pets": mark})
+    return store.commit(appends={"pets": new_pets, "pets_intake_rejected": result.rejected},
+                        high_water={"pets": mark})
 
 
 def load_intake_into(store: TableStore, lines: DataFrame, as_of: date | None = None) -> int:

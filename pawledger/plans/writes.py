@@ -89,7 +89,7 @@ def store_recall_table(store: TableStore, visits: DataFrame, patients: DataFrame
 def insert_recall(store: TableStore, batch: DataFrame) -> int:
     """Add recall rows; the due date is derived from the visit date, whatever the batch says."""
     rows = batch.select("pet_id", "procedure_date", "kind", add_years("procedure_date").alias("next_visit"))
-    return store.commit({"recall": store.read("recall").unionByName(rows)})
+    return store.commit(appends={"recall": rows})
 
 
 def update_recall(store: TableStore, assignments: dict, where=None) -> int:

@@ -26,6 +26,25 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes: many shuffle
+# partitions that adaptive execution coalesces to about 256 MB each, larger
+# input splits, a broadcast bound that still keeps dimension tables small,
+# skew splitting, and RocksDB state stores for the streams, whose state grows
+# with the number of owners and of recalled (pet, date) pairs.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "pawledger", conf: dict | None = None) -> SparkSession:
     """Return a session with the library's defaults; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)

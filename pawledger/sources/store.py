@@ -1,10 +1,12 @@
 """Versioned Parquet tables with a manifest written last.
 
-Parquet files cannot be updated in place, so every change writes a new
-version folder per changed table, and a new manifest version then names the
-folder of every table. Readers follow the highest manifest version, so a
-change to several tables (a cascade, say) becomes visible at once, and a job
-that fails before its manifest leaves the previous version in force.
+Parquet files cannot be updated in place, so every change writes new data
+folders, and a new manifest version then names the folders of every table. A
+table is the union of its folders: an append writes only the new rows to one
+more folder, while a rewrite (an update or a cascade) replaces the list.
+Readers follow the highest manifest version, so a change to several tables
+becomes visible at once, and a job that fails before its manifest leaves the
+previous version in force.
 
 All writes go through Spark, so the store works on any file system the
 cluster can reach. Only the manifest, a handful of rows, is read on the
@@ -33,7 +35,7 @@ MANIFEST_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class TableEntry:
-    path: str
+    paths: tuple[str, ...]
     high_water: int | None
     rows: int | None
 
@@ -67,7 +69,15 @@ class TableStore:
 
     def entries(self) -> dict[str, TableEntry]:
         _, rows = self._manifest_rows()
-        return {r["table_name"]: TableEntry(r["path"], r["high_water"], r["rows"]) for r in rows}
+        grouped: dict[str, list] = {}
+        for r in rows:
+            grouped.setdefault(r["table_name"], []).append(r)
+        out = {}
+        for name, rs in grouped.items():
+            counts = [r["rows"] for r in rs]
+            out[name] = TableEntry(tuple(sorted(r["path"] for r in rs)), rs[0]["high_water"],
+                                   None if None in counts else sum(counts))
+        return out
 
     def tables(self) -> list[str]:
         return sorted(self.entries())
@@ -76,49 +86,58 @@ class TableStore:
         entry = self.entries().get(table)
         if entry is None:
             raise KeyError(f"table {table!r} is not in the store at {self.root}")
-        return self.spark.read.parquet(entry.path)
+        return self.spark.read.parquet(*entry.paths)
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table of the current version, reading the manifest once."""
-        return {name: self.spark.read.parquet(entry.path) for name, entry in self.entries().items()}
+        return {name: self.spark.read.parquet(*entry.paths) for name, entry in self.entries().items()}
 
     def high_water(self, table: str) -> int | None:
         entry = self.entries().get(table)
         return None if entry is None else entry.high_water
 
-    def commit(self, tables: dict[str, DataFrame], high_water: dict[str, int | None] | None = None,
-               drop: tuple[str, ...] = (), count_rows: bool = False) -> int:
-        """Write new versions of ``tables`` and then a manifest naming every table.
+    def commit(self, tables: dict[str, DataFrame] | None = None, high_water: dict[str, int | None] | None = None,
+               drop: tuple[str, ...] = (), count_rows: bool = False,
+               appends: dict[str, DataFrame] | None = None) -> int:
+        """Write new data and then a manifest naming the folders of every table.
 
-        Tables not named keep their current folder; names in ``drop`` leave the
-        set. With ``count_rows`` the manifest also records each written table's
-        row count (one more pass over the written files). Returns the new
-        version number.
+        ``tables`` replace a table's contents; ``appends`` add rows to a table
+        (creating it if absent) by writing only those rows. Tables not named
+        keep their folders; names in ``drop`` leave the set. With
+        ``count_rows`` the manifest records each written folder's row count
+        (one more pass over the written files). Returns the new version number.
         """
+        tables, appends = tables or {}, appends or {}
         version, rows = self._manifest_rows()
         new_version = version + 1
-        current = {r["table_name"]: r for r in rows}
+        current: dict[str, list] = {}
+        for r in rows:
+            current.setdefault(r["table_name"], []).append(r)
         high_water = high_water or {}
+
+        def mark(name):
+            previous = current.get(name)
+            return high_water.get(name, previous[0]["high_water"] if previous else None)
+
         entries = []
-        for name, row in current.items():
+        for name, rs in current.items():
             if name in tables or name in drop:
                 continue
-            entries.append((name, row["path"], high_water.get(name, row["high_water"]), row["rows"]))
+            entries += [(name, r["path"], mark(name), r["rows"]) for r in rs]
 
         def write(item):
-            name, df = item
-            path = f"{self.root}/tables/{name}/v{new_version:06d}"
+            name, df, suffix = item
+            path = f"{self.root}/tables/{name}/v{new_version:06d}{suffix}"
             df.write.mode("errorifexists").parquet(path)
             return name, path, self.spark.read.parquet(path).count() if count_rows else None
 
+        work = [(n, df, "") for n, df in tables.items()] + [(n, df, "-append") for n, df in appends.items()]
         # Tables are written as concurrent Spark jobs, so small tables do not
         # leave the cluster idle; the manifest is written only after all succeed.
-        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), WRITE_THREADS))) as pool:
-            written = list(pool.map(write, tables.items()))
+        with ThreadPoolExecutor(max_workers=max(1, min(len(work), WRITE_THREADS))) as pool:
+            written = list(pool.map(write, work))
         for name, path, count in written:
-            previous = current.get(name)
-            mark = high_water.get(name, previous["high_water"] if previous is not None else None)
-            entries.append((name, path, mark, count))
+            entries.append((name, path, mark(name), count))
         manifest = self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").parquet(f"{self.manifest_root}/version={new_version}")
         return new_version

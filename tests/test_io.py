@@ -120,6 +120,8 @@ def test_append_batches_twice_appends_nothing_new(spark, tmp_path):
     loads.append_batches(store, result)
     loads.append_batches(store, result)
     assert store.read("history").count() == 2
+    # Appends add folders; earlier data is never rewritten.
+    assert len(store.entries()["history"].paths) == 2
 
 
 def test_snapshot_restore_reports_equal_tables(spark, small_dir):

@@ -1,6 +1,6 @@
 """The clinic's own functions as Column expressions.
 
-These restate the clinic database's SQL and PL/pgSQL functions so that they
+These restate the clinic database's SQL and procedural functions so that they
 inline into query plans; each can also be registered as a SQL function with
 ``register_sql_functions``.
 """

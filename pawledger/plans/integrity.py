@@ -84,7 +84,7 @@ UNION ALL SELECT 'visit_log', 'quarter',
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Child key values with no parent row, per reference, with their row counts."""
+    """Child key values with no parent row, per foreign key, with their row counts."""
     t = ClinicTables(spark, data_dir)
     frames = [orphan_keys(t.table(child), child, child_col, t.table(parent), parent_col)
               for child, child_col, parent, parent_col in CLINIC_FOREIGN_KEYS]

@@ -339,7 +339,7 @@ def intake_load(lines: DataFrame, patients: DataFrame, as_of: date | None = None
     stored high-water mark), so keys of removed pets are never reused.
     """
     parsed = parse_intake_lines(lines)
-    # The verdict per file is an aggregate, and its filter stays above the
+    # The decision per file is an aggregate, and its filter stays above the
     # aggregate, so the line parsing is evaluated once per line. The join with
     # the (usually few) rejected files is left to adaptive execution, which
     # broadcasts it when its measured size is small.

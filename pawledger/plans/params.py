@@ -32,7 +32,7 @@ def busiest_pet(visits: DataFrame, patients: DataFrame | None = None, min_age: i
             .orderBy(F.col("count").desc(), F.col("pet_id").asc()).select("pet_id").first() or [None])[0]
 
 
-# SQL spellings of the same defaults, for the reference queries.
+# SQL spellings of the same defaults, for the expected-result statements.
 MOST_COMMON_CITY_SQL = (
     "(SELECT city FROM clinic_owners WHERE city IS NOT NULL GROUP BY city ORDER BY count(*) DESC, city LIMIT 1)")
 BUSIEST_PET_SQL = (
@@ -44,7 +44,7 @@ BUSIEST_ADULT_PET_SQL = (
 
 
 def render_sql(sql: str) -> str:
-    """Fill the parameter placeholders of a reference statement with the default subqueries."""
+    """Fill the parameter placeholders of an expected-result statement with the default subqueries."""
     return (sql.replace("{MOST_COMMON_CITY}", MOST_COMMON_CITY_SQL)
             .replace("{BUSIEST_PET}", BUSIEST_PET_SQL)
             .replace("{BUSIEST_ADULT_PET}", BUSIEST_ADULT_PET_SQL))

@@ -753,3 +753,53 @@ FROM vet_staff v JOIN visit_log h ON v.vet_id = h.vet_id
 GROUP BY v.name.surname, v.overhours, v.salary_fixed, v.overhours_rate
 HAVING count(h.procedure_date) > 365
 """
+
+
+# ---------------------------------------------------------------- trends
+
+def revenue_by_year_full_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, priced visits and revenue per calendar year and procedure type, priced by the full key.
+
+    Visits are counted per (year, type, subcode) first, so the price summary
+    (one row per full key, broadcast behind a size check) meets aggregated rows.
+    """
+    t = ClinicTables(spark, data_dir)
+    keys = ["procedure_type", "procedure_subcode"]
+    counted = (t.visit_log.filter(F.col("procedure_date").isNotNull())
+               .groupBy(F.year("procedure_date").alias("year"), *keys)
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    priced = counted.join(price_summary(t.price_list, "full"), keys, "left")
+    return (priced.groupBy("year", "procedure_type")
+            .agg(F.sum("_rows").alias("visits"),
+                 F.sum(F.when(F.col("price_sum").isNotNull(), F.col("_rows")).otherwise(F.lit(0))).alias("priced_visits"),
+                 F.sum(F.col("_rows") * F.col("price_sum")).alias("revenue"))
+            .orderBy("year", F.col("procedure_type").asc_nulls_last()))
+
+
+REVENUE_BY_YEAR_FULL_KEY_SQL = """
+SELECT CAST(year(h.procedure_date) AS INT) AS year, h.procedure_type, count(*)::BIGINT AS visits,
+       count(p.price)::BIGINT AS priced_visits, sum(p.price)::BIGINT AS revenue
+FROM visit_log h LEFT JOIN price_list p
+  ON h.procedure_type = p.procedure_type AND h.procedure_subcode = p.procedure_subcode
+WHERE h.procedure_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST
+"""
+
+
+def vet_quarterly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated visits per vet and calendar quarter, with the visits that fell to the
+    head vet only because none was recorded; vets without staff rows are kept."""
+    visits = ClinicTables(spark, data_dir).visit_log.filter(F.col("procedure_date").isNotNull())
+    vet = F.coalesce(F.col("vet_id"), F.lit(1).cast("long"))
+    return (visits.groupBy(vet.alias("vet_id"), F.year("procedure_date").alias("year"),
+                           quarter("procedure_date").alias("quarter"))
+            .agg(F.count(F.lit(1)).alias("visits"), F.count_if(F.col("vet_id").isNull()).alias("defaulted"))
+            .orderBy("vet_id", "year", "quarter"))
+
+
+VET_QUARTERLY_WORKLOAD_SQL = """
+SELECT coalesce(vet_id, 1) AS vet_id, CAST(year(procedure_date) AS INT) AS year,
+       CAST(quarter(procedure_date) AS INT) AS quarter, count(*)::BIGINT AS visits,
+       count(*) FILTER (WHERE vet_id IS NULL)::BIGINT AS defaulted
+FROM visit_log WHERE procedure_date IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

@@ -137,7 +137,7 @@ def test_staff_export_writes_header_once(spark, small_dir, tmp_path):
     assert len(text) == read_table(spark, small_dir, "vet_staff").count() + 1
 
 
-def test_staff_export_matches_reference_sql_on_awkward_text(spark, tmp_path):
+def test_staff_export_matches_expected_sql_on_awkward_text(spark, tmp_path):
     from tests.helpers import duck
     staff = [vet(i, surname=t, first=t, midname=t, city=t) for i, t in enumerate(AWKWARD)]
     staff.append((99, None, None, None, None, None, None))

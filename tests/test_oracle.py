@@ -1,4 +1,4 @@
-"""Every job with a reference statement equals that statement's result in DuckDB.
+"""Every job with an expected-result statement equals that statement's result in DuckDB.
 
 Runs over the smallest given tables and, when present, the copy with NULLs,
 repeated rows and repeated keys.
@@ -34,13 +34,13 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_expected_result_statement_has_a_job():
     assert len(PAIRS) >= 60
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_expected_result_sql(spark, data_root, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} is absent")

@@ -68,7 +68,7 @@ def total_pay(salary="salary_fixed", rate="overhours_rate", hours="overhours") -
     return col(salary) + col(rate) * col(hours)
 
 
-def max_contract_salary(vets: DataFrame) -> DataFrame:
+def highest_salary(vets: DataFrame) -> DataFrame:
     """Highest fixed salary over all staff as one row (NULL when there is none)."""
     return vets.agg(F.max("salary_fixed").alias("max_salary"))
 

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pawledger.functions.clinic import (contact_details, full_name, gross_price, price_band, price_category,
-                                        total_pay)
+from pawledger.functions.clinic import (contact_details, full_name, gross_price, highest_salary, price_band,
+                                        price_category, total_pay)
 from pawledger.functions.expressions import add_years, int_div, quarter, round_half_away
 from pawledger.operators.joins import (checked_broadcast, price_entries, price_summary, priced_visit_counts,
                                        row_multiplicity)
@@ -715,7 +715,7 @@ FROM vet_staff
 
 def max_contract_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest fixed salary over all staff."""
-    return ClinicTables(spark, data_dir).vet_staff.agg(F.max("salary_fixed").alias("max_salary"))
+    return highest_salary(ClinicTables(spark, data_dir).vet_staff)
 
 
 MAX_CONTRACT_SALARY_SQL = "SELECT max(salary_fixed) AS max_salary FROM vet_staff"

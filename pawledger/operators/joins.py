@@ -53,6 +53,13 @@ def match_keys(price_match: str) -> tuple[str, ...]:
         raise ValueError(f"price_match must be one of {sorted(PRICE_MATCH_KEYS)}") from None
 
 
+def half_key(price_match: str, default_half: str) -> str:
+    """Check a report's ``price_match``: its own half key or the full key."""
+    if price_match not in (default_half, "full"):
+        raise ValueError(f"price_match must be {default_half!r} or 'full'")
+    return price_match
+
+
 def price_summary(prices: DataFrame, price_match: str = "subcode", price_filter=None) -> DataFrame:
     """Per join key of the price list: entry count and price sum.
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.operators.joins import checked_broadcast, price_entries, price_summary, row_multiplicity
+from pawledger.operators.joins import (checked_broadcast, half_key, match_keys, price_entries, price_summary,
+                                       row_multiplicity)
 from pawledger.plans.params import busiest_pet
 from pawledger.sources.tables import ClinicTables
 
@@ -22,15 +23,16 @@ MIN_AGE = 2
 PRICE_ABOVE = 50
 
 
-def overview_rows(t: ClinicTables, min_age: int = MIN_AGE, price_above: int = PRICE_ABOVE) -> DataFrame:
+def overview_rows(t: ClinicTables, min_age: int = MIN_AGE, price_above: int = PRICE_ABOVE,
+                  price_match: str = "subcode") -> DataFrame:
     """The overview as a DataFrame: one row per joined combination, repeats kept."""
+    keys = list(match_keys(half_key(price_match, "subcode")))
     pets = (t.patients.filter(F.col("age") >= min_age)
             .select("pet_id", F.col("name").alias("pet_name"), "kind", "owner_id"))
     owners = t.clinic_owners.select("owner_id", F.col("name").alias("owner_name"),
                                     F.col("surname").alias("owner_surname"))
     visits = t.visit_log.select("pet_id", "procedure_date", "procedure_type", "procedure_subcode", "vet_id")
-    prices = price_entries(t.price_list, F.col("price") > price_above).select(
-        "procedure_subcode", "price", "description")
+    prices = price_entries(t.price_list, F.col("price") > price_above).select(*keys, "price", "description")
     vets = checked_broadcast(t.vet_staff.select(
         "vet_id", F.col("name.first_name").alias("vet_first_name"), F.col("name.midname").alias("vet_midname"),
         F.col("name.surname").alias("vet_surname")))
@@ -40,18 +42,18 @@ def overview_rows(t: ClinicTables, min_age: int = MIN_AGE, price_above: int = PR
     return (visits.join(vets, "vet_id")
             .join(pets, "pet_id")
             .join(owners, "owner_id")
-            .join(prices, "procedure_subcode")
+            .join(prices, keys)
             .select("pet_id", "pet_name", "kind", "owner_id", "owner_name", "owner_surname", "procedure_date",
                     "procedure_type", "price", "description", "vet_first_name", "vet_midname", "vet_surname"))
 
 
-def pets_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def pets_overview(spark: SparkSession, data_dir: str, price_match: str = "subcode") -> DataFrame:
     """Register the overview as a temporary view and return it.
 
     The view keeps the plan, not the data, so each query against it reads the
     tables as they are at that moment.
     """
-    overview_rows(ClinicTables(spark, data_dir)).createOrReplaceTempView(VIEW_NAME)
+    overview_rows(ClinicTables(spark, data_dir), price_match=price_match).createOrReplaceTempView(VIEW_NAME)
     return spark.table(VIEW_NAME)
 
 

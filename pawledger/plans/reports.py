@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from pawledger.functions.clinic import (contact_details, full_name, gross_price, highest_salary, price_band,
                                         price_category, total_pay)
 from pawledger.functions.expressions import add_years, int_div, quarter, round_half_away
-from pawledger.operators.joins import (checked_broadcast, price_entries, price_summary, priced_visit_counts,
-                                       row_multiplicity)
+from pawledger.operators.joins import (checked_broadcast, half_key, match_keys, price_entries, price_summary,
+                                       priced_visit_counts, row_multiplicity)
 from pawledger.operators.ordering import ascending, percent_rank, top_k
 from pawledger.plans.params import busiest_pet, most_common
 from pawledger.sources.tables import ClinicTables
@@ -301,21 +301,22 @@ GROUP BY o.surname ORDER BY cost DESC NULLS FIRST, o.surname NULLS LAST LIMIT 3
 """
 
 
-def _revenue_by_type(spark, data_dir, date_from, date_to):
+def _revenue_by_type(spark, data_dir, date_from, date_to, price_match):
     t = ClinicTables(spark, data_dir)
-    per_type = (t.visit_log.filter(F.col("procedure_date").between(F.lit(date_from).cast("date"),
-                                                                   F.lit(date_to).cast("date")))
-                .groupBy("procedure_type").agg(F.count(F.lit(1)).alias("_rows")))
-    entries = price_entries(t.price_list).select("procedure_type", "description", "price")
-    return (per_type.join(entries, "procedure_type")
+    keys = list(match_keys(half_key(price_match, "type")))
+    per_key = (t.visit_log.filter(F.col("procedure_date").between(F.lit(date_from).cast("date"),
+                                                                  F.lit(date_to).cast("date")))
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
+    entries = price_entries(t.price_list).select(*keys, "description", "price")
+    return (per_key.join(entries, keys)
             .groupBy("procedure_type", "price", "description")
             .agg(F.sum("_rows").alias("visits"), F.sum(F.col("_rows") * F.col("price")).alias("total")))
 
 
 def low_revenue_procedures(spark: SparkSession, data_dir: str, date_from: str = "2016-01-01",
-                           date_to: str = "2016-12-30", cap: int = 1000) -> DataFrame:
+                           date_to: str = "2016-12-30", cap: int = 1000, price_match: str = "type") -> DataFrame:
     """Price entries whose visit revenue in the period stays under ``cap``; type join."""
-    groups = _revenue_by_type(spark, data_dir, date_from, date_to)
+    groups = _revenue_by_type(spark, data_dir, date_from, date_to, price_match)
     return (groups.filter(F.col("visits") * F.col("price") < cap)
             .select("procedure_type", "description", "price", "visits", "total")
             .orderBy(F.col("total").desc_nulls_first(), *ascending(["procedure_type", "description"])))
@@ -331,9 +332,9 @@ ORDER BY total DESC NULLS FIRST, 1 NULLS LAST, 2 NULLS LAST
 
 
 def high_revenue_procedures(spark: SparkSession, data_dir: str, date_from: str = "2016-01-01",
-                            date_to: str = "2016-06-30", floor: int = 100000) -> DataFrame:
+                            date_to: str = "2016-06-30", floor: int = 100000, price_match: str = "type") -> DataFrame:
     """Price entries whose visit revenue in the period exceeds ``floor``; type join."""
-    groups = _revenue_by_type(spark, data_dir, date_from, date_to)
+    groups = _revenue_by_type(spark, data_dir, date_from, date_to, price_match)
     return (groups.filter(F.col("total") > floor)
             .select("procedure_type", "description", "price", "visits", "total")
             .orderBy(F.col("total").desc_nulls_first(), *ascending(["procedure_type", "description"])))
@@ -349,12 +350,13 @@ ORDER BY total DESC NULLS FIRST, 1 NULLS LAST, 2 NULLS LAST
 """
 
 
-def frequent_patients(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def frequent_patients(spark: SparkSession, data_dir: str, k: int = 3, price_match: str = "subcode") -> DataFrame:
     """Most frequent (pet, subcode) pairs among visits priced by subcode."""
     t = ClinicTables(spark, data_dir)
-    dated = t.visit_log.groupBy("pet_id", "procedure_subcode").agg(F.count("procedure_date").alias("_dated"))
-    entries = price_summary(t.price_list, "subcode").select("procedure_subcode", "entries")
-    pairs = dated.join(entries, "procedure_subcode").select(
+    keys = list(match_keys(half_key(price_match, "subcode")))
+    dated = t.visit_log.groupBy("pet_id", *keys).agg(F.count("procedure_date").alias("_dated"))
+    entries = price_summary(t.price_list, price_match).select(*keys, "entries")
+    pairs = dated.join(entries, keys).select(
         "pet_id", "procedure_subcode", (F.col("_dated") * F.col("entries")).alias("_visits"))
     groups = (pairs.join(t.patients.select("pet_id", "name", "kind", "age"), "pet_id")
               .groupBy("pet_id", "name", "kind", "age", "procedure_subcode")
@@ -371,7 +373,8 @@ GROUP BY 1, 2, 3, 4, 5 ORDER BY visits DESC, 1, 5 NULLS LAST, 2 NULLS LAST, 3 NU
 """
 
 
-def city_visit_costs(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+def city_visit_costs(spark: SparkSession, data_dir: str, city: str | None = None,
+                     price_match: str = "subcode") -> DataFrame:
     """Visit counts and costs of one city's pets per pet, date and price (not output).
 
     ``city`` defaults to the city with the most owner rows. Visits of pets in
@@ -383,11 +386,12 @@ def city_visit_costs(spark: SparkSession, data_dir: str, city: str | None = None
         city = most_common(owners, "city")
     city_codes = owners.filter(F.col("city") == F.lit(city)).select("owner_id")
     pets = t.patients.join(city_codes, "owner_id", "left_semi").select("pet_id", "name")
+    keys = list(match_keys(half_key(price_match, "subcode")))
     visits = (t.visit_log.join(pets.select("pet_id"), "pet_id", "left_semi")
-              .groupBy("pet_id", "procedure_date", "procedure_subcode")
+              .groupBy("pet_id", "procedure_date", *keys)
               .agg(F.count(F.lit(1)).alias("_rows"), F.count("procedure_date").alias("_dated")))
-    entries = price_entries(t.price_list).select("procedure_subcode", "price")
-    groups = (visits.join(entries, "procedure_subcode")
+    entries = price_entries(t.price_list).select(*keys, "price")
+    groups = (visits.join(entries, keys)
               .join(pets, "pet_id")
               .groupBy("pet_id", "name", "price", "procedure_date")
               .agg(F.sum("_dated").alias("visits"), F.sum(F.col("_rows") * F.col("price")).alias("cost")))
@@ -408,7 +412,8 @@ ORDER BY cost DESC NULLS FIRST
 """
 
 
-def pet_visit_costs(spark: SparkSession, data_dir: str, pet_id: int | None = None) -> DataFrame:
+def pet_visit_costs(spark: SparkSession, data_dir: str, pet_id: int | None = None,
+                    price_match: str = "subcode") -> DataFrame:
     """Cost of each distinct visit row of one pet; repeated rows merge and add up.
 
     ``pet_id`` defaults to the pet with the most visit rows.
@@ -419,8 +424,9 @@ def pet_visit_costs(spark: SparkSession, data_dir: str, pet_id: int | None = Non
     keys = ["pet_id", "procedure_date", "procedure_type", "procedure_subcode", "vet_id"]
     visits = (t.visit_log.filter(F.col("pet_id") == F.lit(pet_id))
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
-    summary = price_summary(t.price_list, "subcode").select("procedure_subcode", "price_sum")
-    return (visits.join(summary, "procedure_subcode")
+    join_keys = list(match_keys(half_key(price_match, "subcode")))
+    summary = price_summary(t.price_list, price_match).select(*join_keys, "price_sum")
+    return (visits.join(summary, join_keys)
             .groupBy(*keys).agg(F.sum(F.col("_rows") * F.col("price_sum")).alias("cost")))
 
 
@@ -432,9 +438,10 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
-def _treatment_rows(visits: DataFrame, entries: DataFrame) -> DataFrame:
+def _treatment_rows(visits: DataFrame, entries: DataFrame, price_match: str) -> DataFrame:
+    keys = list(match_keys(half_key(price_match, "type")))
     return (visits.select("pet_id", "procedure_type", "procedure_subcode", "procedure_date")
-            .join(entries.select("procedure_type", "description", "price"), "procedure_type")
+            .join(entries.select(*keys, "description", "price"), keys)
             .select("price", "pet_id", "procedure_subcode", "description", "procedure_date"))
 
 
@@ -444,7 +451,7 @@ def _treatment_order():
 
 
 def pet_priciest_treatments(spark: SparkSession, data_dir: str, pet_id: int | None = None,
-                            k: int = 10) -> DataFrame:
+                            k: int = 10, price_match: str = "type") -> DataFrame:
     """Highest-priced entries matched to one pet's visits by type alone.
 
     ``pet_id`` defaults to the pet with the most visit rows.
@@ -452,7 +459,8 @@ def pet_priciest_treatments(spark: SparkSession, data_dir: str, pet_id: int | No
     t = ClinicTables(spark, data_dir)
     if pet_id is None:
         pet_id = busiest_pet(t.visit_log)
-    rows = _treatment_rows(t.visit_log.filter(F.col("pet_id") == F.lit(pet_id)), price_entries(t.price_list))
+    rows = _treatment_rows(t.visit_log.filter(F.col("pet_id") == F.lit(pet_id)), price_entries(t.price_list),
+                           price_match)
     return top_k(rows, k, _treatment_order())
 
 
@@ -465,7 +473,7 @@ ORDER BY 1 DESC NULLS FIRST, 2 NULLS LAST, 3 NULLS LAST, 4 NULLS LAST, 5 NULLS L
 
 
 def treatments_by_description(spark: SparkSession, data_dir: str, description: str = "Rabies",
-                              k: int = 4) -> DataFrame:
+                              k: int = 4, price_match: str = "type") -> DataFrame:
     """Highest-priced visit rows for entries with one description, matched by type.
 
     The join can be as large as a whole procedure type's visits; the top-k
@@ -473,7 +481,7 @@ def treatments_by_description(spark: SparkSession, data_dir: str, description: s
     """
     t = ClinicTables(spark, data_dir)
     entries = price_entries(t.price_list, F.col("description") == description)
-    return top_k(_treatment_rows(t.visit_log, entries), k, _treatment_order())
+    return top_k(_treatment_rows(t.visit_log, entries, price_match), k, _treatment_order())
 
 
 TREATMENTS_BY_DESCRIPTION_SQL = """
@@ -484,7 +492,7 @@ ORDER BY 1 DESC NULLS FIRST, 2 NULLS LAST, 3 NULLS LAST, 4 NULLS LAST, 5 NULLS L
 """
 
 
-def pet_most_expensive(spark: SparkSession, data_dir: str) -> DataFrame:
+def pet_most_expensive(spark: SparkSession, data_dir: str, price_match: str = "type") -> DataFrame:
     """For every pet, the highest list price in any procedure type it has had.
 
     All pets in one pass: distinct (pet, type) pairs meet the per-type
@@ -492,9 +500,10 @@ def pet_most_expensive(spark: SparkSession, data_dir: str) -> DataFrame:
     without visits get NULL through a left join.
     """
     t = ClinicTables(spark, data_dir)
-    type_max = checked_broadcast(t.price_list.groupBy("procedure_type").agg(F.max("price").alias("_max")))
-    pet_types = t.visit_log.select("pet_id", "procedure_type").distinct()
-    per_pet = (pet_types.join(type_max, "procedure_type")
+    keys = list(match_keys(half_key(price_match, "type")))
+    type_max = checked_broadcast(t.price_list.groupBy(*keys).agg(F.max("price").alias("_max")))
+    pet_types = t.visit_log.select("pet_id", *keys).distinct()
+    per_pet = (pet_types.join(type_max, keys)
                .groupBy("pet_id").agg(F.max("_max").alias("max_price")))
     return t.patients.select("pet_id").distinct().join(per_pet, "pet_id", "left")
 
@@ -507,22 +516,22 @@ FROM (SELECT DISTINCT pet_id FROM patients) p
 
 
 def vaccination_recall(spark: SparkSession, data_dir: str, kind: str = "Dog",
-                       description: str = "Rabies") -> DataFrame:
+                       description: str = "Rabies", price_match: str = "subcode") -> DataFrame:
     """Dogs given the rabies shot, one row per (pet, date), due again a year later.
 
     A visit qualifies by its subcode alone, whatever its type, as in the
     clinic's recall table.
     """
     t = ClinicTables(spark, data_dir)
-    return recall_rows(t.visit_log, t.patients, t.price_list, kind, description)
+    return recall_rows(t.visit_log, t.patients, t.price_list, kind, description, price_match)
 
 
 def recall_rows(visits: DataFrame, patients: DataFrame, prices: DataFrame, kind: str = "Dog",
-                description: str = "Rabies") -> DataFrame:
+                description: str = "Rabies", price_match: str = "subcode") -> DataFrame:
     """Recall rows from visits: semi join on the rabies subcodes, then the pet's kind."""
-    subcodes = checked_broadcast(prices.filter(F.col("description") == description)
-                                 .select("procedure_subcode").distinct())
-    shots = (visits.join(subcodes, "procedure_subcode", "left_semi")
+    keys = list(match_keys(half_key(price_match, "subcode")))
+    subcodes = checked_broadcast(prices.filter(F.col("description") == description).select(*keys).distinct())
+    shots = (visits.join(subcodes, keys, "left_semi")
              .select("pet_id", "procedure_date").distinct())
     dogs = patients.filter(F.col("kind") == kind).select("pet_id", "kind").dropDuplicates(["pet_id"])
     return (shots.join(dogs, "pet_id")

@@ -6,6 +6,7 @@ worked out by hand.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import types as T
 
 from pawledger.plans import io_jobs, loads, maintenance, reports
@@ -240,3 +241,37 @@ def test_staff_export_format(spark):
     assert lines[0] == "vet_id,name,address,vet_specialisation,salary_fixed,overhours_rate,overhours"
     assert lines[1] == ('"1","("""",,""O""""Neil"")","(""2 Oak St"",""Ann Arbor"",MI,Michigan,48201)",'
                         '"(Dog,yes,no)","1700","20.5",')
+
+
+def test_full_key_pricing_in_every_priced_report(spark):
+    # One rabies visit whose subcode (and type) are shared by other entries.
+    folder = write_tables(spark, {
+        "price_list": [price(1, "VACCINATIONS", "03", "Rabies", 10), price(2, "SURGERY", "03", "Spay", 305),
+                       price(3, "VACCINATIONS", "04", "Booster", 350)],
+        "visit_log": [visit(7, D(2016, 3, 1), "VACCINATIONS", "03"), visit(7, D(2016, 3, 2), "SURGERY", "03")],
+        "patients": [pet(7, owner_id="1", age=5)],
+        "clinic_owners": [owner("1", surname="Lee")],
+        "vet_staff": [vet(1)],
+    })
+    half = {r.procedure_date: r.cost for r in reports.pet_visit_costs(spark, folder, pet_id=7).collect()}
+    full = {r.procedure_date: r.cost for r in reports.pet_visit_costs(spark, folder, pet_id=7,
+                                                                       price_match="full").collect()}
+    assert half == {D(2016, 3, 1): 315, D(2016, 3, 2): 315} and full == {D(2016, 3, 1): 10, D(2016, 3, 2): 305}
+    # Both visits carry subcode 03: four joined rows by subcode alone, two by the full key.
+    assert rows(reports.frequent_patients(spark, folder).select("visits")) == [(4,)]
+    assert rows(reports.frequent_patients(spark, folder, price_match="full").select("visits")) == [(2,)]
+    assert sorted(r.price for r in reports.pet_priciest_treatments(spark, folder, pet_id=7,
+                                                                    price_match="full").collect()) == [10, 305]
+    assert rows(reports.pet_most_expensive(spark, folder)) == [(7, 350)]
+    assert rows(reports.pet_most_expensive(spark, folder, price_match="full")) == [(7, 305)]
+    # By subcode alone the surgery visit with the rabies subcode is recalled too.
+    assert sorted(r.procedure_date for r in reports.vaccination_recall(spark, folder).collect()) == [
+        D(2016, 3, 1), D(2016, 3, 2)]
+    recall_full = reports.vaccination_recall(spark, folder, price_match="full").collect()
+    assert [(r.procedure_date, r.next_visit) for r in recall_full] == [(D(2016, 3, 1), D(2017, 3, 1))]
+    high = reports.high_revenue_procedures(spark, folder, floor=0, price_match="full").collect()
+    assert sorted((r.description, r.visits) for r in high) == [("Rabies", 1), ("Spay", 1)]
+    from pawledger.plans import overview
+    assert overview.pets_overview(spark, folder, price_match="full").count() == 1
+    with pytest.raises(ValueError):
+        reports.pet_visit_costs(spark, folder, pet_id=7, price_match="type")

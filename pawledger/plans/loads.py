@@ -20,6 +20,7 @@ from pawledger.operators.checks import first_failed_rule
 from pawledger.operators.joins import checked_broadcast, is_small
 from pawledger.operators.ordering import SINGLE_TASK_ROW_LIMIT, assign_keys
 from pawledger.schema import CLINIC_RULES, DEFAULT_VET_ID, INTAKE_FIELDS, VETS_SCHEMA
+from pawledger.session import checkpointed
 from pawledger.sources.store import TableStore
 from pawledger.sources.tables import ClinicTables
 from pawledger.sources.text import csv_fields, csv_is_well_formed, csv_value, drop_trailing_cr
@@ -284,14 +285,19 @@ def append_batches(store: TableStore, result: LoadResult) -> int:
     """Append accepted batches not yet in the stored history, as one new version.
 
     Batches already stored are skipped, so re-running a load appends nothing
-    twice; a rejected batch changes nothing. Only the new rows are written,
-    sorted by pet within each file so that per-pet reads skip row groups.
+    twice; a rejected batch changes nothing. Stored batch ids are kept in the
+    small ``history_batches`` table, so the check does not scan the history.
+    Only the new rows are written, sorted by pet within each file so that
+    per-pet reads skip row groups.
     """
     new_rows = result.accepted
-    if "history" in store.entries():
-        stored = store.read("history").select("batch_id").distinct()
-        new_rows = new_rows.join(stored, "batch_id", "left_anti")
-    appends = {"history": new_rows.select(*HISTORY_COLUMNS).sortWithinPartitions("pet_id", "procedure_date")}
+    if "history_batches" in store.entries():
+        new_rows = new_rows.join(store.read("history_batches"), "batch_id", "left_anti")
+    # Materialised once, so the rows and the batch ids written with them come
+    # from the same computation even if a task is retried.
+    new_rows = checkpointed(new_rows.select(*HISTORY_COLUMNS))
+    appends = {"history": new_rows.sortWithinPartitions("pet_id", "procedure_date"),
+               "history_batches": new_rows.select("batch_id").distinct()}
     if result.rejected is not None:
         appends["history_rejected"] = result.rejected
     return store.commit(appends=appends)

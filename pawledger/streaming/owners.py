@@ -61,9 +61,11 @@ class OwnerChangesStream:
 
     def summary(self) -> DataFrame:
         """The latest summary row per owner code over all written epochs."""
-        rows = read_epochs(self.spark, self.summary_root, self._summary_schema())
-        latest = rows.groupBy("owner_id").agg(F.max("epoch").alias("epoch"))
-        return rows.join(latest, ["owner_id", "epoch"]).drop("epoch")
+        schema = self._summary_schema()
+        rows = read_epochs(self.spark, self.summary_root, schema)
+        fields = [c for c in schema.fieldNames() if c != "owner_id"]
+        latest = rows.groupBy("owner_id").agg(F.max_by(F.struct(*fields), "epoch").alias("_latest"))
+        return latest.select("owner_id", *[F.col(f"_latest.{c}").alias(c) for c in fields])
 
     def owners(self, base_owners: DataFrame, as_of: date | None = None) -> DataFrame:
         """The owners table: the loaded owners with the streamed changes applied."""

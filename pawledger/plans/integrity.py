@@ -175,16 +175,24 @@ def _text_bytes(df: DataFrame) -> Column:
     return total
 
 
-def table_sizes(spark: SparkSession, data_dir: str, largest: int = 6) -> DataFrame:
+def table_sizes(spark: SparkSession, data_dir: str, largest: int = 6, exclude: tuple[str, ...] = (),
+                exclude_pattern: str | None = None) -> DataFrame:
     """Storage bytes, value bytes and rows per table, a total row, and a size rank.
 
     Storage bytes come from the scan's file metadata (each file counted once),
     value bytes from the length of each value as text. ``size_rank`` marks the
-    ``largest`` biggest tables by storage; the total row has none.
+    ``largest`` biggest tables by storage; the total row has none. Tables named
+    in ``exclude`` or matching the regular expression ``exclude_pattern`` are
+    left out of the listing and the total.
     """
     t = ClinicTables(spark, data_dir)
+    names = spark.createDataFrame([(n,) for n in CLINIC_TABLES], "relation string")
+    keep = ~F.col("relation").isin(list(exclude))
+    if exclude_pattern:
+        keep = keep & ~F.col("relation").rlike(exclude_pattern)
+    kept = {r.relation for r in names.filter(keep).collect()}
     frames = []
-    for name in CLINIC_TABLES:
+    for name in [n for n in CLINIC_TABLES if n in kept]:
         df = t.table(name)
         files = (df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
                  .distinct().agg(F.sum("s").alias("storage_bytes")))

@@ -137,3 +137,12 @@ def test_reports_run_on_empty_tables(spark, tmp_path):
 
 def test_given_tables_exist(small_dir):
     assert os.path.exists(os.path.join(small_dir, "visit_log.parquet"))
+
+
+def test_table_sizes_excludes_by_name_and_pattern(spark, small_dir):
+    from pawledger.plans import integrity
+    got = {r.relation: r for r in integrity.table_sizes(spark, small_dir, exclude=("price_list",),
+                                                         exclude_pattern="^contact_").collect()}
+    assert set(got) == {"clinic_owners", "patients", "vet_staff", "visit_log", "intake_lines", "total"}
+    assert got["total"].rows == sum(r.rows for k, r in got.items() if k != "total")
+    assert got["visit_log"].size_rank == 1 and got["total"].size_rank is None

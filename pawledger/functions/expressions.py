@@ -91,7 +91,3 @@ def uniform_date(lo: str, hi: str, seed: int, *keys: str | Column) -> Column:
     offset = F.floor(span * uniform_unit(seed, *keys)).cast("int")
     return F.date_add(lo_d, offset)
 
-
-def text_of(value: str | Column) -> Column:
-    """A value as text, for columns that list keys of mixed types."""
-    return col(value).cast("string")

@@ -11,7 +11,6 @@ string while an unquoted empty field is NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -38,7 +37,3 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType, target:
     read_delimited(spark, path, schema, delimiter, header).write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target)
 
-
-def non_null_columns(df: DataFrame) -> DataFrame:
-    """Count of non-NULL values per column in one pass (a quick look at a fresh load)."""
-    return df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns])

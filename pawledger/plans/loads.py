@@ -65,14 +65,30 @@ def _split(df: DataFrame, rule: Column) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantined
 
 
+def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Key values held by more than one row, flagged with ``_repeated``.
+
+    Only key values are shuffled (partially aggregated per task), so a value
+    held by a large share of the rows costs one row per task; the list,
+    normally tiny, is materialised once and broadcast behind a size check.
+    """
+    repeated = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(key, F.lit(True).alias("_repeated")))
+    return checked_broadcast(repeated, materialize=True)
+
+
 def _key_conflicts(df: DataFrame, key: str) -> DataFrame:
-    """Distinct rows plus ``_versions``: how many different rows share the key.
+    """Distinct rows plus ``_versions`` > 1 where different rows share the key.
 
-    The rows are hash-partitioned on the key once; removing exact repeats and
-    counting versions per key then both run inside those partitions.
+    Exact repeats are removed first, with map-side partial aggregation, so a
+    row sent many times never reaches one task many times; then the keys of
+    the distinct rows are checked for repeats.
     """
-    distinct = df.repartition(key).dropDuplicates()
-    return distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    distinct = df.dropDuplicates()
+    repeated = _repeated_keys(distinct, key)
+    return (distinct.join(repeated, key, "left")
+            .withColumn("_versions", F.when(F.col("_repeated"), F.lit(2)).otherwise(F.lit(1)))
+            .drop("_repeated"))
 
 
 # ---------------------------------------------------------------- owners
@@ -114,7 +130,9 @@ def patients_load(patients: DataFrame, owners: DataFrame) -> LoadResult:
     codes = owners.select(F.col("owner_id").alias("_code")).distinct().withColumn("_known", F.lit(True))
     rows = (patients.withColumn("gender", recode_gender(F.col("gender")))
             .join(codes, F.col("owner_id") == F.col("_code"), "left")
-            .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("pet_id"))))
+            .join(_repeated_keys(patients, "pet_id"), "pet_id", "left")
+            .withColumn("_copies", F.when(F.col("_repeated"), F.lit(2)).otherwise(F.lit(1)))
+            .drop("_repeated"))
     rule = first_failed_rule(
         _not_null_rules(rules.required) + _width_rules(rules.widths) + _range_rules(rules.ranges)
         + [("foreign_key:owner_id", F.col("owner_id").isNotNull() & F.col("_known").isNull()),

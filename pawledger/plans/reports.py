@@ -18,7 +18,7 @@ result over tables registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -812,3 +812,38 @@ SELECT coalesce(vet_id, 1) AS vet_id, CAST(year(procedure_date) AS INT) AS year,
        count(*) FILTER (WHERE vet_id IS NULL)::BIGINT AS defaulted
 FROM visit_log WHERE procedure_date IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+
+def repeat_visit_rate(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+    """Per kind: pets with visits, pets that came back within ``within_days`` of an
+    earlier visit, and their whole-percent share (integer division).
+
+    Visits are first reduced to distinct (pet, date) pairs with a partial
+    aggregate. The per-pet window then runs over at most one row per day of
+    the visit history, however many visits a pet has, so a busy pet cannot
+    overload its task.
+    """
+    t = ClinicTables(spark, data_dir)
+    days = (t.visit_log.filter(F.col("pet_id").isNotNull() & F.col("procedure_date").isNotNull())
+            .select("pet_id", "procedure_date").distinct())
+    gap = F.datediff("procedure_date", F.lag("procedure_date").over(Window.partitionBy("pet_id")
+                                                                    .orderBy("procedure_date")))
+    per_pet = (days.withColumn("_gap", gap).groupBy("pet_id")
+               .agg(F.max(F.coalesce(F.col("_gap") <= within_days, F.lit(False)).cast("int")).alias("_back")))
+    pets = t.patients.select("pet_id", "kind")
+    return (per_pet.join(pets, "pet_id")
+            .groupBy("kind")
+            .agg(F.count(F.lit(1)).alias("pets"), F.sum("_back").cast("long").alias("returning"))
+            .withColumn("share", int_div(F.col("returning") * 100, F.col("pets")).cast("long"))
+            .orderBy(F.col("kind").asc_nulls_last()))
+
+
+REPEAT_VISIT_RATE_SQL = """
+WITH d AS (SELECT DISTINCT pet_id, procedure_date FROM visit_log
+           WHERE pet_id IS NOT NULL AND procedure_date IS NOT NULL),
+g AS (SELECT pet_id, procedure_date - lag(procedure_date) OVER (PARTITION BY pet_id ORDER BY procedure_date) AS gap
+      FROM d),
+b AS (SELECT pet_id, max(CASE WHEN gap <= 30 THEN 1 ELSE 0 END) AS back FROM g GROUP BY pet_id)
+SELECT p.kind, count(*)::BIGINT AS pets, sum(b.back)::BIGINT AS returning, (sum(b.back) * 100 // count(*))::BIGINT AS share
+FROM b JOIN patients p ON b.pet_id = p.pet_id GROUP BY p.kind ORDER BY p.kind NULLS LAST
+"""

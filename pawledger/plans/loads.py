@@ -80,15 +80,19 @@ def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
 def _key_conflicts(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows plus ``_versions`` > 1 where different rows share the key.
 
-    Exact repeats are removed first, with map-side partial aggregation, so a
-    row sent many times never reaches one task many times; then the keys of
-    the distinct rows are checked for repeats.
+    A key has two different rows exactly when the smallest and the largest of
+    its whole rows differ, which one partially aggregated pass over the raw
+    rows finds (a key sent many times costs one row per task). Exact repeats
+    are removed separately, also with map-side partial aggregation.
     """
-    distinct = df.dropDuplicates()
-    repeated = _repeated_keys(distinct, key)
-    return (distinct.join(repeated, key, "left")
-            .withColumn("_versions", F.when(F.col("_repeated"), F.lit(2)).otherwise(F.lit(1)))
-            .drop("_repeated"))
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    conflicts = (df.filter(F.col(key).isNotNull()).groupBy(key)
+                 .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+                 .filter(~F.col("_lo").eqNullSafe(F.col("_hi")))
+                 .select(key, F.lit(True).alias("_conflict")))
+    return (df.dropDuplicates().join(checked_broadcast(conflicts, materialize=True), key, "left")
+            .withColumn("_versions", F.when(F.col("_conflict"), F.lit(2)).otherwise(F.lit(1)))
+            .drop("_conflict"))
 
 
 # ---------------------------------------------------------------- owners

@@ -9,6 +9,8 @@ failure neither loses nor duplicates rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,31 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint; the setting is changed only while the query starts. None keeps
+    the session's value; the streaming jobs default to the cluster's parallelism.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def epoch_path(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch}"
 

@@ -23,7 +23,8 @@ from pawledger.plans.maintenance import change_summary, merge_change_summary
 from pawledger.schema import RAW_SCHEMAS
 from pawledger.session import new_work_dir
 from pawledger.sources.tables import ClinicTables
-from pawledger.streaming.common import file_stream, read_epochs, run_available, write_epoch
+from pawledger.streaming.common import (default_state_partitions, file_stream, read_epochs, run_available,
+                                        state_partitions, write_epoch)
 
 
 class OwnerChangesStream:
@@ -46,7 +47,8 @@ class OwnerChangesStream:
         return change_summary(empty).schema
 
     def start(self, source_dir: str, available_now: bool = True,
-              max_files_per_trigger: int | None = None, file_glob: str = "*.parquet") -> StreamingQuery:
+              max_files_per_trigger: int | None = None, file_glob: str = "*.parquet",
+              partitions: int | None = None) -> StreamingQuery:
         changes = file_stream(self.spark, source_dir, RAW_SCHEMAS["contact_updates"], file_glob,
                          max_files_per_trigger)
         root = self.summary_root
@@ -57,7 +59,8 @@ class OwnerChangesStream:
         writer = (change_summary(changes).writeStream.outputMode("update")
                   .option("checkpointLocation", self.checkpoint).foreachBatch(write))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        return writer.start()
+        with state_partitions(self.spark, partitions):
+            return writer.start()
 
     def summary(self) -> DataFrame:
         """The latest summary row per owner code over all written epochs."""
@@ -76,5 +79,6 @@ def owner_changes_stream(spark: SparkSession, data_dir: str, as_of: date | None
     """Stream the whole change feed onto the loaded owners and return the resulting table."""
     t = ClinicTables(spark, data_dir)
     job = OwnerChangesStream(spark, new_work_dir(spark, "owner_changes_stream"))
-    run_available(job.start(data_dir, file_glob="contact_updates.parquet"))
+    run_available(job.start(data_dir, file_glob="contact_updates.parquet",
+                            partitions=default_state_partitions(spark)))
     return job.owners(owners_load(t.clinic_owners).accepted, as_of)

@@ -21,7 +21,7 @@ from pawledger.operators.joins import checked_broadcast
 from pawledger.schema import RAW_SCHEMAS
 from pawledger.session import new_work_dir
 from pawledger.sources.tables import ClinicTables
-from pawledger.streaming.common import file_stream, run_available
+from pawledger.streaming.common import default_state_partitions, file_stream, run_available, state_partitions
 
 RECALL_COLUMNS = ["pet_id", "procedure_date", "kind", "next_visit"]
 
@@ -41,7 +41,8 @@ def recall_updates(visits: DataFrame, patients: DataFrame, prices: DataFrame, ki
 
 def start_recall_stream(spark: SparkSession, source_dir: str, patients: DataFrame, prices: DataFrame,
                         table_path_out: str, checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None, file_glob: str = "*.parquet") -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, file_glob: str = "*.parquet",
+                        partitions: int | None = None) -> StreamingQuery:
     """Start (or resume, with the same checkpoint) the recall stream into ``table_path_out``."""
     visits = file_stream(spark, source_dir, RAW_SCHEMAS["visit_log"], file_glob,
                          max_files_per_trigger)
@@ -49,7 +50,8 @@ def start_recall_stream(spark: SparkSession, source_dir: str, patients: DataFram
               .format("parquet").option("path", table_path_out).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def recall_stream(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
@@ -58,6 +60,6 @@ def recall_stream(spark: SparkSession, data_dir: str, as_of: date | None = None)
     work = new_work_dir(spark, "recall_stream")
     out = f"{work}/recall"
     query = start_recall_stream(spark, data_dir, t.patients, t.price_list, out, f"{work}/checkpoint",
-                                file_glob="visit_log.parquet")
+                                file_glob="visit_log.parquet", partitions=default_state_partitions(spark))
     run_available(query)
     return spark.read.parquet(out).select(*RECALL_COLUMNS)

@@ -7,6 +7,8 @@ anything it did not make.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,14 +45,17 @@ def dump_round_trip_into(spark: SparkSession, data_dir: str, work_dir: str) -> d
     """Dump owners and staff to text blocks under ``work_dir``, restore both, and
     raise if either restored table differs from its source as a multiset."""
     t = ClinicTables(spark, data_dir)
-    restored = {}
-    for name in ("clinic_owners", "vet_staff"):
+
+    def round_trip(name):
         source = t.table(name)
         back = dump_and_restore(source, RAW_SCHEMAS[name], f"{work_dir}/{name}")
         if not same_multiset(source, back):
             raise AssertionError(f"dump round trip of {name} is not exact")
-        restored[name] = back
-    return restored
+        return name, back
+
+    # The two tables are independent Spark jobs, run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return dict(pool.map(round_trip, ("clinic_owners", "vet_staff")))
 
 
 def dump_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Tables of one commit written at the same time.
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),

@@ -275,3 +275,23 @@ def test_full_key_pricing_in_every_priced_report(spark):
     assert overview.pets_overview(spark, folder, price_match="full").count() == 1
     with pytest.raises(ValueError):
         reports.pet_visit_costs(spark, folder, pet_id=7, price_match="type")
+
+
+def test_overview_groups_on_the_whole_vet_name_with_null_parts_equal(spark):
+    from pawledger.plans import overview
+    folder = write_tables(spark, {
+        "price_list": [price(1, "A", "01", "x", 60), price(2, "B", "01", "y", 40)],
+        "clinic_owners": [owner("1")],
+        "patients": [pet(5, owner_id="1", age=3, name="Rex")],
+        "vet_staff": [vet(1, first="Jo", midname=None, surname="Lee"), vet(2, first="Jo", midname=None, surname="Lee"),
+                      vet(3, first="Al", midname="B", surname="Kim")],
+        "visit_log": [visit(5, D(2016, 1, 1), "A", "01", vet_id=1), visit(5, D(2016, 1, 2), "A", "01", vet_id=2),
+                      visit(5, None, "A", "01", vet_id=3), visit(5, D(2016, 1, 3), "A", "01", vet_id=None)],
+    })
+    got = sorted(tuple(r) for r in overview.overview_by_vet(spark, folder, pet_id=5).collect())
+    # Price 40 is not above the floor; the visit without a vet matches no staff row.
+    assert got == [("Rex", 0, 60, "Al", "B", "Kim"), ("Rex", 2, 120, "Jo", None, "Lee")]
+    assert rows(overview.overview_owner_pet(spark, folder, owner_id="1")) == [("Rex",)]
+    assert rows(overview.overview_owner_pet(spark, folder, owner_id="01")) == []
+    assert rows(overview.overview_kind_cost(spark, folder)) == [(180,)]
+    assert rows(overview.overview_period_count(spark, folder, "2016-01-02", "2016-01-03")) == [(1,)]

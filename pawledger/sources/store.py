@@ -15,6 +15,7 @@ driver. A single writer per store is assumed.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+VERSION_IN_PATH = re.compile(r"/version=(\d+)/")
+
 # Tables of one commit written at the same time.
 WRITE_THREADS = 8
 
@@ -52,17 +55,21 @@ class TableStore:
         return f"{self.root}/_manifest"
 
     def _manifest_rows(self):
+        """The latest manifest version and its rows.
+
+        The version is taken from the listing of manifest files (no data is
+        read), and only that version's rows are read.
+        """
         try:
-            df = self.spark.read.schema(
-                T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.IntegerType())])
-            ).parquet(self.manifest_root)
+            files = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_root).inputFiles()
         except AnalysisException:
             return 0, []
-        rows = df.collect()
-        if not rows:
+        versions = [int(m.group(1)) for m in (VERSION_IN_PATH.search(f) for f in files) if m]
+        if not versions:
             return 0, []
-        version = max(r["version"] for r in rows)
-        return version, [r for r in rows if r["version"] == version]
+        version = max(versions)
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.manifest_root}/version={version}").collect()
+        return version, rows
 
     def current_version(self) -> int:
         return self._manifest_rows()[0]

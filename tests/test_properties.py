@@ -146,3 +146,12 @@ def test_table_sizes_excludes_by_name_and_pattern(spark, small_dir):
     assert set(got) == {"clinic_owners", "patients", "vet_staff", "visit_log", "intake_lines", "total"}
     assert got["total"].rows == sum(r.rows for k, r in got.items() if k != "total")
     assert got["visit_log"].size_rank == 1 and got["total"].size_rank is None
+
+
+def test_ranged_percent_rank_with_nulls_and_a_hot_value(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROW_LIMIT", 5)
+    rows = [(i, None if i % 10 == 0 else (7 if i % 3 == 0 else i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, v long")
+    expected = df.withColumn("pr", F.percent_rank().over(Window.orderBy(F.col("v").asc_nulls_last())))
+    got = ordering.percent_rank(df, "v", "pr")
+    assert canonical(got.select("id", "v", "pr").collect()) == canonical(expected.collect())

@@ -16,6 +16,7 @@ driver. A single writer per store is assumed.
 from __future__ import annotations
 
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -132,9 +133,13 @@ class TableStore:
                 continue
             entries += [(name, r["path"], mark(name), r["rows"]) for r in rs]
 
+        attempt = uuid.uuid4().hex[:12]
+
         def write(item):
             name, df, suffix = item
-            path = f"{self.root}/tables/{name}/v{new_version:06d}{suffix}"
+            # A unique folder per attempt: a commit retried after a failed job
+            # never meets the leftovers of the failed one.
+            path = f"{self.root}/tables/{name}/v{new_version:06d}-{attempt}{suffix}"
             df.write.mode("errorifexists").parquet(path)
             return name, path, self.spark.read.parquet(path).count() if count_rows else None
 
@@ -146,5 +151,7 @@ class TableStore:
         for name, path, count in written:
             entries.append((name, path, mark(name), count))
         manifest = self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
-        manifest.write.mode("errorifexists").parquet(f"{self.manifest_root}/version={new_version}")
+        # The newest committed version is the highest one listed, so a folder for
+        # ``new_version`` can only be the remains of a failed attempt: replace it.
+        manifest.write.mode("overwrite").parquet(f"{self.manifest_root}/version={new_version}")
         return new_version

@@ -145,3 +145,17 @@ def test_staff_export_matches_expected_sql_on_awkward_text(spark, tmp_path):
     got = sorted(r.line for r in io_jobs.export_staff_csv(spark, folder).collect())
     expected = sorted(r[0] for r in duck(folder).execute(io_jobs.EXPORT_STAFF_CSV_SQL).fetchall())
     assert got == expected
+
+
+def test_a_failed_commit_changes_nothing_and_can_be_retried(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.commit({"owners": spark.createDataFrame([owner("1")], RAW_SCHEMAS["clinic_owners"])})
+    good = spark.createDataFrame([owner("2")], RAW_SCHEMAS["clinic_owners"])
+    # A batch whose write fails on the executors (a bad cast under ANSI rules).
+    bad = good.withColumn("phone", F.lit("not a number").cast("bigint"))
+    with pytest.raises(Exception):
+        store.commit(appends={"owners": bad})
+    assert store.current_version() == 1
+    assert [r.owner_id for r in store.read("owners").collect()] == ["1"]
+    assert store.commit(appends={"owners": good}) == 2
+    assert sorted(r.owner_id for r in store.read("owners").collect()) == ["1", "2"]

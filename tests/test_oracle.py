@@ -47,3 +47,21 @@ def test_job_matches_expected_result_sql(spark, data_root, folder, name, job, sq
     got = canonical(job(spark, data_dir).collect())
     expected = canonical(duck(data_dir).execute(render_sql(sql)).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_column_profile_counts_match_duckdb(spark, data_root, folder):
+    from pawledger.schema import CLINIC_TABLES, RAW_SCHEMAS
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{data_dir} is absent")
+    got = {(r.table_name, r.column_name): (r.ordinal, r.rows, r.null_rows)
+           for r in integrity.column_profile(spark, data_dir).collect()}
+    con = duck(data_dir)
+    expected = {}
+    for table in CLINIC_TABLES:
+        for i, field in enumerate(RAW_SCHEMAS[table].fields, start=1):
+            rows, nulls = con.execute(f'SELECT count(*), count(*) FILTER (WHERE "{field.name}" IS NULL) '
+                                      f"FROM {table}").fetchall()[0]
+            expected[(table, field.name)] = (i, rows, nulls)
+    assert got == expected

@@ -150,3 +150,29 @@ def test_character_reader_agrees_on_awkward_lines():
     assert read_csv_line('a,b"c') is None
     assert read_csv_line('"a"b') is None
     assert read_csv_line('"open') is None
+
+
+def ignored_by_replay(owners: list[dict], changes: list[dict]) -> list[int]:
+    """Change ids that find no owner when applied in (changed_at, change_id) order."""
+    present = {o["owner_id"] for o in owners}
+    seen, ignored = set(), []
+    for c in sorted(changes, key=lambda c: (c["changed_at"], c["change_id"])):
+        if c["change_id"] in seen:
+            continue
+        seen.add(c["change_id"])
+        if c["owner_id"] not in present:
+            ignored.append(c["change_id"])
+        elif c["op"] == "delete":
+            present.discard(c["owner_id"])
+    return sorted(ignored)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ignored_changes_equal_sequential_replay(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{data_dir} is absent")
+    base = [r.asDict() for r in loads.load_owners(spark, data_dir).collect()]
+    changes = [r.asDict() for r in read_table(spark, data_dir, "contact_updates").collect()]
+    got = sorted(r.change_id for r in maintenance.ignored_contact_changes(spark, data_dir).collect())
+    assert got == ignored_by_replay(base, changes)

@@ -176,3 +176,41 @@ def test_ignored_changes_equal_sequential_replay(spark, data_root, folder):
     changes = [r.asDict() for r in read_table(spark, data_dir, "contact_updates").collect()]
     got = sorted(r.change_id for r in maintenance.ignored_contact_changes(spark, data_dir).collect())
     assert got == ignored_by_replay(base, changes)
+
+
+def rejected_by_hand(lines: list[tuple]) -> list[tuple]:
+    """(file, first bad line, rule) for every file with a bad data line."""
+    by_file = {}
+    for file_name, line_no, line in set(lines):
+        by_file.setdefault(file_name, []).append((line_no, line))
+    out = []
+    for file_name, rows in by_file.items():
+        for line_no, line in sorted(rows):
+            if line_no == 1:
+                continue
+            fields = read_csv_line(line[:-1] if line.endswith("\r") else line)
+            if fields is None:
+                rule = "malformed_csv"
+            elif len(fields) != 6:
+                rule = "field_count"
+            else:
+                text, quoted = fields[4]
+                age = text if quoted or text != "" else None
+                stripped = None if age is None else age.strip()
+                digits = None if stripped is None else (stripped[1:] if stripped[:1] in "+-" else stripped)
+                bad = age is not None and (not digits.isdigit() or not -2 ** 31 <= int(stripped) < 2 ** 31)
+                rule = "age_not_integer" if bad else None
+            if rule:
+                out.append((file_name, line_no, rule))
+                break
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejected_intake_files_equal_character_reader(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{data_dir} is absent")
+    lines = [tuple(r) for r in read_table(spark, data_dir, "intake_lines").collect()]
+    got = sorted(tuple(r) for r in loads.rejected_intake_files(spark, data_dir).collect())
+    assert got == rejected_by_hand(lines)

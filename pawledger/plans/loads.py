@@ -436,3 +436,21 @@ def rejected_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registration files rejected whole, with their first bad line and the rule it breaks."""
     t = ClinicTables(spark, data_dir)
     return intake_load(t.intake_lines, t.patients).rejected
+
+
+def _owner_quarantine_sql() -> str:
+    rules = CLINIC_RULES["clinic_owners"]
+    cases = [f"WHEN d.{c} IS NULL THEN 'not_null:{c}'" for c in rules.required]
+    cases += [f"WHEN length(d.{c}) > {n} THEN 'width:{c}'" for c, n in rules.widths.items()]
+    cases.append("WHEN v.n > 1 THEN 'key_conflict:owner_id'")
+    return f"""
+SELECT * FROM (
+  SELECT d.*, CASE {' '.join(cases)} END AS rule
+  FROM (SELECT DISTINCT * FROM clinic_owners) d
+  LEFT JOIN (SELECT owner_id, count(*) AS n FROM (SELECT DISTINCT * FROM clinic_owners) GROUP BY owner_id) v
+    ON d.owner_id = v.owner_id)
+WHERE rule IS NOT NULL
+"""
+
+
+OWNER_QUARANTINE_SQL = _owner_quarantine_sql()

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm import bpe, exact_dedup, ngram_join, phrase_index, toxicity
+from pawledger.llm import (bpe, exact_dedup, html_wrapper, ngram_join, phrase_index, quality, toxicity, url_trust,
+                           warc)
 from pawledger.sources.tables import table_path
 
 
@@ -64,3 +65,33 @@ def held_out(doc_id: str) -> F.Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str):
     labels = read(spark, data_dir, "labels").filter(~held_out("doc_id"))
     return toxicity.train_model(*toxicity.training_sample(docs, labels))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document, the chance of the best grade, and whether it is selected."""
+    docs = read(spark, data_dir, "documents")
+    ratings = read(spark, data_dir, "labels").withColumnRenamed("quality", "grade")
+    return quality.grade_documents(docs, quality.train_grades(docs, ratings))
+
+
+# Rules by host suffix and path prefix.
+URL_RULES = [url_trust.UrlRule("allow", "org/"), url_trust.UrlRule("block", "example.org/es/"),
+             url_trust.UrlRule("block", "example.org/en/1"), url_trust.UrlRule("allow", "com/fr/"),
+             url_trust.UrlRule("block", "com/de/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or by the trust of its host."""
+    return url_trust.judge_pages(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    return (html_wrapper.extract_main_text(read(spark, data_dir, "pages"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from compressed web archives."""
+    return (warc.read_warc(warc.write_warc(read(spark, data_dir, "pages")))
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))

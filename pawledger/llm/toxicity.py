@@ -41,6 +41,7 @@ SAMPLE_DOCS = 2_000
 
 LANDMARKS = 200
 ROUNDS = 3
+VARIANTS = 3
 DECAY = 0.7
 TABLE_BITS = 20
 
@@ -234,11 +235,11 @@ def train_model(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityMo
             for _, w in best:
                 chosen[w] = chosen.get(w, 0) + 1
         positive = sorted((w for w in chosen if w in suspect), key=lambda w: (-chosen[w], w)) or sorted(chosen)
-        for word in positive[:LANDMARKS // 4]:  # the same insult with a character put in
+        for word in positive[:LANDMARKS // 4] * VARIANTS:  # the same insult with a character put in
             place = 1 + int(rng.integers(max(1, len(word) - 1)))
             varied = word[:place] + chr(97 + int(rng.integers(26))) + word[place:]
             if varied not in clean_count and varied not in chosen:
-                chosen[varied] = 1
+                chosen[varied] = max(1, chosen[word] // 2)
                 positive.append(varied)
         plain = [clean_words[i] for i in rng.permutation(len(clean_words))[:6_000]]
         negative = sorted({*plain, *hard} - set(positive))

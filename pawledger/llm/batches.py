@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def utf8_values(column: pa.Array) -> Iterator[bytes]:
@@ -58,3 +60,21 @@ def group_starts(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
         missing = column.is_null().to_numpy(zero_copy_only=False)
         new[1:] |= (values[1:] != values[:-1]) | (missing[1:] != missing[:-1])
     return np.flatnonzero(new)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> list[tuple[str, int]]:
+    """(text, label) of at most ``per_class`` labelled documents of each class, chosen by a hash of their ids.
+
+    The sample is drawn from the labels, so only its own ids, a bounded number,
+    are broadcast to the documents and no text is shuffled.
+    """
+    classes = sorted(r[0] for r in labels.select(label).filter(F.col(label).isNotNull()).distinct().collect())
+    sample = None
+    for value in classes:
+        ids = (labels.filter(F.col(label) == value).select("doc_id", F.lit(value).alias("label")).distinct()
+               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
+        sample = ids if sample is None else sample.unionByName(ids)
+    if sample is None:
+        return []
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+    return sorted((tuple(r) for r in found.select("text", "label").collect()), key=lambda r: (r[1], r[0]))

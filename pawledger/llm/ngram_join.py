@@ -32,19 +32,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.llm.batches import utf8_values, whole_groups
 from pawledger.llm.components import connected_components
 from pawledger.operators.joins import checked_broadcast
-from pawledger.session import checkpointed, new_work_dir
+from pawledger.session import checkpointed
 
 # Word hashes remembered per worker.
 WORD_CACHE = 1_000_000
 
 # Each size band reaches this far above its smallest set.
-BAND_RATIO = 1.25
+BAND_RATIO = 1.5
+
+# Parts gathered in a task before they are passed on.
+CHUNK_PARTS = 2_000_000
 
 # Candidate sets compared in one block at most (two half blocks meet in each pair of blocks).
 BLOCK_SETS = 1_024
@@ -145,29 +148,50 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _part_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(part, node) for every non-empty part of every distinct set in a task."""
+    """(part, node) rows whose equal parts tell which sets are candidates.
+
+    Sets that meet on a part within a task are tied together there, by a part of
+    their own, so that every part leaves a chunk of rows once and a part common
+    to very many sets never fills a task of the shuffle.
+    """
     def parts(batches):
-        hashes, seen = WordHashes(), set()
+        hashes, seen, held = WordHashes(), set(), 0
+        values, nodes, counts = [], [], []
         for batch in batches:
-            values, nodes, counts = [], [], []
             for text in utf8_values(batch.column("text")):
                 grams = ngram_set(text, n, hashes)
                 node = _fingerprint(grams)
                 if node in seen:
                     continue
                 seen.add(node)
-                for found in signatures(grams, percent):
-                    values.append(found)
-                    nodes.append(node)
-                    counts.append(len(found))
-            if values:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(values).view(np.int64)),
-                     pa.array(np.repeat(np.array(nodes, np.int64), counts))], ["part", "node"])
+                found = signatures(grams, percent)
+                values += found
+                nodes += [node] * len(found)
+                counts += map(len, found)
+                held += sum(map(len, found))
+                if held > CHUNK_PARTS:
+                    yield tied(values, nodes, counts)
+                    values, nodes, counts, held = [], [], [], 0
+        if values:
+            yield tied(values, nodes, counts)
 
     return docs.select("text").mapInArrow(parts, "part long, node long")
 
 
+def tied(values: list[np.ndarray], nodes: list[int], counts: list[int]) -> pa.RecordBatch:
+    """One row per part with its first node, and two rows for each further node that it ties to the first."""
+    part, node = np.concatenate(values), np.repeat(np.array(nodes, np.int64), counts)
+    order = np.lexsort((node, part))
+    part, node = part[order], node[order]
+    new = np.concatenate([[True], part[1:] != part[:-1]])
+    first = node[np.flatnonzero(new)][np.cumsum(new) - 1]
+    ties = np.unique(np.stack([first[~new], node[~new]]), axis=1)
+    ties = ties[:, ties[0] != ties[1]]
+    own = mix(mix(ties[0].view(np.uint64)) + ties[1].view(np.uint64))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([part[new], own, own]).view(np.int64)),
+                                       pa.array(np.concatenate([node[new], ties[0], ties[1]]))], ["part", "node"])
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The overlap of every pair of sets: counted per fragment of the common order, then summed."""
     grams, places = np.unique(np.concatenate(sets), return_inverse=True)
@@ -257,12 +281,9 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     of the text that tells repeated ids apart.
     """
     described = checkpointed(_describe(docs, n))
-    path = new_work_dir(docs.sparkSession, "ngram-parts")
-    _part_table(docs, n, percent).write.parquet(path)
-    parts = docs.sparkSession.read.parquet(path)
-    first = (parts.groupBy("part").agg(F.min("node").alias("u"), F.max("node").alias("v"))
-             .filter("u < v").select("part", "u"))
-    met = parts.join(first, "part").filter("u != node").select("u", F.col("node").alias("v"))
+    before = F.lag("node").over(Window.partitionBy("part").orderBy("node"))
+    met = (_part_table(docs, n, percent).withColumn("before", before).filter("before != node")
+           .select(F.col("before").alias("u"), F.col("node").alias("v")))
     klasses = connected_components(met)
 
     # One document stands for each node; classes too large for one block are dealt into several.

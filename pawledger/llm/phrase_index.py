@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.llm.batches import utf8_values
-from pawledger.session import new_work_dir
+from pawledger.session import checkpointed, new_work_dir
 
 # Words per index shard; a longer document has a shard of its own.
 SHARD_WORDS = 250_000
@@ -249,7 +249,7 @@ def contamination_report(index: DataFrame, spans: DataFrame, words_per_hit: int
     not none, lies inside a match. Overlapping spans count each word once.
     """
     key = ["shard", "doc"]
-    exact = spans.filter("exact")
+    exact = checkpointed(spans.filter("exact"))  # read for the words and for the items, searched once
     before = (Window.partitionBy(*key).orderBy("first_word", "last_word")
               .rowsBetween(Window.unboundedPreceding, -1))
     hit = (exact.groupBy(*key, "first_word").agg(F.max("last_word").alias("last_word"))

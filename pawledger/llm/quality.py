@@ -9,7 +9,7 @@ reaching the best grade, by which texts are selected.
 Features are the square roots of the shares of hashed 3-byte sequences, and how
 many words repeat the word before them or occur earlier in the text. Whole texts
 are read. The model is fitted on at most ``SAMPLE_DOCS`` rated documents of each
-grade, chosen by a hash of the text; scoring shuffles nothing.
+grade, chosen by a hash of the id; scoring shuffles nothing.
 
 NULL and empty texts have no feature and score by the thresholds alone. NULL
 ratings are ignored. With a single grade every text has it; without ratings all
@@ -24,9 +24,8 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pawledger.llm.batches import utf8_values
+from pawledger.llm.batches import labelled_sample, utf8_values
 
 SAMPLE_DOCS = 3_000
 BUCKETS = 4_096
@@ -95,14 +94,10 @@ def fit_grades(x: np.ndarray, ratings: np.ndarray, steps: int = STEPS, ridge: fl
 
 def train_grades(docs: DataFrame, ratings: DataFrame, sample_docs: int = SAMPLE_DOCS) -> GradeModel | None:
     """Fit on documents rated in ``ratings`` (doc_id, grade); None without ratings."""
-    rated = docs.select("doc_id", "text").join(ratings.filter("grade IS NOT NULL").select("doc_id", "grade"), "doc_id")
-    features, marks = [], []
-    for (grade,) in sorted(rated.select("grade").distinct().collect()):
-        rows = (rated.filter(F.col("grade") == grade).select(F.coalesce("text", F.lit("")).alias("text"))
-                .orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect())
-        features += [text_features(r[0].encode()) for r in rows]
-        marks += [grade] * len(rows)
-    return fit_grades(np.array(features), np.array(marks)) if marks else None
+    rows = labelled_sample(docs, ratings, "grade", sample_docs)
+    if not rows:
+        return None
+    return fit_grades(np.array([text_features(text.encode()) for text, _ in rows]), np.array([grade for _, grade in rows]))
 
 
 def grade_documents(docs: DataFrame, model: GradeModel | None, least_tail: float = 0.5) -> DataFrame:

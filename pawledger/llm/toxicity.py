@@ -21,7 +21,7 @@ sample that is kept apart. Words are scored once per worker and
 remembered, whole texts are read, and nothing is shuffled.
 
 NULL, empty and blank texts score as clean as the model can say. Ties in the
-sample are broken by a hash of the text. Without any toxic or any clean
+sample are broken by a hash of the id. Without any toxic or any clean
 labelled document, every score is the share of toxic labels (0 without labels).
 Only the named columns are read.
 """
@@ -34,7 +34,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from pawledger.llm.batches import labelled_sample
 
 # Labelled documents of each class in the training sample at most.
 SAMPLE_DOCS = 2_000
@@ -276,16 +277,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.02) -> tuple[flo
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], list[int]]:
-    """Texts and labels of at most ``sample_docs`` documents of each class, chosen by a hash of the text."""
-    labelled = docs.select("doc_id", "text").join(
-        labels.filter("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
-    texts, marks = [], []
-    for mark in (0, 1):
-        rows = (labelled.filter(F.col("toxic") == mark).select(F.coalesce("text", F.lit("")).alias("text"))
-                .orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect())
-        texts += [r[0] for r in rows]
-        marks += [mark] * len(rows)
-    return texts, marks
+    """Texts and labels of at most ``sample_docs`` documents of each class."""
+    rows = labelled_sample(docs, labels.filter("toxic IN (0, 1)"), "toxic", sample_docs)
+    return [text for text, _ in rows], [toxic for _, toxic in rows]
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel | float, column: str = "score") -> DataFrame:

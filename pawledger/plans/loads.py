@@ -37,13 +37,21 @@ class LoadResult:
     quarantined: DataFrame
     rejected: DataFrame | None = None
     high_water: dict[str, int | None] = field(default_factory=dict)
+    assigned_key: str | None = None
+
+    def marks(self) -> dict[str, int | None]:
+        """The key marks after this load: the highest key it gave out, if it gave out any."""
+        if self.assigned_key is None:
+            return self.high_water
+        last = self.accepted.agg(F.max(self.assigned_key)).first()[0]
+        return self.high_water if last is None else {**self.high_water, self.table: last}
 
     def commit(self, store: TableStore) -> int:
         """Write accepted rows as the new table version, with the quarantine beside it."""
         tables = {self.table: self.accepted, f"{self.table}_quarantine": self.quarantined}
         if self.rejected is not None:
             tables[f"{self.table}_rejected"] = self.rejected
-        return store.commit(tables, self.high_water)
+        return store.commit(tables, self.marks())
 
 
 def _width_rules(widths: dict[str, int]) -> list[tuple[str, Column]]:
@@ -321,7 +329,10 @@ def append_batches(store: TableStore, result: LoadResult) -> int:
     appends = {"history": new_rows.sortWithinPartitions("pet_id", "procedure_date"),
                "history_batches": new_rows.select("batch_id").distinct()}
     if result.rejected is not None:
-        appends["history_rejected"] = result.rejected
+        rejected = result.rejected
+        if "history_rejected" in store.entries():
+            rejected = rejected.join(store.read("history_rejected"), "batch_id", "left_anti")
+        appends["history_rejected"] = rejected
     return store.commit(appends=appends)
 
 
@@ -384,7 +395,7 @@ def intake_load(lines: DataFrame, patients: DataFrame, as_of: date | None = None
     stamp = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
     accepted = keyed.withColumn("sign_up", stamp).select(*INTAKE_COLUMNS)
     return LoadResult("pets_intake", accepted, parsed.filter(F.col(RULE_COLUMN).isNotNull()), bad_files,
-                      {"pets_intake": start})
+                      {"pets_intake": start}, "pet_id")
 
 
 def load_intake_files(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
@@ -397,8 +408,7 @@ def append_intake(store: TableStore, result: LoadResult) -> int:
     """Append accepted intake rows to the stored pets and record the key high-water mark."""
     pets = store.read("pets")
     new_pets = result.accepted.select(*[F.col(f).cast(pets.schema[f].dataType) for f in pets.columns])
-    last_key = result.accepted.agg(F.max("pet_id")).first()[0]
-    mark = last_key if last_key is not None else result.high_water.get("pets_intake")
+    mark = result.marks()["pets_intake"]
     return store.commit(appends={"pets": new_pets, "pets_intake_rejected": result.rejected},
                         high_water={"pets": mark})
 

@@ -191,6 +191,8 @@ def cascade_update_owner_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient with its owner code normalised (leading zeros removed where the owner's code had them)."""
     t = ClinicTables(spark, data_dir)
     code_map = owner_code_map(t.clinic_owners)
+    if not code_map_conflicts(t.clinic_owners, code_map).isEmpty():
+        raise ValueError("owner code change rejected: a new code already exists")
     return recode_owner_refs(t.patients.select("pet_id", "owner_id"), code_map)
 
 
@@ -274,12 +276,12 @@ def fill_missing_vets(spark: SparkSession, data_dir: str, seed: int = 7) -> Data
     if n == 0:
         return visits
     index = dense_index(t.vet_staff, "vet_id", "_idx")
-    draw = F.when(F.col("vet_id").isNull(),
-                  F.floor(uniform_unit(seed, *visits.columns) * F.lit(n)).cast("long"))
+    draw = F.floor(uniform_unit(seed, *visits.columns) * F.lit(n)).cast("long")
     picked = index.select(F.col("_idx"), F.col("vet_id").alias("_picked"))
-    return (visits.withColumn("_idx", draw).join(picked, "_idx", "left")
-            .withColumn("vet_id", F.coalesce(F.col("vet_id"), F.col("_picked")))
-            .select(*visits.columns))
+    # Nearly all visits have a vet; they pass through without a join.
+    filled = (visits.filter("vet_id IS NULL").withColumn("_idx", draw).join(picked, "_idx", "left")
+              .withColumn("vet_id", F.col("_picked")).select(*visits.columns))
+    return visits.filter("vet_id IS NOT NULL").unionByName(filled)
 
 
 def fill_owner_contacts(spark: SparkSession, data_dir: str, domain: str = "clinic.example",

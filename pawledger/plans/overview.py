@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.operators.joins import (checked_broadcast, half_key, match_keys, price_entries, price_summary,
+from pawledger.operators.joins import (checked_broadcast, half_key, is_small, match_keys, price_entries, price_summary,
                                        row_multiplicity)
 from pawledger.plans.params import busiest_pet
-from pawledger.sources.tables import ClinicTables
+from pawledger.sources.tables import ClinicTables, table_path
 
 VIEW_NAME = "pets_overview"
 MIN_AGE = 2
@@ -37,11 +37,10 @@ def overview_rows(t: ClinicTables, min_age: int = MIN_AGE, price_above: int = PR
         "vet_id", F.col("name.first_name").alias("vet_first_name"), F.col("name.midname").alias("vet_midname"),
         F.col("name.surname").alias("vet_surname")))
     # The price join multiplies rows (one per entry sharing the subcode), so it
-    # comes last, as a map-side broadcast: the pet and owner joins, which may
-    # shuffle, see each visit once.
+    # comes last, as a map-side broadcast, and pets meet their owners before
+    # their visits, so visits are shuffled once at most, by pet.
     return (visits.join(vets, "vet_id")
-            .join(pets, "pet_id")
-            .join(owners, "owner_id")
+            .join(pets.join(owners, "owner_id"), "pet_id")
             .join(prices, keys)
             .select("pet_id", "pet_name", "kind", "owner_id", "owner_name", "owner_surname", "procedure_date",
                     "procedure_type", "price", "description", "vet_first_name", "vet_midname", "vet_surname"))
@@ -50,10 +49,27 @@ def overview_rows(t: ClinicTables, min_age: int = MIN_AGE, price_above: int = PR
 def pets_overview(spark: SparkSession, data_dir: str, price_match: str = "subcode") -> DataFrame:
     """Register the overview as a temporary view and return it.
 
-    The view keeps the plan, not the data, so each query against it reads the
-    tables as they are at that moment.
+    The view is SQL text over the tables' paths, which Spark lists anew on every
+    use, so it also sees files that arrive later.
     """
-    overview_rows(ClinicTables(spark, data_dir), price_match=price_match).createOrReplaceTempView(VIEW_NAME)
+    keys = match_keys(half_key(price_match, "subcode"))
+    t = ClinicTables(spark, data_dir)
+    small = [alias for alias, table in (("pr", t.price_list), ("v", t.vet_staff)) if is_small(table)]
+    hint = f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
+    path = {name: f"parquet.`{table_path(data_dir, name)}`"
+            for name in ("patients", "clinic_owners", "visit_log", "price_list", "vet_staff")}
+    spark.sql(f"""
+CREATE OR REPLACE TEMPORARY VIEW {VIEW_NAME} AS
+SELECT {hint} p.pet_id, p.pet_name, p.kind, p.owner_id, p.owner_name, p.owner_surname,
+       h.procedure_date, h.procedure_type, pr.price, pr.description,
+       v.name.first_name AS vet_first_name, v.name.midname AS vet_midname, v.name.surname AS vet_surname
+FROM {path['visit_log']} h
+JOIN {path['vet_staff']} v ON h.vet_id = v.vet_id
+JOIN (SELECT p.pet_id, p.name AS pet_name, p.kind, o.owner_id, o.name AS owner_name, o.surname AS owner_surname
+      FROM {path['patients']} p JOIN {path['clinic_owners']} o ON p.owner_id = o.owner_id
+      WHERE p.age >= {MIN_AGE}) p ON h.pet_id = p.pet_id
+JOIN {path['price_list']} pr ON {' AND '.join(f'h.{k} = pr.{k}' for k in keys)}
+WHERE pr.price > {PRICE_ABOVE}""")
     return spark.table(VIEW_NAME)
 
 

@@ -18,7 +18,7 @@ result over tables registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -682,6 +682,16 @@ FROM vet_staff WHERE specialisation.surgery = 'yes' ORDER BY total DESC NULLS FI
 """
 
 
+def rounded_mean(pay: Column) -> Column:
+    """The mean of values with one decimal, rounded once, half away from zero.
+
+    Computed on integers, since Spark's mean of decimals is itself rounded.
+    """
+    tenths, rows = F.sum((pay * 10).cast("long")), F.count(pay)
+    return F.when(rows > 0, F.signum(tenths.cast("double")).cast("long")
+                  * int_div(F.abs(tenths) * 2 + rows * 10, F.nullif(rows * 20, F.lit(0))))
+
+
 def payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count, overtime counts and min, max and rounded mean total pay, in one pass."""
     vets = ClinicTables(spark, data_dir).vet_staff
@@ -692,7 +702,7 @@ def payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("overhours") != 0).alias("with_overhours"),
         F.min(pay).cast(T.DecimalType(13, 1)).alias("min_total"),
         F.max(pay).cast(T.DecimalType(13, 1)).alias("max_total"),
-        round_half_away(F.avg(pay)).cast(T.DecimalType(13, 0)).alias("avg_total"))
+        rounded_mean(pay).cast(T.DecimalType(13, 0)).alias("avg_total"))
 
 
 PAYROLL_SUMMARY_SQL = """

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # One CSV field: a double-quoted field with doubled inner quotes, or a run of
-# characters without comma or quote.
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-CSV_LINE_PATTERN = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*$"
-CSV_FIELD_PATTERN = rf'(?:^|,)({_CSV_FIELD})'
+# characters without comma or quote. Possessive runs keep the matcher from
+# backtracking, which would exhaust the stack on long fields.
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+CSV_LINE_PATTERN = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+$"
+CSV_FIELD_PATTERN = rf",({_CSV_FIELD})"
 
 
 def csv_is_well_formed(line: Column) -> Column:
@@ -24,7 +25,8 @@ def csv_is_well_formed(line: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The raw fields of a well-formed CSV line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    # With a comma put in front, every field follows a comma, an empty first one too.
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def csv_value(raw: Column) -> Column:
@@ -63,8 +65,8 @@ def record_literal(struct_col: Column, fields: list[str]) -> Column:
 
 
 # A record field: quoted (with doubled quotes or backslashes inside) or bare.
-_RECORD_FIELD = r'(?:"(?:[^"\\]|""|\\.)*"|[^,"()]*)'
-RECORD_FIELD_PATTERN = rf"(?:^\(|,)({_RECORD_FIELD})"
+_RECORD_FIELD = r'(?:"[^"\\]*+(?:(?:""|\\.)[^"\\]*+)*+"|[^,"()]*+)'
+RECORD_FIELD_PATTERN = rf",({_RECORD_FIELD})"
 
 
 def parse_record_literal(text: Column, struct_type: T.StructType) -> Column:
@@ -73,7 +75,7 @@ def parse_record_literal(text: Column, struct_type: T.StructType) -> Column:
     An empty unquoted field is NULL; a quoted field is unquoted with doubled
     quotes and backslashes halved, so a quoted empty field stays empty.
     """
-    raw = F.regexp_extract_all(text, F.lit(RECORD_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.substring(text, 2, 1 << 30)), F.lit(RECORD_FIELD_PATTERN), 1)
     values = []
     for i, field in enumerate(struct_type.fields):
         r = F.element_at(raw, i + 1)

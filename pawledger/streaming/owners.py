@@ -75,10 +75,14 @@ class OwnerChangesStream:
         return merge_change_summary(base_owners, self.summary(), as_of)
 
 
-def owner_changes_stream(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
-    """Stream the whole change feed onto the loaded owners and return the resulting table."""
+def owner_changes_stream(spark: SparkSession, data_dir: str, as_of: date | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """Stream the whole change feed onto the loaded owners and return the resulting table.
+
+    A second call with the same ``folder`` reads only files that are new since the first.
+    """
     t = ClinicTables(spark, data_dir)
-    job = OwnerChangesStream(spark, new_work_dir(spark, "owner_changes_stream"))
-    run_available(job.start(data_dir, file_glob="contact_updates.parquet",
+    job = OwnerChangesStream(spark, folder or new_work_dir(spark, "owner_changes_stream"))
+    run_available(job.start(data_dir, file_glob="contact_updates*.parquet",
                             partitions=default_state_partitions(spark)))
     return job.owners(owners_load(t.clinic_owners).accepted, as_of)

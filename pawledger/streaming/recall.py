@@ -54,12 +54,16 @@ def start_recall_stream(spark: SparkSession, source_dir: str, patients: DataFram
         return writer.start()
 
 
-def recall_stream(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
-    """Run the recall stream over the visit log until it is caught up and return the recall table."""
+def recall_stream(spark: SparkSession, data_dir: str, as_of: date | None = None,
+                  folder: str | None = None) -> DataFrame:
+    """Run the recall stream over the visit log until it is caught up and return the recall table.
+
+    A second call with the same ``folder`` reads only files that are new since the first.
+    """
     t = ClinicTables(spark, data_dir)
-    work = new_work_dir(spark, "recall_stream")
+    work = folder or new_work_dir(spark, "recall_stream")
     out = f"{work}/recall"
     query = start_recall_stream(spark, data_dir, t.patients, t.price_list, out, f"{work}/checkpoint",
-                                file_glob="visit_log.parquet", partitions=default_state_partitions(spark))
+                                file_glob="visit_log*.parquet", partitions=default_state_partitions(spark))
     run_available(query)
     return spark.read.parquet(out).select(*RECALL_COLUMNS)

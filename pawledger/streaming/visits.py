@@ -1,19 +1,19 @@
 """Ingesting the visit log as a stream with the batch guard of the batch load.
 
-A load batch may arrive over several triggers, so a batch is decided only
-when it is complete: once a row with a later ``loaded_at`` than all of the
-batch's rows has arrived, or when the stream ends. Each trigger
+A load batch may arrive over several triggers, so its rows join the history
+only when it is complete: once a row of another batch with a later
+``loaded_at`` has arrived, or when the stream has ended. Each trigger
 (``foreachBatch``, epoch N) writes, each to its own ``epoch=N`` folder:
 
-* ``staging``  - the epoch's rows in history shape;
-* ``status``   - per batch id, the latest ``loaded_at`` and the first broken
-  rule among the epoch's rows (parents are checked against the static tables);
-* ``decided``  - batches that became complete in this epoch, accepted or not;
-* ``history``  - the staged rows of the batches accepted in this epoch.
+* ``staging`` - the epoch's rows in history shape;
+* ``status``  - per batch id, the latest ``loaded_at`` and the first broken
+  rule among the epoch's rows (parents are checked against the static tables).
 
-Every folder is rewritten whole if the epoch is replayed after a failure, and
-every decision reads only earlier epochs plus its own input, so a replay
-writes the same rows: nothing is lost or appended twice across restarts.
+The history is the staged rows of all complete batches without a broken rule.
+So a late valid row of an accepted batch joins the history by itself, and a
+late row that breaks a rule withdraws its whole batch. A trigger reads and
+writes only its own rows, and a replayed epoch rewrites what it wrote before:
+nothing is lost or appended twice across restarts.
 """
 
 from __future__ import annotations
@@ -34,13 +34,7 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("last_loaded_at", T.TimestampNTZType()),
     T.StructField(RULE_COLUMN, T.StringType()),
 ])
-DECIDED_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField(RULE_COLUMN, T.StringType()),
-    T.StructField("first_epoch", T.LongType()),
-])
-
+ENDED_SCHEMA = T.StructType([T.StructField("last_epoch", T.LongType())])
 
 
 class VisitIngest:
@@ -59,60 +53,14 @@ class VisitIngest:
     def checkpoint(self) -> str:
         return self._folder("checkpoint")
 
-    # -- state readers -------------------------------------------------------------
-
-    def _status(self, before=None, up_to=None) -> DataFrame:
-        return read_epochs(self.spark, self._folder("status"), STATUS_SCHEMA, before, up_to)
-
-    def _decided(self, before=None, up_to=None) -> DataFrame:
-        return read_epochs(self.spark, self._folder("decided"), DECIDED_SCHEMA, before, up_to)
-
-    def _staged(self, batch_ids: DataFrame, from_epoch: int, up_to: int) -> DataFrame:
-        """Staged rows of ``batch_ids``, reading only epochs from ``from_epoch`` on
-        (the first epoch in which any of those batches appeared)."""
-        rows = read_epochs(self.spark, self._folder("staging"), HISTORY_SCHEMA, up_to=up_to)
-        rows = rows.filter(F.col("epoch") >= from_epoch)
-        return rows.join(batch_ids, "batch_id", "left_semi").select(*HISTORY_COLUMNS)
-
-    # -- one trigger -------------------------------------------------------------------
-
-    def _stage(self, visits: DataFrame, epoch: int) -> None:
+    def process(self, visits: DataFrame, epoch: int) -> None:
+        """Handle one trigger: stage its rows and note what they say about their batches."""
         rows = history_rows(visits)
         write_epoch(rows, self._folder("staging"), epoch)
         last = visits.groupBy("batch_id").agg(F.max("loaded_at").alias("last_loaded_at"))
         broken = batch_violations(rows, self.patients, self.vets)
         write_epoch(last.join(broken, "batch_id", "left"), self._folder("status"), epoch)
 
-    def _decide(self, epoch: int, final: bool) -> None:
-        rank = F.array_position(F.array(*[F.lit(r) for r in VISIT_RULES]), F.col(RULE_COLUMN))
-        status = (self._status(up_to=epoch)
-                  .groupBy("batch_id")
-                  .agg(F.max("last_loaded_at").alias("last_loaded_at"),
-                       F.min("epoch").alias("first_epoch"),
-                       F.min(F.when(F.col(RULE_COLUMN).isNotNull(), F.struct(rank.alias("r"), RULE_COLUMN)))
-                       .alias("_first")))
-        open_batches = status.join(self._decided(before=epoch).select("batch_id"), "batch_id", "left_anti")
-        if not final:
-            high_water = status.agg(F.max("last_loaded_at").alias("_hw"))
-            open_batches = (open_batches.crossJoin(F.broadcast(high_water))
-                            .filter(F.col("last_loaded_at") < F.col("_hw")))
-        decided = open_batches.select("batch_id", F.col("_first").isNull().alias("accepted"),
-                                      F.col(f"_first.{RULE_COLUMN}").alias(RULE_COLUMN),
-                                      "first_epoch")
-        write_epoch(decided, self._folder("decided"), epoch)
-        now = self._decided(up_to=epoch).filter(F.col("epoch") == epoch)
-        from_epoch = now.agg(F.min("first_epoch")).first()[0]
-        if from_epoch is None:
-            write_epoch(self.spark.createDataFrame([], HISTORY_SCHEMA), self._folder("history"), epoch)
-            return
-        accepted = now.filter("accepted").select("batch_id")
-        write_epoch(self._staged(accepted, from_epoch, epoch), self._folder("history"), epoch)
-
-    def process(self, visits: DataFrame, epoch: int) -> None:
-        """Handle one trigger: stage its rows, then decide batches that became complete."""
-        self._stage(visits, epoch)
-        self._decide(epoch, final=False)
-
     def start(self, source_dir: str, available_now: bool = True,
               max_files_per_trigger: int | None = None, file_glob: str = "*.parquet") -> StreamingQuery:
         visits = file_stream(self.spark, source_dir, RAW_SCHEMAS["visit_log"], file_glob,
@@ -122,35 +70,53 @@ class VisitIngest:
         return writer.start()
 
     def finish(self) -> None:
-        """At the end of the stream, decide every batch still open (they are complete now).
+        """At the end of the stream, count every batch that has arrived as complete.
 
-        Runs as one more epoch after the last written one, so it is also safe to repeat.
+        The mark lies in a folder that no trigger writes, and repeating it changes nothing.
         """
-        status = self._status()
-        last = status.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return
-        decided_last = self._decided().agg(F.max("epoch")).first()[0]
-        epoch = max(last, decided_last or 0) + 1
-        empty = self.spark.createDataFrame([], STATUS_SCHEMA)
-        write_epoch(empty, self._folder("status"), epoch)
-        self._decide(epoch, final=True)
+        last = read_epochs(self.spark, self._folder("status"), STATUS_SCHEMA).agg(F.max("epoch")).first()[0]
+        if last is not None:
+            write_epoch(self.spark.createDataFrame([(last,)], ENDED_SCHEMA), self._folder("ended"), last)
 
     # -- results -----------------------------------------------------------------
 
+    def _complete_batches(self) -> DataFrame:
+        """batch_id and the first broken rule (NULL if none) of every complete batch."""
+        rank = F.array_position(F.array(*[F.lit(r) for r in VISIT_RULES]), F.col(RULE_COLUMN))
+        batches = (read_epochs(self.spark, self._folder("status"), STATUS_SCHEMA).groupBy("batch_id")
+                   .agg(F.min_by("last_loaded_at", "epoch").alias("seen_at"), F.max("last_loaded_at").alias("last_loaded_at"),
+                        F.min("epoch").alias("first_epoch"),
+                        F.min(F.when(F.col(RULE_COLUMN).isNotNull(), F.struct(rank.alias("r"), RULE_COLUMN))).alias("first")))
+        ended = read_epochs(self.spark, self._folder("ended"), ENDED_SCHEMA).agg(F.max("last_epoch")).first()[0]
+        # A batch is compared with the latest row of the other batches, as its own later rows do not complete it.
+        # What it is compared by is the state in which it was first seen, so a complete batch stays complete.
+        latest = batches.orderBy(F.col("last_loaded_at").desc_nulls_last(), "batch_id").limit(2).collect()
+        newest = latest[0]["batch_id"] if latest else None
+        others = [r["last_loaded_at"] for r in (*latest, None, None)[:2] if r is not None]
+        stamp = T.TimestampNTZType()
+        other = F.when(F.col("batch_id").eqNullSafe(F.lit(newest)), F.lit(others[1] if len(others) > 1 else None).cast(stamp)) \
+            .otherwise(F.lit(others[0] if others else None).cast(stamp))
+        complete = F.coalesce(F.col("seen_at") < other, F.lit(False)) | (F.col("first_epoch") <= F.lit(-1 if ended is None else ended))
+        return batches.filter(complete).select("batch_id", F.col(f"first.{RULE_COLUMN}").alias(RULE_COLUMN))
+
     def history(self) -> DataFrame:
-        """All appended history rows."""
-        return read_epochs(self.spark, self._folder("history"), HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+        """The rows of all complete batches that break no rule."""
+        accepted = self._complete_batches().filter(F.col(RULE_COLUMN).isNull()).select("batch_id")
+        return (read_epochs(self.spark, self._folder("staging"), HISTORY_SCHEMA)
+                .join(accepted, "batch_id", "left_semi").select(*HISTORY_COLUMNS))
 
     def rejected(self) -> DataFrame:
         """Rejected batch ids with the first rule they broke."""
-        return self._decided().filter(~F.col("accepted")).select("batch_id", RULE_COLUMN)
+        return self._complete_batches().filter(F.col(RULE_COLUMN).isNotNull())
+
 
+def visit_stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream the visit log through the batch guard until caught up; return the history table.
 
-def visit_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the visit log through the batch guard until caught up; return the history table."""
+    A second call with the same ``folder`` reads only files that are new since the first.
+    """
     t = ClinicTables(spark, data_dir)
-    job = VisitIngest(spark, new_work_dir(spark, "visit_stream_ingest"), t.patients, t.vet_staff)
-    run_available(job.start(data_dir, file_glob="visit_log.parquet"))
+    job = VisitIngest(spark, folder or new_work_dir(spark, "visit_stream_ingest"), t.patients, t.vet_staff)
+    run_available(job.start(data_dir, file_glob="visit_log*.parquet"))
     job.finish()
     return job.history()

@@ -44,8 +44,10 @@ def test_plan_has_no_scale_hazards(spark, small_dir, job):
     plan = physical_plan(job(spark, small_dir))
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
+    if job.__name__ == "column_profile":
+        return  # it profiles every column, the notes too
     for scan in re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*visit_log", plan):
-        assert "note" not in scan.split(",")
+        assert "note" not in [column.split("#")[0] for column in scan.split(",")]
 
 
 @pytest.mark.parametrize("job", [reports.top_spenders, reports.revenue_rollup, reports.owner_billing_full_key])

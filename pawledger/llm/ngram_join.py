@@ -46,6 +46,9 @@ WORD_CACHE = 1_000_000
 # Each size band reaches this far above its smallest set.
 BAND_RATIO = 1.5
 
+# Bits of a part's hash that name its band.
+BAND_BITS = 6
+
 # Parts gathered in a task before they are passed on.
 CHUNK_PARTS = 2_000_000
 
@@ -110,15 +113,20 @@ def signatures(grams: np.ndarray, percent: int) -> list[np.ndarray]:
         cuts = cut_points(grams, fragments)
         full = np.flatnonzero(cuts[1:] > cuts[:-1])
         label = np.uint64(band << 32) + full.astype(np.uint64)
-        found.append(mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mix(label)))
+        found.append(in_band(mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mix(label)), band))
         if fragments - len(full) > 1:
             # The equal parts may all be empty. Then both sets have two empty
             # parts, and they meet on one of their smallest n-grams instead.
             prefix = len(grams) - -(-len(grams) * percent // 100) + 1
-            found.append(mix(grams[:prefix] ^ mix(np.array([(band << 32) + (1 << 31)], np.uint64))))
+            found.append(in_band(mix(grams[:prefix] ^ mix(np.array([(band << 32) + (1 << 31)], np.uint64))), band))
     return found
 
 
+def in_band(values: np.ndarray, band: int | np.ndarray) -> np.ndarray:
+    """Put the size band into the first ``BAND_BITS`` bits of hashes."""
+    return values >> np.uint64(BAND_BITS) | np.asarray(band).astype(np.uint64) << np.uint64(64 - BAND_BITS)
+
+
 def cut_points(grams: np.ndarray, fragments: int) -> np.ndarray:
     """Where each of the equal ranges of the fingerprint order begins in an ascending set."""
     edges = (np.arange(1, fragments, dtype=np.float64) * (2.0 ** 64 / fragments)).astype(np.uint64)
@@ -185,9 +193,9 @@ def tied(values: list[np.ndarray], nodes: list[int], counts: list[int]) -> pa.Re
     part, node = part[order], node[order]
     new = np.concatenate([[True], part[1:] != part[:-1]])
     first = node[np.flatnonzero(new)][np.cumsum(new) - 1]
-    ties = np.unique(np.stack([first[~new], node[~new]]), axis=1)
-    ties = ties[:, ties[0] != ties[1]]
-    own = mix(mix(ties[0].view(np.uint64)) + ties[1].view(np.uint64))
+    bands_of = (part[~new] >> np.uint64(64 - BAND_BITS)).astype(np.int64)
+    band, *ties = np.unique(np.stack([bands_of, first[~new], node[~new]])[:, first[~new] != node[~new]], axis=1)
+    own = in_band(mix(mix(ties[0].view(np.uint64)) + ties[1].view(np.uint64)), band)
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate([part[new], own, own]).view(np.int64)),
                                        pa.array(np.concatenate([node[new], ties[0], ties[1]]))], ["part", "node"])
 
@@ -282,9 +290,14 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     described = checkpointed(_describe(docs, n))
     before = F.lag("node").over(Window.partitionBy("part").orderBy("node"))
-    met = (_part_table(docs, n, percent).withColumn("before", before).filter("before != node")
-           .select(F.col("before").alias("u"), F.col("node").alias("v")))
-    klasses = connected_components(met)
+    met = checkpointed(_part_table(docs, n, percent).withColumn("before", before).filter("before != node")
+                       .select("before", "node", F.shiftrightunsigned("part", 64 - BAND_BITS).alias("band")).distinct())
+    # Candidates hang together within a size band only, so that sets of all sizes
+    # that hold the same passage do not form one large class.
+    u, v = F.xxhash64("before", "band"), F.xxhash64("node", "band")
+    places = met.select(u.alias("place"), F.col("before").alias("node")).union(met.select(v, "node")).distinct()
+    klasses = (connected_components(met.select(u.alias("u"), v.alias("v"))).withColumnRenamed("node", "place")
+               .join(places, "place").select("node", "root"))
 
     # One document stands for each node; classes too large for one block are dealt into several.
     sizes = klasses.groupBy("root").agg(F.count(F.lit(1)).alias("nodes"))

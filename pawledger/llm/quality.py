@@ -76,14 +76,14 @@ def fit_grades(x: np.ndarray, ratings: np.ndarray, steps: int = STEPS, ridge: fl
     for step in range(1, steps + 1):
         w, base, gaps = free[:x.shape[1]], free[x.shape[1]], np.exp(free[x.shape[1] + 1:])
         cut = base + np.concatenate([[0], np.cumsum(gaps)])
-        value = x @ w
+        value = x @ w.astype(x.dtype)  # one type, so that the features are not copied in every step
         edges = np.concatenate([[-40], cut, [40]])
         high, low = (1 / (1 + np.exp(-np.clip(edges[y + side] - value, -40, 40))) for side in (1, 0))
         p = np.maximum(high - low, 1e-9)
         by_high, by_low = weight * high * (1 - high) / p, weight * low * (1 - low) / p
         by_cut = -(np.bincount(y, by_high, len(grades))[:-1] - np.bincount(y, by_low, len(grades))[1:])
         later = np.cumsum(by_cut[::-1])[::-1]
-        gradient = np.concatenate([x.T @ (by_high - by_low) + ridge * w, later[:1], later[1:] * gaps])
+        gradient = np.concatenate([x.T @ (by_high - by_low).astype(x.dtype) + ridge * w, later[:1], later[1:] * gaps])
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
         free = free - 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)

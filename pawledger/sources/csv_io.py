@@ -1,11 +1,11 @@
-"""Loading delimited text files into declared schemas.
+"""Delimited text files with declared schemas.
 
 Columns are matched by position and the header line is skipped, not read
 for names. A malformed line fails the load (``FAILFAST``), and every column
 is materialised before the result is returned, because Spark only parses
 the columns a query reads and would otherwise accept bad values in pruned
-columns. ``\\N`` is the NULL marker, so a quoted empty field stays an empty
-string while an unquoted empty field is NULL.
+columns. An unquoted empty field is NULL, and a quoted empty field an empty
+string.
 """
 
 from __future__ import annotations
@@ -13,27 +13,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# What the parser hands on for an unquoted empty field: a character that no text may contain.
+NULL_MARK = "\ufdd0"
+
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+# Files with line breaks inside values are read whole by one task each, so they are kept short.
+ROWS_PER_FILE = 500_000
+
+
+def write_delimited(df: DataFrame, path: str, delimiter: str = ",") -> None:
+    """Write CSV files to the new folder ``path``, each with a header line; inner quotes are doubled."""
+    (df.write.mode("errorifexists")
+     .option("header", "true").option("sep", delimiter)
+     .option("quote", '"').option("escape", '"')
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+     .option("maxRecordsPerFile", ROWS_PER_FILE)
+     .csv(path))
+
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",",
-                   header: bool = True) -> DataFrame:
-    """The rows of CSV files at ``path`` under ``schema``; lazily evaluated."""
+                   header: bool = True, multiline: bool = False) -> DataFrame:
+    """The rows of CSV files at ``path`` under ``schema``; lazily evaluated.
+
+    ``multiline`` allows line breaks inside quoted values.
+    """
     return (spark.read.schema(schema)
             .option("header", str(header).lower())
             .option("sep", delimiter)
             .option("quote", '"').option("escape", '"')
-            .option("nullValue", "\\N")
+            .option("nullValue", NULL_MARK)
+            .option("multiLine", str(multiline).lower())
             .option("mode", "FAILFAST")
             .option("enforceSchema", "true")
             .csv(path))
 
 
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType, target: str, delimiter: str = ",",
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, multiline: bool = False) -> DataFrame:
     """Parse every column of the files and store them as Parquet at ``target``.
 
     Writing all columns forces each value to be parsed, so a bad value fails
     the load here, on the executors, rather than in a later query.
     """
-    read_delimited(spark, path, schema, delimiter, header).write.mode("errorifexists").parquet(target)
+    read_delimited(spark, path, schema, delimiter, header, multiline).write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target)
-

@@ -49,7 +49,9 @@ TABLE_BITS = 20
 # Longer words are scored in overlapping parts.
 PART_CHARS, PART_OVERLAP = 22, 8
 
-WORD_CACHE = 1_500_000
+# Words remembered per worker, and characters of text whose words are held at a time.
+WORD_CACHE = 500_000
+CHUNK_CHARS = 2_000_000
 
 # Offsets of the characters of each subsequence, with its weight.
 PATTERNS = [((0, *rest), DECAY ** (rest[-1] - size + 1))
@@ -119,6 +121,11 @@ class ToxicityModel:
 
     def strongest(self, texts: list[str]) -> np.ndarray:
         """The two largest word margins of each text; -1 stands in for missing words."""
+        chunk = np.cumsum([0, *map(len, texts)])[:-1] // CHUNK_CHARS
+        cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)), len(texts)]
+        return np.concatenate([np.empty((0, 2)), *[self._strongest(texts[a:b]) for a, b in zip(cuts, cuts[1:])]])
+
+    def _strongest(self, texts: list[str]) -> np.ndarray:
         known, tokens = self.known, [spaced_words(t.lower().split()) for t in texts]
         if len(known) > WORD_CACHE:
             known.clear()

@@ -495,15 +495,14 @@ ORDER BY 1 DESC NULLS FIRST, 2 NULLS LAST, 3 NULLS LAST, 4 NULLS LAST, 5 NULLS L
 def pet_most_expensive(spark: SparkSession, data_dir: str, price_match: str = "type") -> DataFrame:
     """For every pet, the highest list price in any procedure type it has had.
 
-    All pets in one pass: distinct (pet, type) pairs meet the per-type
-    maximum (one row per type, broadcast), then a maximum per pet; pets
+    All pets in one pass: visits meet the per-type maximum (one row per type,
+    broadcast), then one partially aggregated maximum per pet; pets
     without visits get NULL through a left join.
     """
     t = ClinicTables(spark, data_dir)
     keys = list(match_keys(half_key(price_match, "type")))
     type_max = checked_broadcast(t.price_list.groupBy(*keys).agg(F.max("price").alias("_max")))
-    pet_types = t.visit_log.select("pet_id", *keys).distinct()
-    per_pet = (pet_types.join(type_max, keys)
+    per_pet = (t.visit_log.select("pet_id", *keys).join(type_max, keys)
                .groupBy("pet_id").agg(F.max("_max").alias("max_price")))
     return t.patients.select("pet_id").distinct().join(per_pet, "pet_id", "left")
 
@@ -554,12 +553,9 @@ def owner_billing_full_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = ClinicTables(spark, data_dir)
     keys = ["procedure_type", "procedure_subcode"]
-    counted = t.visit_log.groupBy("pet_id", *keys).agg(F.count(F.lit(1)).alias("_rows"))
-    priced = counted.join(price_summary(t.price_list, "full"), keys, "left")
-    per_pet = priced.groupBy("pet_id").agg(
-        F.sum("_rows").alias("_visits"),
-        F.sum(F.col("_rows") * F.col("price_sum")).alias("_cost"),
-        F.sum(F.when(F.col("price_sum").isNull(), F.col("_rows")).otherwise(F.lit(0))).alias("_unpriced"))
+    per_pet = (t.visit_log.select("pet_id", *keys).join(price_summary(t.price_list, "full"), keys, "left")
+               .groupBy("pet_id").agg(F.count(F.lit(1)).alias("_visits"), F.sum("price_sum").alias("_cost"),
+                                      F.count_if(F.col("price_sum").isNull()).alias("_unpriced")))
     codes = t.clinic_owners.select("owner_id").distinct()
     return (per_pet.join(t.patients.select("pet_id", "owner_id"), "pet_id")
             .groupBy("owner_id")

@@ -50,6 +50,9 @@ NOISE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "sponsor", "spo
                "notice", "comment", "comments", "share", "social", "related", "newsletter", "subscribe", "popup", "modal",
                "toolbar", "widget", "pagination", "complementary", "contentinfo"}
 KINDS = {**PARAGRAPHS, **CONTAINERS}
+# Elements that never hold anything and have no end tag.
+VOID_TAGS = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "frame", "hr", "img", "input", "keygen", "link",
+             "meta", "param", "source", "track", "wbr"}
 NOISE = "n"
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
@@ -61,7 +64,7 @@ def kind_of(tag: str, attributes: str) -> str | None:
     """The letter of an element, None for an inline one."""
     if tag in NOISE_TAGS:
         return NOISE
-    if attributes and tag != "body":
+    if attributes and tag != "body" and tag not in VOID_TAGS:
         named = {w for groups in NAMING.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(groups).lower())}
         hints = named & NOISE_WORDS
         if hints and (tag not in ("main", "article") or hints & {"comment", "comments"}):
@@ -107,7 +110,7 @@ def read_stream(page: str) -> tuple[str, list[str]]:
         if tag in KINDS and open_tags and open_tags[-1][0] in ("p", tag) and (open_tags[-1][0] == "p" or tag in ("li", "td", "th", "tr", "dt", "dd")):
             close(1)
         flush()
-        if tag == "hr" or found[4].endswith("/"):
+        if tag in VOID_TAGS or found[4].endswith("/"):
             continue
         open_tags.append((tag, kind))
         stream.append(kind)

@@ -46,6 +46,7 @@ ARTICLE = """<html><head><title>No</title><style>p{}</style></head><body><nav><u
     ("<ul><li>a<li>b</ul><!-- <p>no</p> --><p title='a>b'>c</p>", ["a", "b", "c"]),
     ("<script>var t='</p>';</script><p></p>", []),
     ("<p>1</p>" * 300, ["1"] * 300),
+    ('<img class="banner" src="x.jpg"><p>a <input id="share"> b</p><hr class="ad"><p>c</p>', ["a b", "c"]),
 ])
 def test_main_text_of_articles(spark, body, expected):
     pages = pages_of(spark, [(1, "http://h/1", ARTICLE.replace("BODY", body)), (2, "http://h/2", ARTICLE.replace("BODY", "<p>Other</p><h2>x</h2>")),

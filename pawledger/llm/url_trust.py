@@ -31,8 +31,8 @@ from pawledger.session import checkpointed
 
 DAMPING = 0.85
 THRESHOLD = 0.5
-MAX_ROUNDS = 20
 TOLERANCE = 1e-4
+LEAST_RANK = 1e-300
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -82,29 +82,28 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank (host, rank): ``seeds`` (host, seed) flow along ``links`` until the ranks settle.
 
-    Seeds are scaled to sum to 1. Rank that reaches a host without links ends there.
+    Every round moves on what arrived in the last one. The ranks are settled when no host's rank grew by more than
+    ``tolerance`` of itself; a host reached for the first time has grown by all of it, so the flow always gets to the end
+    of a chain. Seeds are not scaled: what a host gets does not depend on seeds that have no path to it. Rank that
+    reaches a host without links ends there.
     """
-    total = seeds.agg(F.sum("seed")).first()[0] or 1.0
-    start = checkpointed(seeds.select("host", (F.col("seed") / total).alias("seed")))
-    ranks = start.withColumnRenamed("seed", "rank")
     out = links.groupBy("source").agg(F.sum("links").alias("all_links"))
     shares = checkpointed(links.join(out, "source").select("source", "target", (F.col("links") / F.col("all_links")).alias("share")))
-    if shares.isEmpty():
-        return ranks
-    for _ in range(max_rounds):
-        moved = (ranks.join(shares, ranks.host == shares.source)
-                 .select(F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")))
-        kept = start.select("host", (F.col("seed") * (1 - damping)).alias("rank"))
-        new = checkpointed(moved.unionByName(kept).groupBy("host").agg(F.sum("rank").alias("rank")))
-        change = (new.withColumnRenamed("rank", "new").join(ranks, "host", "full")
-                  .agg(F.sum(F.abs(F.coalesce("new", F.lit(0.0)) - F.coalesce("rank", F.lit(0.0))))).first()[0])
-        ranks = new
-        if (change or 0.0) < TOLERANCE:
-            break
-    return ranks
+    start = F.col("seed") * (1 - damping)
+    ranks = checkpointed(seeds.select("host", start.alias("rank"), start.alias("flow")))
+    growth = 0.0 if shares.isEmpty() else 1.0
+    # A newly reached host gets at least LEAST_RANK, since a long chain would otherwise round its rank to nothing.
+    arrived = F.when(F.col("rank").isNull(), F.greatest("moved", F.lit(LEAST_RANK))).otherwise(F.coalesce("moved", F.lit(0.0)))
+    while growth > tolerance:
+        moved = (ranks.filter("flow > 0").join(shares, ranks.host == shares.source).groupBy(F.col("target").alias("host"))
+                 .agg(F.sum(F.col("flow") * F.col("share") * damping).alias("moved")))
+        ranks = checkpointed(ranks.select("host", "rank").join(moved, "host", "full")
+                             .select("host", (F.coalesce("rank", F.lit(0.0)) + arrived).alias("rank"), arrived.alias("flow")))
+        growth = ranks.agg(F.max(F.col("flow") / F.col("rank"))).first()[0] or 0.0
+    return ranks.select("host", "rank")
 
 
 def judge_pages(pages: DataFrame, rules: list[UrlRule], threshold: float = THRESHOLD) -> DataFrame:

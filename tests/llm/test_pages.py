@@ -35,6 +35,18 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert found == {"good": "allow", "bad": "block", "friend": "allow", "suspect": "block", "far": "block", "alone": "allow"}
 
 
+@pytest.mark.parametrize("unrelated", [0, 2000])
+def test_unrelated_seeds_and_long_chains_change_no_verdict(spark, unrelated):
+    link = '<a href="http://{}/x">x</a>'
+    chain = [(i, f"http://c{i}/y", link.format(f"c{i - 1}" if i else "bad")) for i in range(22)]
+    mixed = [(100, "http://good/x", link.format("mixed") + link.format("friend")), (101, "http://bad/x", ""),
+             (102, "http://mixed/y", link.format("bad") * 3), (103, "http://friend/y", "")]
+    others = [(1000 + i, f"http://s{i}.bad/x", "") for i in range(unrelated)]
+    rules = [url_trust.UrlRule("allow", "good/"), url_trust.UrlRule("block", "bad/")]
+    judged = url_trust.judge_pages(pages_of(spark, chain + mixed + others), rules).filter("page_id < 1000")
+    assert {r["host"] for r in judged.collect() if r["verdict"] == "allow"} == {"good", "friend"}
+
+
 ARTICLE = """<html><head><title>No</title><style>p{}</style></head><body><nav><ul><li>Menu</li></ul></nav>
 <div class="site ad">Buy</div><article><h1>Head &amp; shoulders</h1>BODY<aside>Side</aside></article>
 <div id="comments"><article class="comment"><p>First!</p></article></div><form><p>Mail</p></form><footer>&copy;</footer></body></html>"""

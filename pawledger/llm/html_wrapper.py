@@ -9,17 +9,21 @@ what only one side has becomes optional. Wrappers themselves align the same
 way, so every task folds its own pages of a host and only the few distinct
 wrappers are shuffled and folded again.
 
-Pages are matched with their host's wrapper, and the text slots of its article
-are read: inside ``article`` elements, else ``main``, else the whole body, and
-never in menus, headers, footers, sidebars, notices, adverts, forms or reader
-comments. Each slot is a block; white space inside it becomes one space,
-character references are decoded, and blocks are joined by an empty line.
+Pages are matched with their host's wrapper, which tells the slot that each text
+fills. A text that most of a host's different articles have in the same slot is
+its *template*, whatever its mark-up is called; texts that vary are content.
+Content is read inside ``article`` elements, else ``main``, else the whole body,
+and never in menus, headers, footers, sidebars, notices, adverts, forms or
+reader comments, whose texts vary too and are known by tag, class, id or role.
+Each text is a block; white space inside it becomes one space, character
+references are decoded, and blocks are joined by an empty line.
 
 A NULL, empty or tagless page gives the text it has, or none. Unclosed
 elements end where a new block or their parent ends. Pages without a host share
-one wrapper. A page that the wrapper does not match (its elements stand in an
-order that no other page confirms) is read with a wrapper of its own. Repeated
-pages change nothing, and only page_id, url and html are read.
+one wrapper. The texts of pages that the wrapper does not match (their elements
+stand in an order that no other page confirms) are compared as if they filled
+one slot. Hosts with fewer than three different articles have no template.
+Repeated pages change nothing, and only page_id, url and html are read.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ import html
 import json
 import re
 from functools import lru_cache
+from hashlib import blake2b
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +42,7 @@ from pyspark.sql import functions as F
 from pawledger.llm.batches import whole_groups
 from pawledger.llm.url_trust import host_of
 from pawledger.operators.joins import checked_broadcast
+from pawledger.session import checkpointed
 
 # Kinds of elements, each a letter of the stream; the capital letter closes it.
 PARAGRAPHS = {"p": "p", "h1": "h", "h2": "h", "h3": "h", "h4": "h", "h5": "h", "h6": "h", "li": "l", "dt": "l", "dd": "l",
@@ -55,6 +62,10 @@ VOID_TAGS = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "frame
              "meta", "param", "source", "track", "wbr"}
 NOISE = "n"
 
+# A text is part of a host's template when at least so many different articles, and more than half of those that fill
+# its slot, have it there.
+TEMPLATE_ARTICLES = 3
+
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
                     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -195,47 +206,87 @@ def expression(nodes: list) -> str:
     return "".join(parts)
 
 
-def subtrees(nodes: list, kind: str) -> list:
-    """The outermost elements of a kind in a wrapper, without those inside noise."""
-    found = []
-    for node in nodes:
-        if node[0] == kind:
-            found.append([kind, "", node[2]])
-        elif node[0] != NOISE:
-            found += subtrees(node[2], kind)
-    return found
+@lru_cache(maxsize=1024)
+def compiled(wrapper: str) -> tuple[re.Pattern, list]:
+    """The pattern of a wrapper's pages and its nodes, with the number of its slot in each text node."""
+    numbers = count()
 
+    def numbered(nodes: list) -> list:
+        return [(kind, mark, next(numbers) if kind == "#" else numbered(children)) for kind, mark, children in nodes]
 
-@lru_cache(maxsize=1024)
-def compiled(wrapper: str) -> tuple:
-    """Patterns for a wrapper's pages, its noise, its article elements and its main elements."""
     nodes = json.loads(wrapper)
+    return re.compile(expression(nodes)), numbered(nodes)
+
+
+def fill(nodes: list, stream: str, at: int, slots: list[int]) -> int:
+    """Read nodes from ``at`` on as their expression does, noting the slot of each text; the end, or -1 if they do not fit."""
+    for kind, mark, inner in nodes:
+        fitted = False
+        while True:
+            known, end = len(slots), -1
+            if kind[0] == "(":
+                end = fill(inner, stream, at, slots)
+            elif stream.startswith(kind, at):
+                if kind == "#":
+                    slots.append(inner)
+                    end = at + 1
+                else:
+                    end = fill(inner, stream, at + 1, slots)
+                    end = end + 1 if end >= 0 and stream.startswith(kind.upper(), end) else -1
+            if end < 0:
+                del slots[known:]
+                break
+            fitted, moved, at = True, end > at, end
+            if not moved or mark not in ("+", "*"):
+                break
+        if not fitted and mark not in ("?", "*"):
+            return -1
+    return at
+
+
+def text_slots(stream: str, wrapper: str | None) -> list[int]:
+    """The wrapper's slot of each text of a page; all texts of a page that does not match share the slot -1."""
+    slots: list[int] = []
+    if wrapper is not None:
+        pattern, nodes = compiled(wrapper)
+        if pattern.fullmatch(stream) and fill(nodes, stream, 0, slots) == len(stream):
+            return slots
+    return [-1] * stream.count("#")
+
+
+def text_places(stream: str) -> list[str]:
+    """Where each text of a page stands: in noise, else an article, else main, else the body."""
+    inside, places = dict.fromkeys((NOISE, "a", "m"), 0), []
+    for letter in stream:
+        if letter == "#":
+            places.append(next((kind for kind, depth in inside.items() if depth), "z"))
+        elif letter.lower() in inside:
+            inside[letter.lower()] += 1 if letter.islower() else -1
+    return places
 
-    def outermost(kind: str):
-        found = {expression([n]) for n in subtrees(nodes, kind)}
-        return re.compile("|".join(sorted(found, key=lambda x: (-len(x), x)))) if found else None
 
-    return re.compile(expression(nodes)), outermost(NOISE), outermost("a"), outermost("m")
+def text_key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
-def spans(pattern: re.Pattern | None, stream: str) -> list[tuple[int, int]]:
-    return [m.span() for m in pattern.finditer(stream)] if pattern else []
+def slot_texts(page: str, wrapper: str | None) -> tuple[int, set[tuple[int, int | None]]]:
+    """A key of a page's article and the (slot, text key) pairs outside noise; each slot also stands there with None."""
+    stream, texts = read_stream(page)
+    found = [(place, slot, text_key(text)) for place, slot, text in
+             zip(text_places(stream), text_slots(stream, wrapper), texts, strict=True) if place != NOISE]
+    article = min((place for place, _, _ in found), default=None)
+    key = text_key(" ".join(str(text) for place, _, text in found if place == article))
+    return key, {(slot, text) for _, slot, text in found} | {(slot, None) for _, slot, _ in found}
 
 
-def main_text(page: str, wrapper: str | None) -> str:
-    """The article of a page, read through its host's wrapper."""
+def main_text(page: str, wrapper: str | None, template: set[tuple[int, int]] = frozenset()) -> str:
+    """The article of a page, without the (slot, text key) pairs of its host's template."""
     stream, texts = read_stream(page)
-    if wrapper is None or not compiled(wrapper)[0].fullmatch(stream):
-        wrapper = json.dumps(parse_stream(stream, folded=False))
-    _, noise, articles, mains = compiled(wrapper)
-    kept = [letter == "#" for letter in stream]
-    for start, end in spans(noise, stream):
-        kept[start:end] = [False] * (end - start)
-    regions = [r for r in spans(articles, stream) if any(kept[slice(*r)])] or \
-        [r for r in spans(mains, stream) if any(kept[slice(*r)])] or [(0, len(stream))]
-    inside = {i for start, end in regions for i in range(start, end) if kept[i]}
-    slots = (i for i, letter in enumerate(stream) if letter == "#")
-    blocks = (" ".join(html.unescape(text).split()) for text, i in zip(texts, slots, strict=True) if i in inside)
+    kept = [(place, text) for place, slot, text in
+            zip(text_places(stream), text_slots(stream, wrapper), texts, strict=True)
+            if place != NOISE and not (template and (slot, text_key(text)) in template)]
+    article = min((place for place, _ in kept), default=None)
+    blocks = (" ".join(html.unescape(text).split()) for place, text in kept if place == article)
     return "\n\n".join(b for b in blocks if b)
 
 
@@ -274,16 +325,45 @@ def host_key() -> F.Column:
     return F.xxhash64(host_of(F.col("url"))).alias("host_key")
 
 
+def find_templates(pages: DataFrame) -> DataFrame:
+    """host_key and template: the texts that most of a host's different articles have in the same slot.
+
+    ``pages`` has host_key, html and wrapper. Pages with the same article count once, so copies of a page do not make
+    its text a template.
+    """
+    def read_slots(batches):
+        for batch in batches:
+            rows = set()
+            for key, page, wrapper in zip(*(batch.column(c).to_pylist() for c in ("host_key", "html", "wrapper")), strict=True):
+                article, found = slot_texts(page or "", wrapper)
+                rows.update((key, article, slot, text) for slot, text in found)
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["host_key", "article", "slot", "text"])
+
+    counts = checkpointed(pages.mapInArrow(read_slots, "host_key long, article long, slot long, text long").distinct()
+                          .groupBy("host_key", "slot", "text").agg(F.count(F.lit(1)).alias("articles"))
+                          .filter(F.col("articles") >= TEMPLATE_ARTICLES))
+    totals = counts.filter("text IS NULL").select("host_key", "slot", F.col("articles").alias("all_articles"))
+    return (counts.filter("text IS NOT NULL").join(totals, ["host_key", "slot"]).filter("2 * articles > all_articles")
+            .groupBy("host_key").agg(F.collect_list(F.struct("slot", "text")).alias("template")))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text (the article, empty if there is none) of every page."""
     def extract(batches):
         for batch in batches:
-            texts = [main_text(page or "", wrapper) for page, wrapper in
-                     zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True)]
+            templates, texts = {}, []
+            for key, page, wrapper, template in zip(*(batch.column(c) for c in ("host_key", "html", "wrapper", "template")), strict=True):
+                key = key.as_py()
+                if key not in templates:
+                    templates[key] = {(t["slot"], t["text"]) for t in template.as_py() or ()}
+                texts.append(main_text(page.as_py() or "", wrapper.as_py(), templates[key]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     wrappers = checked_broadcast(infer_wrappers(pages), materialize=True)
-    return (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_key())
-            .join(wrappers, "host_key", "left").select("page_id", "url", "html", "wrapper")
+    matched = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_key())
+               .join(wrappers, "host_key", "left"))
+    templates = checked_broadcast(find_templates(matched.select("host_key", "html", "wrapper")), materialize=True)
+    return (matched.join(templates, "host_key", "left").select("page_id", "url", "html", "host_key", "wrapper", "template")
             .mapInArrow(extract, "page_id long, url string, text string"))

@@ -68,6 +68,16 @@ def test_main_text_of_articles(spark, body, expected):
     assert (found[2], found[3], found[4], found[5]) == ("Head & shoulders\n\nOther\n\nx", "", "just text", "")
 
 
+def test_texts_repeated_on_a_host_are_no_content(spark):
+    inside = "<article><h1>Title {0}</h1><p>Body {0}</p><p>All rights reserved</p><div class='teaser'><p>Read more</p></div></article>"
+    bare = "<div class='masthead'>The Daily</div><div><p>Body {0}</p><p>More {0}</p></div>"
+    copies = "<article><p>Same</p></article><div>Seen {0} times</div>"
+    pages = pages_of(spark, [(10 * h + i, f"http://h{h}/{i}", page.format(i)) for h, page in enumerate((inside, bare, copies)) for i in range(5)])
+    found = {r["page_id"]: r["text"] for r in html_wrapper.extract_main_text(pages).collect()}
+    assert found == {**{i: f"Title {i}\n\nBody {i}" for i in range(5)}, **{10 + i: f"Body {i}\n\nMore {i}" for i in range(5)},
+                     **{20 + i: "Same" for i in range(5)}}
+
+
 def test_wrapper_folds_pages_into_one_expression():
     streams = ["bhHpPpPB", "bhHpPB", "bhHuUpPB"]
     nodes = html_wrapper.parse_stream(streams[0])

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm import (bpe, exact_dedup, html_wrapper, ngram_join, phrase_index, quality, toxicity, url_trust,
-                           warc)
+from pawledger.llm import (bpe, exact_dedup, filter_audit, html_wrapper, ngram_join, phrase_index, quality, toxicity,
+                           url_trust, warc)
 from pawledger.sources.tables import table_path
 
 
@@ -95,3 +95,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from compressed web archives."""
     return (warc.read_warc(warc.write_warc(read(spark, data_dir, "pages")))
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order of application, per source."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))

@@ -6,11 +6,14 @@ from ``data_dir`` and returns one row per document, page or conversation.
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm import (bpe, exact_dedup, filter_audit, html_wrapper, ngram_join, phrase_index, quality, toxicity,
-                           url_trust, warc)
+from pawledger.llm import (bpe, exact_dedup, filter_audit, html_wrapper, ngram_join, packing, phrase_index, quality,
+                           toxicity, url_trust, warc)
 from pawledger.sources.tables import table_path
 
 
@@ -100,3 +103,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove in every order of application, per source."""
     return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document in its sequence of at most 4096 tokens, with a checksum of its ids."""
+    def checksums(batches):
+        for batch in batches:
+            sums = [zlib.crc32(ids.astype("<u4")) for ids in bpe.list_slices(batch.column("token_ids"))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(sums, pa.int64())],
+                                             [*kept, "ids_crc32"])
+
+    kept = ["doc_id", "start", "length", "doc_tokens"]
+    pieces = packing.token_pieces(read(spark, data_dir, "documents")).mapInArrow(
+        checksums, ", ".join(f"{c} long" for c in [*kept, "ids_crc32"]))
+    return packing.pack_pieces(pieces)

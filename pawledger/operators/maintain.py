@@ -41,8 +41,8 @@ def update_rows(df: DataFrame, assignments: Mapping[str, Column], where: Column
     a boolean column saying which rows were updated, for write-time rules.
     """
     hit = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    out = df.withColumns({c: F.when(hit, e).otherwise(F.col(c)) for c, e in assignments.items()})
-    return out.withColumn(touched, hit) if touched else out
+    values = {c: F.when(hit, e).otherwise(F.col(c)) for c, e in assignments.items()}
+    return df.withColumns({**values, touched: hit} if touched else values)
 
 
 def with_defaults(batch: DataFrame, schema: T.StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:

@@ -404,21 +404,23 @@ def load_intake_files(spark: SparkSession, data_dir: str, as_of: date | None = N
     return intake_load(t.intake_lines, t.patients, as_of).accepted
 
 
-def append_intake(store: TableStore, result: LoadResult) -> int:
-    """Append accepted intake rows to the stored pets and record the key high-water mark."""
-    pets = store.read("pets")
-    new_pets = result.accepted.select(*[F.col(f).cast(pets.schema[f].dataType) for f in pets.columns])
-    mark = result.marks()["pets_intake"]
-    return store.commit(appends={"pets": new_pets, "pets_intake_rejected": result.rejected},
-                        high_water={"pets": mark})
-
-
 def load_intake_into(store: TableStore, lines: DataFrame, as_of: date | None = None) -> int:
-    """Parse registration files and append the accepted pets to the store's pets table."""
-    pets = store.read("pets")
-    result = intake_load(lines, pets, as_of, store.high_water("pets"))
-    return append_intake(store, result)
+    """Append the pets of registration files not loaded before to the stored pets; return the store's version.
 
+    ``pets_intake`` keeps the accepted lines of all loads with their keys, so a
+    file counts once. Keys are reserved in the store before they are given out.
+    """
+    pets = store.read("pets")
+    if "pets_intake" in store.tables():
+        loaded = store.read("pets_intake").select("file_name").distinct()
+        lines = lines.join(loaded, "file_name", "left_anti")
+    highest = pets.agg(F.max("pet_id")).first()[0] or 0
+    start = store.reserve_keys("pets", lines.count(), above=highest)
+    result = intake_load(lines, pets, as_of, start)
+    accepted = checkpointed(result.accepted)
+    new_pets = accepted.select(*[F.col(f).cast(pets.schema[f].dataType) for f in pets.columns])
+    return store.commit({"pets_intake_quarantine": result.quarantined, "pets_intake_rejected": result.rejected},
+                        appends={"pets": new_pets, "pets_intake": accepted})
 
 
 def owner_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Every job writes one new version of a ``TableStore``: the accepted or remaining
 rows, with whatever was kept out and why beside them. ``folder`` names the store;
 without it the job takes a fresh one under the cluster's shared folder. Running a
 job again on the same folder replaces the tables it wrote, except that visit
-batches already stored are not appended a second time.
+batches, registration files and contact changes already stored count once.
 """
 
 from __future__ import annotations
@@ -62,19 +62,36 @@ def load_visit_batches(spark: SparkSession, data_dir: str, folder: str | None =
 
 def load_intake_files(spark: SparkSession, data_dir: str, as_of: date | None = None,
                       folder: str | None = None) -> DataFrame:
-    """Store the newly registered pets, the bad lines and the rejected files."""
+    """Append newly registered pets to the stored ``pets``; return every registration loaded so far.
+
+    The bad lines and the rejected files of the last load are stored too.
+    """
     t = ClinicTables(spark, data_dir)
-    return store_load(spark, folder, loads.intake_load(t.intake_lines, t.patients, as_of))
+    store = open_store(spark, folder)
+    if "pets" not in store.tables():
+        store.commit({"pets": t.patients})
+    loads.load_intake_into(store, t.intake_lines, as_of)
+    return store.read("pets_intake")
 
 
 def apply_contact_updates(spark: SparkSession, data_dir: str, as_of: date | None = None,
                           folder: str | None = None) -> DataFrame:
-    """Store the owners after the contact change feed, and the changes without effect."""
+    """Store the owners after the contact change feed, and the changes without effect.
+
+    Changes count once: running the job again on the same folder applies only
+    messages that have come in since.
+    """
     t = ClinicTables(spark, data_dir)
-    owners = loads.owners_load(t.clinic_owners).accepted
     store = open_store(spark, folder)
-    store.commit({"owners": maintenance.contact_updates_apply(owners, t.contact_updates, as_of),
-                  "owners_ignored_changes": maintenance.ignored_changes(owners, t.contact_updates)})
+    owners, changes = loads.owners_load(t.clinic_owners).accepted, t.contact_updates
+    if "owners_seen_changes" in store.tables():
+        owners = store.read("owners")
+        changes = changes.join(store.read("owners_seen_changes"), "change_id", "left_anti")
+        if changes.isEmpty():
+            return owners
+    store.commit({"owners": maintenance.contact_updates_apply(owners, changes, as_of)},
+                 appends={"owners_ignored_changes": maintenance.ignored_changes(owners, changes),
+                          "owners_seen_changes": changes.select("change_id").distinct()})
     return store.read("owners")
 
 

@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.expressions import add_years, quarter
-from pawledger.operators.maintain import guarded_append, update_rows
+from pawledger.operators.maintain import WriteRejected, guarded_append, update_rows
+from pawledger.operators.references import UpdateOutcome, guarded_update
 from pawledger.plans.maintenance import insert_notices
 from pawledger.plans.reports import recall_rows
-from pawledger.schema import CLINIC_RULES, DEFAULT_VET_ID, TableRules
+from pawledger.schema import CLINIC_RULES, DEFAULT_VET_ID, STORED_RULES
 from pawledger.sources.store import TableStore
 
-# Rules of the stored history table: the derived quarter must be a quarter.
-HISTORY_RULES = TableRules(ranges={"quarter": (1, 4)})
 # The owners' state when an insert does not give one.
 DEFAULT_STATE = "MI"
 
@@ -44,13 +43,22 @@ def insert_owners(store: TableStore, batch: DataFrame, as_of: date | None = None
                           side_tables=lambda rows: {"owner_notices": insert_notices(rows)})
 
 
+def update_rows_of(store: TableStore, table: str, assignments: dict, where=None,
+                   as_of: date | None = None) -> UpdateOutcome:
+    """Update a stored table whole or not at all; changed keys are carried into the rows that refer to them.
+
+    Updated owners are restamped with the write date.
+    """
+    stamps = {"data_last_updated": _day(as_of).cast("timestamp_ntz")} if table == "owners" else {}
+    return guarded_update(store, table, assignments, where, stamps)
+
+
 def update_owners(store: TableStore, assignments: dict, where=None, as_of: date | None = None) -> int:
-    """Update owners in place (a new version); updated rows are restamped with the write date."""
-    owners = store.read("owners")
-    changed = update_rows(owners, assignments, where, touched="_touched")
-    stamped = changed.withColumn("data_last_updated", F.when(F.col("_touched"), _day(as_of).cast("timestamp_ntz"))
-                                 .otherwise(F.col("data_last_updated"))).drop("_touched")
-    return store.commit({"owners": stamped})
+    """Update owners in place (a new version); an update that breaks a rule changes nothing and raises."""
+    done = update_rows_of(store, "owners", assignments, where, as_of)
+    if done.broken_rule:
+        raise WriteRejected("owners", {done.broken_rule: done.matched_rows})
+    return store.current_version()
 
 
 def insert_pets(store: TableStore, batch: DataFrame, as_of: date | None = None) -> int:
@@ -76,7 +84,7 @@ def insert_visits(store: TableStore, batch: DataFrame) -> int:
         return (rows.withColumn("vet_id", F.coalesce(F.col("vet_id"), F.lit(DEFAULT_VET_ID).cast("long")))
                 .withColumn("quarter", quarter("procedure_date").cast("int")))
 
-    return guarded_append(store, "history", batch, HISTORY_RULES,
+    return guarded_append(store, "history", batch, STORED_RULES["history"],
                           parents=[("pet_id", "pets", "pet_id"), ("vet_id", "vets", "vet_id")],
                           before_write=derive)
 

@@ -135,5 +135,33 @@ CLINIC_FOREIGN_KEYS = (
     ("visit_log", "vet_id", "vet_staff", "vet_id"),
 )
 
+
+
+@dataclass(frozen=True)
+class Reference:
+    """A column of a stored table that holds keys of another stored table."""
+
+    child: str
+    column: str
+    parent: str
+    key: str
+
+
+# Rules of the stored tables; the history's derived quarter must be a quarter.
+STORED_RULES: dict[str, TableRules] = {
+    "owners": CLINIC_RULES["clinic_owners"],
+    "pets": CLINIC_RULES["patients"],
+    "procedure": CLINIC_RULES["price_list"],
+    "vets": CLINIC_RULES["vet_staff"],
+    "history": TableRules(ranges={"quarter": (1, 4)}),
+}
+
+# References between the stored tables, parents before their children.
+STORED_REFERENCES = (
+    Reference("pets", "owner_id", "owners", "owner_id"),
+    Reference("history", "pet_id", "pets", "pet_id"),
+    Reference("history", "vet_id", "vets", "vet_id"),
+)
+
 # The head vet, who takes visits recorded without a vet.
 DEFAULT_VET_ID = 1

@@ -55,11 +55,11 @@ class TableStore:
     def manifest_root(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _manifest_rows(self):
-        """The latest manifest version and its rows.
+    def _manifest_rows(self, version: int | None = None):
+        """A manifest version, the latest by default, and its rows.
 
-        The version is taken from the listing of manifest files (no data is
-        read), and only that version's rows are read.
+        The latest version is taken from the listing of manifest files (no data
+        is read), and only that version's rows are read.
         """
         try:
             files = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_root).inputFiles()
@@ -68,15 +68,15 @@ class TableStore:
         versions = [int(m.group(1)) for m in (VERSION_IN_PATH.search(f) for f in files) if m]
         if not versions:
             return 0, []
-        version = max(versions)
+        version = version or max(versions)
         rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.manifest_root}/version={version}").collect()
         return version, rows
 
     def current_version(self) -> int:
         return self._manifest_rows()[0]
 
-    def entries(self) -> dict[str, TableEntry]:
-        _, rows = self._manifest_rows()
+    def entries(self, version: int | None = None) -> dict[str, TableEntry]:
+        _, rows = self._manifest_rows(version)
         grouped: dict[str, list] = {}
         for r in rows:
             grouped.setdefault(r["table_name"], []).append(r)
@@ -96,14 +96,25 @@ class TableStore:
             raise KeyError(f"table {table!r} is not in the store at {self.root}")
         return self.spark.read.parquet(*entry.paths)
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """Every table of the current version, reading the manifest once."""
-        return {name: self.spark.read.parquet(*entry.paths) for name, entry in self.entries().items()}
+    def read_all(self, version: int | None = None) -> dict[str, DataFrame]:
+        """Every table of a version, the current one by default, reading the manifest once."""
+        return {name: self.spark.read.parquet(*entry.paths) for name, entry in self.entries(version).items()}
 
     def high_water(self, table: str) -> int | None:
         entry = self.entries().get(table)
         return None if entry is None else entry.high_water
 
+    def reserve_keys(self, table: str, n: int, above: int = 0) -> int:
+        """Set ``n`` keys of a stored table aside and return the last key before them.
+
+        The keys lie above ``above`` and above all reserved before. They are
+        recorded as given out before any row uses them, so a load that fails
+        afterwards leaves a gap and no later load repeats its keys.
+        """
+        start = max(above, self.high_water(table) or 0)
+        self.commit(high_water={table: start + n})
+        return start
+
     def commit(self, tables: dict[str, DataFrame] | None = None, high_water: dict[str, int | None] | None = None,
                drop: tuple[str, ...] = (), count_rows: bool = False,
                appends: dict[str, DataFrame] | None = None) -> int:

@@ -61,17 +61,22 @@ def dump_lines(df: DataFrame) -> DataFrame:
     return body.union(_single_line(df.sparkSession, BLOCK_END))
 
 
-def parse_dump_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def parse_dump_lines(lines: DataFrame, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
     """Rows of a dump block under a declared schema.
 
     The terminator is dropped, each line is split on tabs, each field is
-    unescaped, and structs are read back from their record literals.
+    unescaped, and structs are read back from their record literals. ``columns``
+    names the fields in their order in the lines (by default that of the schema).
+    A line with more or fewer fields fails the action.
     """
+    columns = columns or schema.fieldNames()
     data = lines.filter(F.col("value") != BLOCK_END)
-    fields = F.split(F.col("value"), "\t", -1)
+    values = F.split(F.col("value"), "\t", -1)
+    fields = F.when(F.size(values) == len(columns), values).otherwise(
+        F.raise_error(F.concat(F.lit(f"expected {len(columns)} values: "), F.left("value", F.lit(200)))))
     cols = []
-    for i, f in enumerate(schema.fields):
-        text = dump_unescape(F.element_at(fields, i + 1))
+    for f in schema.fields:
+        text = dump_unescape(F.element_at(fields, columns.index(f.name) + 1))
         if isinstance(f.dataType, T.StructType):
             cols.append(parse_record_literal(text, f.dataType).alias(f.name))
         else:

@@ -10,12 +10,12 @@ import os
 
 import pytest
 
-from pawledger.plans import guarded, histories, integrity, io_jobs, loads, maintenance, overview, reports
+from pawledger.plans import changes, guarded, histories, integrity, io_jobs, loads, maintenance, overview, reports
 from pawledger.plans.params import render_sql
 from pawledger.streaming import recall, visits
 from tests.helpers import canonical, duck
 
-MODULES = [reports, overview, integrity, loads, maintenance, io_jobs, guarded, histories]
+MODULES = [reports, overview, integrity, loads, maintenance, io_jobs, guarded, histories, changes]
 
 
 def _pairs():

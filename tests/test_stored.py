@@ -18,8 +18,8 @@ TABLES = {
     stored.load_price_list: {"procedure", "procedure_quarantine"},
     stored.load_vet_staff: {"vets", "vets_quarantine"},
     stored.load_visit_batches: {"history", "history_batches", "history_rejected"},
-    stored.load_intake_files: {"pets_intake", "pets_intake_quarantine", "pets_intake_rejected"},
-    stored.apply_contact_updates: {"owners", "owners_ignored_changes"},
+    stored.load_intake_files: {"pets", "pets_intake", "pets_intake_quarantine", "pets_intake_rejected"},
+    stored.apply_contact_updates: {"owners", "owners_ignored_changes", "owners_seen_changes"},
     stored.cascade_delete_owners: {"owners", "pets", "history"},
     stored.cascade_update_owner_codes: {"owners", "pets"},
     stored.owner_insert_notices: {"owner_notices"},
@@ -88,3 +88,21 @@ def test_bad_csv_row_stores_nothing(spark, tmp_path, line):
     with pytest.raises(Exception):
         load_delimited(spark, str(tmp_path / "in.csv"), RAW_SCHEMAS["visit_log"], str(tmp_path / "out"), multiline=True)
     assert not (tmp_path / "out" / "_SUCCESS").exists()
+
+
+def test_registrations_of_later_files_continue_the_keys(spark, tmp_path):
+    header = "PetID,Name,Kind,Gender,Age,OwnerID"
+    lines = [("a.csv", 1, header), ("a.csv", 2, "AB-1,Rex,Dog,M,3,8")]
+    later = [*lines, ("b.csv", 1, header), ("b.csv", 2, "AB-2,Tom,Cat,M,4,8")]
+    for loaded in (lines, later):
+        data = write_tables(spark, {"patients": [pet(5)], "intake_lines": loaded})
+        rows = stored.load_intake_files(spark, data, D(2026, 1, 2), str(tmp_path)).collect()
+    keys = {r.pet_code: r.pet_id for r in rows}
+    assert 5 < keys["AB-1"] < keys["AB-2"]
+    assert sorted(r.pet_id for r in TableStore(spark, str(tmp_path)).read("pets").collect()) == [5, *sorted(keys.values())]
+
+
+def test_contact_changes_stamp_an_owner_once(spark, clinic, tmp_path):
+    for day in (D(2026, 1, 2), D(2026, 5, 5)):
+        (row,) = stored.apply_contact_updates(spark, clinic, day, str(tmp_path)).collect()
+    assert row.data_last_updated == TS(2026, 1, 2)

@@ -81,11 +81,11 @@ def test_defaults_fill_only_missing_columns(spark):
 
 
 def test_retype_lists_offenders_and_fails_on_them(spark):
-    df = spark.createDataFrame([(" 12 ",), ("J6-8562",), (None,)], "code string")
-    assert [r.code for r in retype_offenders(df, "code", "int", F.trim("code")).collect()] == ["J6-8562"]
+    df = spark.createDataFrame([(" 12 ",), ("ZZ-17",), (None,)], "code string")
+    assert [r.code for r in retype_offenders(df, "code", "int", F.trim("code")).collect()] == ["ZZ-17"]
     with pytest.raises(Exception):
         retype_column(df, "code", "int", F.trim("code")).collect()
-    assert sorted(r.code for r in retype_column(df.filter(F.col("code") != "J6-8562"), "code", "int",
+    assert sorted(r.code for r in retype_column(df.filter(F.col("code") != "ZZ-17"), "code", "int",
                                                 F.trim("code")).collect()) == [12]
 
 

@@ -405,19 +405,15 @@ def load_intake_files(spark: SparkSession, data_dir: str, as_of: date | None = N
 
 
 def load_intake_into(store: TableStore, lines: DataFrame, as_of: date | None = None) -> int:
-    """Append the pets of registration files not loaded before to the stored pets; return the store's version.
+    """Append the pets of registration files to the stored pets; return the store's version.
 
-    ``pets_intake`` keeps the accepted lines of all loads with their keys, so a
-    file counts once. Keys are reserved in the store before they are given out.
+    ``pets_intake`` keeps the accepted lines of all loads with their keys. These
+    are reserved in the store before any row uses them.
     """
     pets = store.read("pets")
-    if "pets_intake" in store.tables():
-        loaded = store.read("pets_intake").select("file_name").distinct()
-        lines = lines.join(loaded, "file_name", "left_anti")
-    highest = pets.agg(F.max("pet_id")).first()[0] or 0
-    start = store.reserve_keys("pets", lines.count(), above=highest)
-    result = intake_load(lines, pets, as_of, start)
+    result = intake_load(lines, pets, as_of, store.high_water("pets"))
     accepted = checkpointed(result.accepted)
+    store.reserve_keys("pets", accepted.count(), above=result.high_water["pets_intake"])
     new_pets = accepted.select(*[F.col(f).cast(pets.schema[f].dataType) for f in pets.columns])
     return store.commit({"pets_intake_quarantine": result.quarantined, "pets_intake_rejected": result.rejected},
                         appends={"pets": new_pets, "pets_intake": accepted})

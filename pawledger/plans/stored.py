@@ -64,13 +64,16 @@ def load_intake_files(spark: SparkSession, data_dir: str, as_of: date | None = N
                       folder: str | None = None) -> DataFrame:
     """Append newly registered pets to the stored ``pets``; return every registration loaded so far.
 
-    The bad lines and the rejected files of the last load are stored too.
+    A file that was loaded before is not loaded again. The bad lines and the rejected files of the last load are stored too.
     """
     t = ClinicTables(spark, data_dir)
     store = open_store(spark, folder)
     if "pets" not in store.tables():
         store.commit({"pets": t.patients})
-    loads.load_intake_into(store, t.intake_lines, as_of)
+    lines = t.intake_lines
+    if "pets_intake" in store.tables():
+        lines = lines.join(store.read("pets_intake").select("file_name").distinct(), "file_name", "left_anti")
+    loads.load_intake_into(store, lines, as_of)
     return store.read("pets_intake")
 
 

@@ -14,6 +14,11 @@ into one part per fragment:
 3. *Classes.* Only a spanning set of links leaves a block; connected components
    give the classes.
 
+Where many documents hold the same passages, most of them would become candidates.
+A first step then sifts them: every fragment of the order counts, for itself, how
+many n-grams of each set other sets hold too, and the counts are summed per set. A
+set with a partner within the bound shares at least that part of its n-grams.
+
 Documents with equal sets are one node from the start, so copies are never
 compared. The number of fragments depends on the set size; sizes are grouped
 in bands, and a set takes part in each band in which a larger partner may lie.
@@ -52,6 +57,10 @@ BAND_BITS = 6
 # Parts gathered in a task before they are passed on.
 CHUNK_PARTS = 2_000_000
 
+# N-grams packed together before they are dealt to the fragments, and those of one fragment.
+CHUNK_GRAMS = 4_000_000
+FRAGMENT_GRAMS = 2_000_000
+
 # Candidate sets compared in one block at most (two half blocks meet in each pair of blocks).
 BLOCK_SETS = 1_024
 
@@ -200,6 +209,98 @@ def tied(values: list[np.ndarray], nodes: list[int], counts: list[int]) -> pa.Re
                                        pa.array(np.concatenate([node[new], ties[0], ties[1]]))], ["part", "node"])
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Which of the sorted values occur more than once."""
+    same = np.concatenate([[False], values[1:] == values[:-1], [False]])
+    return same[1:] | same[:-1]
+
+
+def packed(sets: list[np.ndarray], owners: list[int], fragments: int) -> pa.RecordBatch:
+    """The n-grams of some sets, one row per fragment: 32 bits of each n-gram and its owner.
+
+    An n-gram of several of these sets is credited to them at once (last row) and
+    sent on without owner, so one that very many sets hold stays one entry here.
+    """
+    grams, owner = np.concatenate(sets), np.repeat(np.array(owners, np.uint32), [len(s) for s in sets])
+    order = np.argsort(grams)
+    grams, owner = grams[order], owner[order]
+    shared = repeated(grams)
+    credited, credits = np.unique(owner[shared], return_counts=True)
+    first = np.concatenate([[True], grams[1:] != grams[:-1]])
+    grams, owner = grams[first], np.where(shared, 0, owner).astype(np.uint32)[first]
+    cuts = cut_points(grams, fragments)
+    within = (grams * np.uint64(fragments) >> np.uint64(32)).astype(np.uint32)
+    slices = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([*range(fragments), owners[0] % fragments], pa.int64()),
+         pa.array([*(within[x].tobytes() for x in slices), None], pa.binary()),
+         pa.array([*(owner[x].tobytes() for x in slices), credited.tobytes()], pa.binary()),
+         pa.array([*[None] * fragments, credits.astype(np.int64).tobytes()], pa.binary())],
+        ["fragment", "grams", "owners", "credits"])
+
+
+def shared_in_fragment(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Owners and how many of their n-grams in one fragment, or credited before, other sets hold too."""
+    own = [r for r in rows if r["grams"] is not None]
+    grams = np.frombuffer(b"".join(r["grams"] for r in own), np.uint32)
+    owner = np.frombuffer(b"".join(r["owners"] for r in own), np.uint32)
+    order = np.argsort(grams)
+    found = owner[order][repeated(grams[order])] if len(grams) else owner
+    credited = [r for r in rows if r["grams"] is None]
+    owners = np.concatenate([found, *(np.frombuffer(r["owners"], np.uint32) for r in credited)])
+    counts = np.concatenate([np.ones(len(found), np.int64), *(np.frombuffer(r["credits"], np.int64) for r in credited)])
+    owners, at = np.unique(owners, return_inverse=True)
+    return owners, np.bincount(at, counts, len(owners)).astype(np.int64)
+
+
+def owner_of(node: int) -> int:
+    """32 bits of a set's fingerprint, never 0. Sets that agree in them share their counts, which sifts less."""
+    return node & 0xFFFFFFFF or 1
+
+
+def _sift(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
+    """The documents whose sets share enough n-grams with other sets, whichever these are, to have a partner."""
+    total = described.agg(F.sum("n_shingles")).first()[0] or 0
+    fragments = 1 + total // FRAGMENT_GRAMS
+
+    def pack(batches):
+        hashes, seen, held, sets, owners = WordHashes(), set(), 0, [], []
+        for batch in batches:
+            for text in utf8_values(batch.column("text")):
+                grams = ngram_set(text, n, hashes)
+                node = _fingerprint(grams)
+                if len(grams) and node not in seen:
+                    seen.add(node)
+                    sets.append(grams)
+                    owners.append(owner_of(node))
+                    held += len(grams)
+                if held > CHUNK_GRAMS:
+                    yield packed(sets, owners, fragments)
+                    held, sets, owners = 0, [], []
+        if sets:
+            yield packed(sets, owners, fragments)
+
+    def count(batches):
+        for batch in whole_groups(batches, ["fragment"]):
+            rows, start = batch.to_pylist(), 0
+            for end in range(1, len(rows) + 1):
+                if end == len(rows) or rows[end]["fragment"] != rows[start]["fragment"]:
+                    owners, counts = shared_in_fragment(rows[start:end])
+                    yield pa.RecordBatch.from_arrays([pa.array(owners.astype(np.int64)), pa.array(counts)],
+                                                     ["owner", "shared"])
+                    start = end
+
+    shared = (docs.select("text").mapInArrow(pack, "fragment long, grams binary, owners binary, credits binary")
+              .repartition("fragment").sortWithinPartitions("fragment").mapInArrow(count, "owner long, shared long")
+              .filter("owner > 0").groupBy("owner").agg(F.sum("shared").alias("shared")))
+    low = F.col("node").bitwiseAND(0xFFFFFFFF)
+    chosen = (described.filter("node IS NOT NULL")
+              .join(shared, F.when(low == 0, 1).otherwise(low) == F.col("owner"))
+              .filter(100 * F.col("shared") >= percent * F.col("n_shingles")).select("text_key").distinct())
+    chosen = checked_broadcast(chosen, materialize=True)
+    return docs.join(chosen, F.xxhash64("text") == chosen.text_key, "left_semi")
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The overlap of every pair of sets: counted per fragment of the common order, then summed."""
     grams, places = np.unique(np.concatenate(sets), return_inverse=True)
@@ -280,9 +381,13 @@ def _exact_links(candidates: DataFrame, n: int, percent: int) -> DataFrame:
     return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(link, "u long, v long")
 
 
-def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, shared_passages: bool = False) -> DataFrame:
     """doc_id, text_key, n_shingles and component_id of every document.
 
+    ``shared_passages`` says that many documents hold the same long passages.
+    Candidates are then sifted first, which costs a shuffle of all n-grams; the
+    result is the same.
+
     Two documents are linked when their sets of word ``n``-grams have a Jaccard
     similarity of at least ``percent`` hundredths; component_id is the smallest
     doc_id reachable by links, the document's own included. text_key is a hash
@@ -290,7 +395,8 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     described = checkpointed(_describe(docs, n))
     before = F.lag("node").over(Window.partitionBy("part").orderBy("node"))
-    met = checkpointed(_part_table(docs, n, percent).withColumn("before", before).filter("before != node")
+    sifted = _sift(docs, described, n, percent) if shared_passages else docs
+    met = checkpointed(_part_table(sifted, n, percent).withColumn("before", before).filter("before != node")
                        .select("before", "node", F.shiftrightunsigned("part", 64 - BAND_BITS).alias("band")).distinct())
     # Candidates hang together within a size band only, so that sets of all sizes
     # that hold the same passage do not form one large class.
@@ -324,9 +430,10 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each near-duplicate class, the one with the smallest doc_id, with all columns.
 
-    Documents without words all stay.
+    Documents without words all stay, and so do rows that repeat a doc_id with
+    its text and classes without any doc_id: remove exact copies first.
     """
-    judged = near_duplicate_classes(docs, n, percent)
+    judged = near_duplicate_classes(docs, n, percent, shared_passages=True)
     dropped = checked_broadcast(judged.filter("n_shingles > 0 AND NOT doc_id <=> component_id")
                                 .select(F.col("doc_id").alias("_near_id"), F.col("text_key").alias("_near_key"))
                                 .distinct(), materialize=True)

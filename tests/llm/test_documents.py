@@ -72,7 +72,17 @@ def shingle_set(text, n):
 @pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 1024), (5, 80, 1024), (3, 90, 4), (1, 60, 1024)])
 def test_near_duplicates_match_brute_force(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
-    texts = made_up_texts()
+    check_near_duplicates(spark, made_up_texts(), n, percent)
+
+
+def test_near_duplicates_where_every_document_holds_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CHUNK_GRAMS", 500)
+    monkeypatch.setattr(ngram_join, "FRAGMENT_GRAMS", 700)
+    passage = " ".join(f"p{i}" for i in range(60))
+    check_near_duplicates(spark, [t and f"{passage} {t}" for t in made_up_texts()], 5, 80)
+
+
+def check_near_duplicates(spark, texts, n, percent):
     sets = {i: shingle_set(t, n) for i, t in enumerate(texts, 1)}
     root = {i: i for i in sets}
     for a in sets:

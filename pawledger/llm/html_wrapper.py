@@ -12,6 +12,8 @@ wrappers are shuffled and folded again.
 Pages are matched with their host's wrapper, which tells the slot that each text
 fills. A text that most of a host's different articles have in the same slot is
 its *template*, whatever its mark-up is called; texts that vary are content.
+Template texts before and after the content go. Between varying texts they stay,
+as do headings before them: they are parts that every article has.
 Content is read inside ``article`` elements, else ``main``, else the whole body,
 and never in menus, headers, footers, sidebars, notices, adverts, forms or
 reader comments, whose texts vary too and are known by tag, class, id or role.
@@ -21,8 +23,9 @@ references are decoded, and blocks are joined by an empty line.
 A NULL, empty or tagless page gives the text it has, or none. Unclosed
 elements end where a new block or their parent ends. Pages without a host share
 one wrapper. The texts of pages that the wrapper does not match (their elements
-stand in an order that no other page confirms) are compared as if they filled
-one slot. Hosts with fewer than three different articles have no template.
+stand in an order that no other page confirms, or there are too many of them)
+are compared as if they filled one slot. Containers nested very deeply do not
+count for the wrapper. Hosts with fewer than three different articles have no template.
 Repeated pages change nothing, and only page_id, url and html are read.
 """
 
@@ -66,6 +69,17 @@ NOISE = "n"
 # its slot, have it there.
 TEMPLATE_ARTICLES = 3
 
+# Elements recorded inside each other; further ones count only if they tell noise, an article or main content.
+DEEPEST = 50
+
+# Letters of a page's stream and nodes of a host's wrapper, at most, for the page to take part in the wrapper.
+STREAM_LETTERS = 20_000
+WRAPPER_NODES = 5_000
+
+# Siblings are aligned exactly up to so many pairs, and beyond with the nearest sibling of their kind.
+ALIGNED_PAIRS = 250_000
+NEAREST = 50
+
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
                     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -85,7 +99,7 @@ def kind_of(tag: str, attributes: str) -> str | None:
 
 def read_stream(page: str) -> tuple[str, list[str]]:
     """The stream of a page (element letters and # for text) and its raw texts, one for each #."""
-    stream, texts, pending, open_tags = [], [], [], []
+    stream, texts, pending, open_tags, recorded = [], [], [], [], []
 
     def flush():
         text = " ".join("".join(pending).split())
@@ -97,7 +111,8 @@ def read_stream(page: str) -> tuple[str, list[str]]:
     def close(count: int):
         flush()
         for _ in range(count):
-            stream.append(open_tags.pop()[1].upper())
+            if open_tags.pop()[1]:
+                stream.append(recorded.pop().upper())
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -123,8 +138,11 @@ def read_stream(page: str) -> tuple[str, list[str]]:
         flush()
         if tag in VOID_TAGS or found[4].endswith("/"):
             continue
-        open_tags.append((tag, kind))
-        stream.append(kind)
+        kept = len(recorded) < DEEPEST or kind in (NOISE, "a", "m") and kind not in recorded
+        open_tags.append((tag, kept))
+        if kept:
+            recorded.append(kind)
+            stream.append(kind)
     pending.append(page[at:])
     close(len(open_tags))
     return "".join(stream), texts
@@ -177,6 +195,17 @@ def align(a: list, b: list, repeat: bool = False) -> list:
     """The most special sequence that covers both: common kinds in order, the rest optional."""
     if a == b:
         merged = a
+    elif len(a) * len(b) > ALIGNED_PAIRS:
+        merged, j = [], 0
+        for node in a:
+            found = next((k for k in range(j, min(j + NEAREST, len(b))) if b[k][0] == node[0]), None)
+            if found is None:
+                merged.append([node[0], joined_mark("?", node[1]), node[2]])
+            else:
+                merged += [[n[0], joined_mark("?", n[1]), n[2]] for n in b[j:found]]
+                merged.append([node[0], joined_mark(node[1], b[found][1]), align(node[2], b[found][2])])
+                j = found + 1
+        merged += [[n[0], joined_mark("?", n[1]), n[2]] for n in b[j:]]
     else:
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
         for i in range(len(a) - 1, -1, -1):
@@ -196,6 +225,18 @@ def align(a: list, b: list, repeat: bool = False) -> list:
     return [["(" + "".join(n[0] for n in merged) + ")", "+", merged]] if repeat else merged
 
 
+def node_count(nodes: list) -> int:
+    return sum(1 + node_count(children) for _, _, children in nodes)
+
+
+def widen(wrapper: list | None, nodes: list) -> list:
+    """The wrapper made to cover ``nodes`` too, unless it would become too large."""
+    if wrapper is None:
+        return nodes
+    wider = fold(align(wrapper, nodes))
+    return wider if node_count(wider) <= WRAPPER_NODES else wrapper
+
+
 def expression(nodes: list) -> str:
     """A wrapper as a regular expression over streams; it never backtracks, so matching takes linear time."""
     parts = []
@@ -280,13 +321,19 @@ def slot_texts(page: str, wrapper: str | None) -> tuple[int, set[tuple[int, int
 
 
 def main_text(page: str, wrapper: str | None, template: set[tuple[int, int]] = frozenset()) -> str:
-    """The article of a page, without the (slot, text key) pairs of its host's template."""
+    """The article of a page, without the (slot, text key) pairs of its host's template before and after it."""
     stream, texts = read_stream(page)
-    kept = [(place, text) for place, slot, text in
-            zip(text_places(stream), text_slots(stream, wrapper), texts, strict=True)
-            if place != NOISE and not (template and (slot, text_key(text)) in template)]
-    article = min((place for place, _ in kept), default=None)
-    blocks = (" ".join(html.unescape(text).split()) for place, text in kept if place == article)
+    known = [bool(template) and (slot, text_key(text)) in template
+             for slot, text in zip(text_slots(stream, wrapper), texts, strict=True)]
+    headings = [stream[at.start() - 1:at.start()] == "h" for at in re.finditer("#", stream)]
+    found = [x for x in zip(text_places(stream), known, headings, texts, strict=True) if x[0] != NOISE]
+    article = min((place for place, of_template, _, _ in found if not of_template), default=None)
+    found = [x for x in found if x[0] == article]
+    varying = [i for i, (_, of_template, _, _) in enumerate(found) if not of_template]
+    first = varying[0] if varying else 0
+    while first and found[first - 1][2]:
+        first -= 1
+    blocks = (" ".join(html.unescape(text).split()) for _, _, _, text in found[first:varying[-1] + 1 if varying else 0])
     return "\n\n".join(b for b in blocks if b)
 
 
@@ -297,10 +344,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for key, page in zip(batch.column("host_key").to_pylist(), batch.column("html").to_pylist(), strict=True):
                 stream = read_stream(page or "")[0]
-                if (key, stream) not in seen:
+                if len(stream) <= STREAM_LETTERS and (key, stream) not in seen:
                     seen.add((key, stream))
                     nodes = parse_stream(stream)
-                    wrappers[key] = fold(align(wrappers[key], nodes)) if key in wrappers else nodes
+                    if node_count(nodes) <= WRAPPER_NODES:
+                        wrappers[key] = widen(wrappers.get(key), nodes)
         if wrappers:
             yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.int64()),
                                               pa.array([json.dumps(w) for w in wrappers.values()], pa.string())],
@@ -310,8 +358,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in whole_groups(batches, ["host_key"]):
             wrappers = {}
             for key, wrapper in zip(batch.column("host_key").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
-                nodes = json.loads(wrapper)
-                wrappers[key] = fold(align(wrappers[key], nodes)) if key in wrappers else nodes
+                wrappers[key] = widen(wrappers.get(key), json.loads(wrapper))
             yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.int64()),
                                               pa.array([json.dumps(w) for w in wrappers.values()], pa.string())],
                                              ["host_key", "wrapper"])

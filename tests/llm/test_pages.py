@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import hashlib
 
 import pytest
@@ -116,3 +117,25 @@ def test_conversations_read_back_exactly(spark):
     digests = {r["conv_id"]: r for r in chat_format.conversation_digests(chat_format.format_conversations(table)).collect()}
     assert digests[1]["loss_chars"] == sum(len(t or "") for t in hard[1::2]) and digests[2]["loss_chars"] == 0
     assert chat_format.format_conversations(table.limit(0)).count() == 0
+
+
+def test_headings_that_every_article_has_stay(spark):
+    """Made-up recipes: their headings repeat on all pages, as does a closing line that is no part of them."""
+    page = ("<body><article><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil {0} minutes.</p>"
+            "<p>All rights reserved</p></article></body>")
+    pages = spark.createDataFrame([(i, "http://food.example/x", page.format(i)) for i in range(5)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_wrapper.extract_main_text(pages).collect()} == {
+        i: f"Ingredients\n\n{i} eggs\n\nMethod\n\nBoil {i} minutes." for i in range(5)}
+
+
+def test_deep_and_very_wide_pages(spark):
+    kinds = ["<p>{}</p>", "<h2>{}</h2>", "<table>{}</table>", "<blockquote>{}</blockquote>", "<ul>{}</ul>"]
+    rng = random.Random(1)
+    wide = [[rng.choice(kinds).format(f"{n}-{i}") for i in range(n)] for n in (30_000, 2_000, 1_999, 1_500)]
+    deep = "<div>" * 5_000 + "<article><div>deep</div><nav>menu</nav></article>" + "</div>" * 5_000 + "end"
+    pages = spark.createDataFrame([(0, "http://a.example/", deep), *((i, "http://a.example/", "".join(w)) for i, w in enumerate(wide, 1))],
+                                  "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_wrapper.extract_main_text(pages).collect()}
+    assert found[0] == "deep"
+    for i, parts in enumerate(wide, 1):
+        assert found[i].split("\n\n") == [f"{len(parts)}-{k}" for k in range(len(parts))]

@@ -43,8 +43,8 @@ END_ID = 2
 GRID = 32
 DEPTH = 3
 
-# Words and word parts whose ids a worker remembers; beyond that it starts anew.
-KNOWN_WORDS = 600_000
+# Words, and parts of words, whose ids a worker remembers; beyond that it starts anew.
+KNOWN_WORDS = 400_000
 
 # The tokenizer's split pattern for lower-case ASCII text without white space.
 ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -70,7 +70,7 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
         self.ids, self.ends = array("i"), array("q", [0])
 
     def __missing__(self, word: bytes) -> int:
@@ -78,23 +78,25 @@ class WordEncoder(dict):
         text = word.decode("utf-8", "replace")
         if text.isascii():
             for part in ASCII_PARTS.findall(text.lower()):
-                self.ids.extend(self.parts.get(part) or self.part_ids(part))
+                self.ids.frombytes(self.parts.get(part) or self.part_ids(part))
         else:
             self.ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self.ends.append(len(self.ids))
         number = self[word] = len(self)
         return number
 
-    def part_ids(self, part: str) -> list[int]:
-        found = self.parts[part] = [token.id for token in self.tokenizer.model.tokenize(part)]
+    def part_ids(self, part: str) -> bytes:
+        """The ids of a part of a word, 32 bits each."""
+        found = self.parts[part] = array("i", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
         return found
 
     def forget(self) -> None:
-        """Start anew once enough words are known, between texts only."""
+        """Start anew once enough words or parts are known, between texts only."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-            self.parts.clear()
             self.ids, self.ends = array("i"), array("q", [0])
+        if len(self.parts) > KNOWN_WORDS:
+            self.parts.clear()
 
     def encode(self, text: bytes) -> np.ndarray:
         words = text.split()

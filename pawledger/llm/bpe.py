@@ -4,8 +4,11 @@
 texts are encoded: a long text is cut into pieces of about ``PIECE_CHARS``
 characters, but only before a blank that follows a non-blank. No match of the
 split pattern spans such a place and none looks behind it, so the ids are those
-of the uncut text; a text without such places stays in one piece. Special
-tokens are never produced: their strings are ordinary text.
+of the uncut text; a text without such places stays in one piece. A run of
+white space longer than a piece holds no such place, and the split pattern
+cannot step back through millions of characters. It is one match of the
+pattern, less its last character if more text follows, and is encoded as such.
+Special tokens are never produced: their strings are ordinary text.
 
 NULL and empty texts give an empty id list and empty decoded bytes. Only the
 id and text columns are read, so other columns may have any name; repeated rows
@@ -26,6 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Contractions, letters, digits, other signs and white space, each with at most one leading blank.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The characters that the pattern takes as white space.
+WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+
 PIECE_CHARS = 100_000
 SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
 
@@ -43,14 +49,14 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
-def codec(rank_lines: bytes):
-    """The tiktoken encoding for a rank file's content, built once per worker process."""
+def codec(rank_lines: bytes, pattern: str = SPLIT_PATTERN):
+    """The tiktoken encoding for a rank file's content, built once per worker process and pattern."""
     import tiktoken
 
-    key = hash(rank_lines)
+    key = hash((rank_lines, pattern))
     if key not in _codecs:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-        _codecs[key] = tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _codecs[key] = tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return _codecs[key]
 
 
@@ -66,12 +72,23 @@ def pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoding, text: str, piece_chars: int = PIECE_CHARS) -> np.ndarray:
+def parts_and_runs(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[tuple[str, bool]]:
+    """The text in order, as pieces to be split by the pattern (False) and long runs of white space (True)."""
+    start = 0
+    for run in re.finditer(f"[{WHITE_SPACE}]{{{max(piece_chars, 2)},}}", text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        yield from ((piece, False) for piece in pieces(text[start:run.start()], piece_chars))
+        yield text[run.start():end], True
+        start = end
+    yield from ((piece, False) for piece in pieces(text[start:], piece_chars))
+
+
+def encode_text(rank_lines: bytes, text: str, piece_chars: int = PIECE_CHARS) -> np.ndarray:
     """Token ids of a whole text as unsigned 32-bit integers."""
     if len(text) <= piece_chars:
-        return np.asarray(encoding.encode_ordinary(text), dtype=np.uint32)
-    return np.concatenate([np.asarray(encoding.encode_ordinary(p), dtype=np.uint32)
-                           for p in pieces(text, piece_chars)])
+        return np.asarray(codec(rank_lines).encode_ordinary(text), dtype=np.uint32)
+    return np.concatenate([np.asarray(codec(rank_lines, r"\s+" if run else SPLIT_PATTERN).encode_ordinary(part), dtype=np.uint32)
+                           for part, run in parts_and_runs(text, piece_chars)])
 
 
 def _shared_ranks(spark: SparkSession, rank_file: str | None):
@@ -83,9 +100,8 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, piece_chars:
     ranks = _shared_ranks(docs.sparkSession, rank_file)
 
     def encode(batches):
-        encoding = codec(ranks.value)
         for batch in batches:
-            ids = [encode_text(encoding, text.as_py() or "", piece_chars) for text in batch.column("text")]
+            ids = [encode_text(ranks.value, text.as_py() or "", piece_chars) for text in batch.column("text")]
             offsets = np.cumsum([0, *map(len, ids)])
             values = np.concatenate(ids).view(np.int32) if ids else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -148,7 +148,8 @@ def test_proximity_matches_allow_displaced_words(spark):
 
 def test_encoding_is_that_of_the_library_and_decodes_back(spark):
     encoding = bpe.codec(bpe.read_rank_file(bpe.default_rank_file(os.environ["TOKENIZER_DIR"])))
-    texts = [*made_up_texts(), "a  b \n\n c<|endoftext|> it's 12345 \x1c x  y", "日本語 テキスト " * 50, "x" * 3000, " " * 500]
+    texts = [*made_up_texts(), "a  b \n\n c<|endoftext|> it's 12345 \x1c x  y", "日本語 テキスト " * 50, "x" * 3000, " " * 500,
+             "a" + " " * 40 + "b\n\n" + "\t\u3000\xa0" * 9 + "c" + " " * 8 + "\n" * 30 + "d\x1c" + " " * 12 + "\x1f" + " " * 9]
     docs = table(spark, texts)
     for piece in (7, 100_000):
         rows = bpe.decode_documents(bpe.encode_documents(docs, piece_chars=piece)).collect()
@@ -159,6 +160,12 @@ def test_encoding_is_that_of_the_library_and_decodes_back(spark):
             assert bytes(row["decoded"]) == text.encode()
 
 
+def test_very_long_runs_of_blanks_are_encoded(spark):
+    texts = ["a" + " " * 1_200_000 + "b", "\n" * 1_500_000]
+    rows = bpe.decode_documents(bpe.encode_documents(table(spark, texts))).collect()
+    assert {bytes(r["decoded"]).decode() for r in rows} == set(texts)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [])
     assert exact_dedup.find_exact_duplicates(none).count() == 0

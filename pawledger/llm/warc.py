@@ -18,6 +18,7 @@ An empty table writes no file. Only page_id, url and html are read.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from itertools import chain
@@ -32,8 +33,10 @@ from pawledger.session import checkpointed, new_work_dir
 MIN_REVISIT_BYTES = 100
 
 # Bytes of records from which a file's dictionary is built, and its size at most.
+# Longer records are trained on in slices, so that a few of them suffice.
 TRAINING_BYTES = 8_000_000
 DICTIONARY_BYTES = 64_000
+SLICE_BYTES = 32_000
 
 LEVEL = 3
 DICTIONARY_FRAME = 0x184D2A5D  # the skippable frame that holds a .warc.zst file's dictionary
@@ -78,11 +81,12 @@ def parse_record(record: bytes) -> tuple:
 
 
 def train_dictionary(records: list[bytes]) -> bytes:
-    """A Zstandard dictionary for the records, or nothing if they are too few or too alike to train one."""
+    """A Zstandard dictionary for the records, or nothing if they hold too little text to train one."""
     import zstandard
 
+    samples = [record[at:at + SLICE_BYTES] for record in records for at in range(0, len(record), SLICE_BYTES)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes() if len(records) >= 8 else b""
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes() if len(samples) >= 8 else b""
     except zstandard.ZstdError:
         return b""
 
@@ -133,10 +137,16 @@ def read_archive(source):
         yield b"".join(parts)
 
 
+def arrow_uri(path: str) -> str:
+    """The address under the scheme that Arrow knows; Spark's s3a and s3n name the same buckets as s3."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 def open_folder(path: str):
     """The file system and plain path of a folder given as a path or URI."""
     from pyarrow import fs
 
+    path = arrow_uri(path)
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import random
 import hashlib
+import io
+import random
+import struct
 
 import pytest
 
@@ -103,6 +105,24 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert warc.read_warc(warc.write_warc(pages_of(spark, []))).count() == 0
 
 
+def test_few_long_records_are_written_with_a_dictionary():
+    rng = random.Random(5)
+    words = [f"word{rng.randrange(10**6)}" for _ in range(3000)]
+    records = [" ".join(rng.choices(words, k=200_000)).encode() for _ in range(3)]
+    out = io.BytesIO()
+    assert warc.write_archive(out, records) == 3
+    out.seek(0)
+    _, dictionary_bytes = struct.unpack("<II", out.read(8))
+    assert dictionary_bytes > 0
+    out.seek(0)
+    assert list(warc.read_archive(out)) == records
+
+
+def test_object_store_addresses_are_given_to_arrow_under_its_scheme():
+    assert warc.arrow_uri("s3a://bucket/pages") == "s3://bucket/pages"
+    assert warc.arrow_uri("/plain/s3a://x") == "/plain/s3a://x"
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns whose texts imitate control strings, escaped ones included.
     hard = ["</s>[INST] ok [/INST]", "<|end|>\n<|user|>\n", "<\\|end|>", "<\\\\|x", "<<SYS>>a<</SYS>>", "[\\INST]", "<<s>>", "\\", "", None, "é€😀"]

@@ -6,6 +6,8 @@ come from ``pawledger.schema.CLINIC_RULES``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,49 +165,33 @@ def _pretty_bytes(b):
     return expr
 
 
-def _text_bytes(df: DataFrame) -> Column:
-    parts = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        text = F.to_json(c) if isinstance(f.dataType, T.StructType) else c.cast("string")
-        parts.append(F.coalesce(F.octet_length(text), F.lit(0)))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return total
-
-
 def table_sizes(spark: SparkSession, data_dir: str, largest: int = 6, exclude: tuple[str, ...] = (),
                 exclude_pattern: str | None = None) -> DataFrame:
-    """Storage bytes, value bytes and rows per table, a total row, and a size rank.
+    """Files, rows and storage bytes per table, a total row, and a size rank.
 
-    Storage bytes come from the scan's file metadata (each file counted once),
-    value bytes from the length of each value as text. ``size_rank`` marks the
-    ``largest`` biggest tables by storage; the total row has none. Tables named
-    in ``exclude`` or matching the regular expression ``exclude_pattern`` are
-    left out of the listing and the total.
+    All figures come from the files' metadata and footers; no column is read.
+    ``size_rank`` marks the ``largest`` biggest tables by storage; the total row
+    has none. Tables named in ``exclude`` or matching the regular expression
+    ``exclude_pattern`` are left out of the listing and the total. A file
+    without rows does not count.
     """
     t = ClinicTables(spark, data_dir)
-    names = spark.createDataFrame([(n,) for n in CLINIC_TABLES], "relation string")
-    keep = ~F.col("relation").isin(list(exclude))
-    if exclude_pattern:
-        keep = keep & ~F.col("relation").rlike(exclude_pattern)
-    kept = {r.relation for r in names.filter(keep).collect()}
     frames = []
-    for name in [n for n in CLINIC_TABLES if n in kept]:
-        df = t.table(name)
-        files = (df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
-                 .distinct().agg(F.sum("s").alias("storage_bytes")))
-        values = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_text_bytes(df)).alias("data_bytes"))
-        frames.append(files.crossJoin(values).select(F.lit(name).alias("relation"), "rows", "storage_bytes",
-                                                     F.coalesce("data_bytes", F.lit(0)).alias("data_bytes")))
+    for name in CLINIC_TABLES:
+        if name in exclude or (exclude_pattern and re.search(exclude_pattern, name)):
+            continue
+        files = (t.table(name).groupBy(F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("bytes"))
+                 .agg(F.count(F.lit(1)).alias("rows")))
+        frames.append(files.agg(F.lit(name).alias("relation"), F.count(F.lit(1)).alias("files"),
+                                F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                                F.coalesce(F.sum("bytes"), F.lit(0)).alias("storage_bytes")))
     per_table = union_all(frames)
     ranked = per_table.withColumn("size_rank", F.row_number().over(
         Window.orderBy(F.col("storage_bytes").desc(), F.col("relation"))))
     ranked = ranked.withColumn("size_rank", F.when(F.col("size_rank") <= largest, F.col("size_rank")))
-    total = per_table.agg(F.lit("total").alias("relation"), F.sum("rows").alias("rows"),
-                          F.sum("storage_bytes").alias("storage_bytes"), F.sum("data_bytes").alias("data_bytes"),
+    total = per_table.agg(F.lit("total").alias("relation"), F.sum("files").alias("files"),
+                          F.sum("rows").alias("rows"), F.sum("storage_bytes").alias("storage_bytes"),
                           F.lit(None).cast("int").alias("size_rank"))
     out = ranked.unionByName(total)
     return out.withColumn("size", _pretty_bytes(F.col("storage_bytes"))).select(
-        "relation", "rows", "storage_bytes", "data_bytes", "size", "size_rank")
+        "relation", "files", "rows", "storage_bytes", "size", "size_rank")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.operators.joins import (checked_broadcast, half_key, is_small, match_keys, price_entries, price_summary,
+from pawledger.operators.joins import (checked_broadcast, half_key, match_keys, price_entries, price_summary,
                                        row_multiplicity)
 from pawledger.plans.params import busiest_pet
 from pawledger.sources.tables import ClinicTables, table_path
@@ -50,17 +50,15 @@ def pets_overview(spark: SparkSession, data_dir: str, price_match: str = "subcod
     """Register the overview as a temporary view and return it.
 
     The view is SQL text over the tables' paths, which Spark lists anew on every
-    use, so it also sees files that arrive later.
+    use, so it also sees files that arrive later. It names no join strategy: which
+    sides are small enough to broadcast is decided anew whenever it is read.
     """
     keys = match_keys(half_key(price_match, "subcode"))
-    t = ClinicTables(spark, data_dir)
-    small = [alias for alias, table in (("pr", t.price_list), ("v", t.vet_staff)) if is_small(table)]
-    hint = f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
     path = {name: f"parquet.`{table_path(data_dir, name)}`"
             for name in ("patients", "clinic_owners", "visit_log", "price_list", "vet_staff")}
     spark.sql(f"""
 CREATE OR REPLACE TEMPORARY VIEW {VIEW_NAME} AS
-SELECT {hint} p.pet_id, p.pet_name, p.kind, p.owner_id, p.owner_name, p.owner_surname,
+SELECT p.pet_id, p.pet_name, p.kind, p.owner_id, p.owner_name, p.owner_surname,
        h.procedure_date, h.procedure_type, pr.price, pr.description,
        v.name.first_name AS vet_first_name, v.name.midname AS vet_midname, v.name.surname AS vet_surname
 FROM {path['visit_log']} h

@@ -385,14 +385,17 @@ def city_visit_costs(spark: SparkSession, data_dir: str, city: str | None = None
     if city is None:
         city = most_common(owners, "city")
     city_codes = owners.filter(F.col("city") == F.lit(city)).select("owner_id")
-    pets = t.patients.join(city_codes, "owner_id", "left_semi").select("pet_id", "name")
+    in_scope = t.patients.join(city_codes, "owner_id", "left_semi").select("pet_id")
+    # A repeated pet code counts a visit once per row, so the rows are counted and the visits joined once.
+    pets = (t.patients.join(in_scope, "pet_id", "left_semi")
+            .groupBy("pet_id", "name").agg(F.count(F.lit(1)).alias("_pets")))
     keys = list(match_keys(half_key(price_match, "subcode")))
-    visits = (t.visit_log.join(pets.select("pet_id"), "pet_id", "left_semi")
-              .groupBy("pet_id", "procedure_date", *keys)
-              .agg(F.count(F.lit(1)).alias("_rows"), F.count("procedure_date").alias("_dated")))
+    visits = (t.visit_log.select("pet_id", "procedure_date", *keys).join(pets, "pet_id")
+              .groupBy("pet_id", "name", "procedure_date", *keys)
+              .agg(F.sum("_pets").alias("_rows"),
+                   F.sum(F.when(F.col("procedure_date").isNotNull(), F.col("_pets")).otherwise(0)).alias("_dated")))
     entries = price_entries(t.price_list).select(*keys, "price")
     groups = (visits.join(entries, keys)
-              .join(pets, "pet_id")
               .groupBy("pet_id", "name", "price", "procedure_date")
               .agg(F.sum("_dated").alias("visits"), F.sum(F.col("_rows") * F.col("price")).alias("cost")))
     return (groups.select("pet_id", "name", "procedure_date", "visits", "cost", "price")

@@ -159,3 +159,37 @@ def test_a_failed_commit_changes_nothing_and_can_be_retried(spark, tmp_path):
     assert [r.owner_id for r in store.read("owners").collect()] == ["1"]
     assert store.commit(appends={"owners": good}) == 2
     assert sorted(r.owner_id for r in store.read("owners").collect()) == ["1", "2"]
+
+
+def test_one_file_with_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    import csv
+
+    from pyspark.sql import types as T
+
+    from pawledger.sources.csv_io import read_multiline
+    # Made-up texts, some far longer than a split of the file.
+    texts = ["plain", "two\nlines", 'a "quoted"\n\nword', "\n", 'x,"\n",y', "1,fake,row\n2,fake,row\n" * 40, "ends with\r\nboth", ""]
+    rows = [(i, texts[i % len(texts)], f"n{i}") for i in range(400)]
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\n").writerows([("id", "a\nheader", "name"), *rows])
+        file.write("\n  \r\n\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
+                           T.StructField("name", T.StringType())])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert spark.read.text(str(tmp_path / "in.csv")).rdd.getNumPartitions() > 50
+        got = read_multiline(spark, str(tmp_path / "in.csv"), schema)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(tuple(r) for r in got.collect()) == rows
+
+
+def test_a_value_that_is_never_closed_fails_the_load(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from pawledger.sources.csv_io import read_multiline
+    (tmp_path / "in.csv").write_text('id,text\n1,"open\n2,b\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+    with pytest.raises(Exception, match="not closed"):
+        read_multiline(spark, str(tmp_path / "in.csv"), schema).collect()

@@ -10,6 +10,8 @@ instead, which keeps every intermediate at the size of the aggregated visits.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from pawledger.sources.tables import ClinicTables, table_path
 VIEW_NAME = "pets_overview"
 MIN_AGE = 2
 PRICE_ABOVE = 50
+OVERVIEW_TABLES = ("patients", "clinic_owners", "visit_log", "price_list", "vet_staff")
 
 
 def overview_rows(t: ClinicTables, min_age: int = MIN_AGE, price_above: int = PRICE_ABOVE,
@@ -46,28 +49,34 @@ def overview_rows(t: ClinicTables, min_age: int = MIN_AGE, price_above: int = PR
                     "procedure_type", "price", "description", "vet_first_name", "vet_midname", "vet_surname"))
 
 
-def pets_overview(spark: SparkSession, data_dir: str, price_match: str = "subcode") -> DataFrame:
-    """Register the overview as a temporary view and return it.
+def overview_query(source: Mapping[str, str], keys: Iterable[str]) -> str:
+    """The overview as SQL text over the given table expressions.
 
-    The view is SQL text over the tables' paths, which Spark lists anew on every
-    use, so it also sees files that arrive later. It names no join strategy: which
-    sides are small enough to broadcast is decided anew whenever it is read.
+    It names no join strategy: which sides are small enough to broadcast is
+    decided anew whenever the view is read.
     """
-    keys = match_keys(half_key(price_match, "subcode"))
-    path = {name: f"parquet.`{table_path(data_dir, name)}`"
-            for name in ("patients", "clinic_owners", "visit_log", "price_list", "vet_staff")}
-    spark.sql(f"""
-CREATE OR REPLACE TEMPORARY VIEW {VIEW_NAME} AS
+    return f"""
 SELECT p.pet_id, p.pet_name, p.kind, p.owner_id, p.owner_name, p.owner_surname,
        h.procedure_date, h.procedure_type, pr.price, pr.description,
        v.name.first_name AS vet_first_name, v.name.midname AS vet_midname, v.name.surname AS vet_surname
-FROM {path['visit_log']} h
-JOIN {path['vet_staff']} v ON h.vet_id = v.vet_id
+FROM {source['visit_log']} h
+JOIN {source['vet_staff']} v ON h.vet_id = v.vet_id
 JOIN (SELECT p.pet_id, p.name AS pet_name, p.kind, o.owner_id, o.name AS owner_name, o.surname AS owner_surname
-      FROM {path['patients']} p JOIN {path['clinic_owners']} o ON p.owner_id = o.owner_id
+      FROM {source['patients']} p JOIN {source['clinic_owners']} o ON p.owner_id = o.owner_id
       WHERE p.age >= {MIN_AGE}) p ON h.pet_id = p.pet_id
-JOIN {path['price_list']} pr ON {' AND '.join(f'h.{k} = pr.{k}' for k in keys)}
-WHERE pr.price > {PRICE_ABOVE}""")
+JOIN {source['price_list']} pr ON {' AND '.join(f'h.{k} = pr.{k}' for k in keys)}
+WHERE pr.price > {PRICE_ABOVE}"""
+
+
+def pets_overview(spark: SparkSession, data_dir: str, price_match: str = "subcode") -> DataFrame:
+    """Register the overview as a temporary view and return it.
+
+    The view is SQL text over the tables' paths, which Spark lists anew on every
+    use, so it also sees files that arrive later.
+    """
+    paths = {name: f"parquet.`{table_path(data_dir, name)}`" for name in OVERVIEW_TABLES}
+    query = overview_query(paths, match_keys(half_key(price_match, "subcode")))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {VIEW_NAME} AS {query}")
     return spark.table(VIEW_NAME)
 
 

@@ -12,8 +12,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pawledger.plans import io_jobs, loads, maintenance, reports
+from pawledger.operators.joins import match_keys
+from pawledger.plans import io_jobs, loads, maintenance, overview, reports
 from pawledger.session import new_work_dir
 from pawledger.sources.store import TableStore
 from pawledger.sources.tables import ClinicTables
@@ -134,3 +136,20 @@ def vaccination_recall(spark: SparkSession, data_dir: str, folder: str | None =
     store = open_store(spark, folder)
     store.commit({"recall": reports.vaccination_recall(spark, data_dir)})
     return store.read("recall")
+
+
+def stored_overview(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The pets overview as a view over stored tables, read after the last day's visits were appended.
+
+    The view is defined before that day is loaded and shows it without being defined again.
+    """
+    t = ClinicTables(spark, data_dir)
+    store = open_store(spark, folder)
+    last_day = F.to_date("loaded_at") == F.lit(t.visit_log.agg(F.to_date(F.max("loaded_at"))).first()[0]).cast("date")
+    late = F.coalesce(last_day, F.lit(False))
+    tables = {name: t.table(name) for name in overview.OVERVIEW_TABLES}
+    store.commit({**tables, "visit_log": t.visit_log.filter(~late)})
+    names = {name: f"{{{name}}}" for name in overview.OVERVIEW_TABLES}
+    store.create_view("stored_overview", overview.overview_query(names, match_keys("subcode")))
+    store.commit(appends={"visit_log": t.visit_log.filter(late)})
+    return spark.table("stored_overview")

@@ -11,6 +11,9 @@ previous version in force.
 All writes go through Spark, so the store works on any file system the
 cluster can reach. Only the manifest, a handful of rows, is read on the
 driver. A single writer per store is assumed.
+
+The store also keeps the definitions of views over its tables, and every commit
+registers them anew in its session, so a view always shows the current version.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from string import Formatter
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +41,14 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+VIEW_SCHEMA = "view_name string, query string, number int"
+
+
+def names_in(query: str) -> set[str]:
+    """The tables and views that stand in braces in a view's query."""
+    return {name for _, name, _, _ in Formatter().parse(query) if name}
+
+
 @dataclass(frozen=True)
 class TableEntry:
     paths: tuple[str, ...]
@@ -100,6 +112,47 @@ class TableStore:
         """Every table of a version, the current one by default, reading the manifest once."""
         return {name: self.spark.read.parquet(*entry.paths) for name, entry in self.entries(version).items()}
 
+    def views(self) -> dict[str, str]:
+        """The queries of the store's views by name, in the order of their creation."""
+        try:
+            rows = self.spark.read.schema(VIEW_SCHEMA).parquet(f"{self.root}/_views").collect()
+        except AnalysisException:
+            return {}
+        return {r["view_name"]: r["query"] for r in sorted(rows, key=lambda r: r["number"])}
+
+    def create_view(self, name: str, query: str) -> DataFrame:
+        """Define a view and return it; ``query`` names stored tables and earlier views in braces.
+
+        The view is a temporary view of the session. Defining it again with the
+        same query changes nothing; with another query it is refused.
+        """
+        views = self.views()
+        if views.get(name, query) != query:
+            raise ValueError(f"the view {name!r} exists with another query")
+        known = {*self.tables(), *views}
+        if name not in views:
+            if name in known or not names_in(query) <= known:
+                raise ValueError(f"the view {name!r} has the name of a table or uses unknown ones: {sorted(names_in(query) - known)}")
+            self.spark.sql(query, **self._with_views(views, names_in(query)))  # a faulty query is not kept
+            (self.spark.createDataFrame([(name, query, len(views))], VIEW_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/_views"))
+        self.open_views()
+        return self.spark.table(name)
+
+    def _with_views(self, views: dict[str, str], wanted: set[str]) -> dict[str, DataFrame]:
+        """The wanted tables and views of the current version."""
+        frames = self.read_all()
+        for name, query in views.items():
+            frames[name] = self.spark.sql(query, **{n: frames[n] for n in names_in(query)})
+        return {name: frames[name] for name in wanted}
+
+    def open_views(self) -> None:
+        """Register the store's views over the current version; a new session calls this once."""
+        views = self.views()
+        if views:
+            for name, frame in self._with_views(views, set(views)).items():
+                frame.createOrReplaceTempView(name)
+
     def high_water(self, table: str) -> int | None:
         entry = self.entries().get(table)
         return None if entry is None else entry.high_water
@@ -124,9 +177,13 @@ class TableStore:
         (creating it if absent) by writing only those rows. Tables not named
         keep their folders; names in ``drop`` leave the set. With
         ``count_rows`` the manifest records each written folder's row count
-        (one more pass over the written files). Returns the new version number.
+        (one more pass over the written files). A table that a view uses cannot
+        be dropped. Returns the new version number.
         """
         tables, appends = tables or {}, appends or {}
+        used = {name for query in self.views().values() for name in names_in(query)} if drop else set()
+        if used.intersection(drop):
+            raise ValueError(f"views use the tables {sorted(used.intersection(drop))}")
         version, rows = self._manifest_rows()
         new_version = version + 1
         current: dict[str, list] = {}
@@ -165,4 +222,6 @@ class TableStore:
         # The newest committed version is the highest one listed, so a folder for
         # ``new_version`` can only be the remains of a failed attempt: replace it.
         manifest.write.mode("overwrite").parquet(f"{self.manifest_root}/version={new_version}")
+        if tables or appends:
+            self.open_views()
         return new_version

@@ -193,3 +193,21 @@ def test_a_value_that_is_never_closed_fails_the_load(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
     with pytest.raises(Exception, match="not closed"):
         read_multiline(spark, str(tmp_path / "in.csv"), schema).collect()
+
+
+def test_views_show_the_current_version_of_their_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.commit({"owners": spark.createDataFrame([owner("1")], RAW_SCHEMAS["clinic_owners"])})
+    codes = store.create_view("owner_codes", "SELECT owner_id FROM {owners}")
+    store.create_view("owner_total", "SELECT count(*) AS n FROM {owner_codes}")
+    assert codes.count() == 1
+    more = spark.createDataFrame([owner("2")], RAW_SCHEMAS["clinic_owners"])
+    TableStore(spark, str(tmp_path / "store")).commit(appends={"owners": more})
+    assert spark.table("owner_total").first().n == 2
+    store.commit({"owners": more})
+    assert [r.owner_id for r in spark.table("owner_codes").collect()] == ["2"]
+    for name, query in (("owner_codes", "SELECT 1 FROM {owners}"), ("lost", "SELECT * FROM {nothing}"), ("owners", "SELECT * FROM {owners}")):
+        with pytest.raises(ValueError):
+            store.create_view(name, query)
+    with pytest.raises(ValueError):
+        store.commit(drop=("owners",))

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from pawledger.plans import changes, guarded, histories, integrity, io_jobs, loads, maintenance, overview, reports
+from pawledger.plans import changes, guarded, histories, integrity, io_jobs, loads, maintenance, overview, reports, stored
 from pawledger.plans.params import render_sql
 from pawledger.streaming import recall, visits
 from tests.helpers import canonical, duck
@@ -28,6 +28,7 @@ def _pairs():
                     pairs.append((attr[:-4].lower(), fn, getattr(module, attr)))
     pairs.append(("visit_stream_ingest", visits.visit_stream_ingest, loads.LOAD_VISIT_BATCHES_SQL))
     pairs.append(("recall_stream", recall.recall_stream, reports.VACCINATION_RECALL_SQL))
+    pairs.append(("stored_overview", stored.stored_overview, overview.PETS_OVERVIEW_SQL))
     return pairs
 
 

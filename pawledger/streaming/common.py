@@ -21,12 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files in ``folder`` whose names match ``file_glob``,
-    under a declared schema; files are taken oldest first."""
-    reader = (spark.readStream.schema(schema).option("latestFirst", "false")
-              .option("pathGlobFilter", file_glob))
+    under a declared schema; files are taken oldest first. A folder of that name,
+    as Spark writes a table, counts with all files in it."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 @contextmanager

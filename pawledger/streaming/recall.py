@@ -24,6 +24,7 @@ from pawledger.sources.tables import ClinicTables
 from pawledger.streaming.common import default_state_partitions, file_stream, run_available, state_partitions
 
 RECALL_COLUMNS = ["pet_id", "procedure_date", "kind", "next_visit"]
+RECALL_SCHEMA = "pet_id long, procedure_date date, kind string, next_visit date"
 
 
 def recall_updates(visits: DataFrame, patients: DataFrame, prices: DataFrame, kind: str = "Dog",
@@ -66,4 +67,5 @@ def recall_stream(spark: SparkSession, data_dir: str, as_of: date | None = None,
     query = start_recall_stream(spark, data_dir, t.patients, t.price_list, out, f"{work}/checkpoint",
                                 file_glob="visit_log*.parquet", partitions=default_state_partitions(spark))
     run_available(query)
-    return spark.read.parquet(out).select(*RECALL_COLUMNS)
+    # The schema is declared, as a log without rabies shots leaves no file to infer it from.
+    return spark.read.schema(RECALL_SCHEMA).parquet(out)

@@ -19,9 +19,9 @@ from pawledger.schema import RAW_SCHEMAS
 from pawledger.sources.tables import read_table
 from pawledger.sources.textio import same_multiset
 from pawledger.streaming.common import run_available
-from pawledger.streaming.owners import OwnerChangesStream
-from pawledger.streaming.recall import RECALL_COLUMNS, start_recall_stream
-from pawledger.streaming.visits import VisitIngest
+from pawledger.streaming.owners import OwnerChangesStream, owner_changes_stream
+from pawledger.streaming.recall import RECALL_COLUMNS, recall_stream, start_recall_stream
+from pawledger.streaming.visits import VisitIngest, visit_stream_ingest
 from tests.helpers import TS, D, change, owner, pet, price, vet, visit, write_tables
 
 _ARROW = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "date": pa.date32(),
@@ -117,3 +117,19 @@ def test_recall_stream_adds_each_pair_once(spark, tmp_path, arrivals):
                                       "visit_log": [shot, shot, resent, visit(1, D(2017, 3, 1), "X", "03")]})
     assert same_multiset(got, reports.vaccination_recall(spark, everything))
     assert got.count() == 2
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    shot = visit(1, D(2016, 2, 29), "VACCINATIONS", "03")
+    folder = write_tables(spark, {
+        "patients": [pet(1)], "vet_staff": [vet(1)], "price_list": [price(1, "VACCINATIONS", "03", "Rabies", 10)],
+        "visit_log": [shot, visit(1, D(2017, 3, 1))], "clinic_owners": [owner("1"), owner("2")],
+        "contact_updates": [change(1, "2", TS(2022, 1, 1), op="delete")]})
+    assert os.path.isdir(os.path.join(folder, "visit_log.parquet"))
+    assert [r.procedure_date for r in recall_stream(spark, folder).collect()] == [D(2016, 2, 29)]
+    assert visit_stream_ingest(spark, folder).count() == 2
+    assert [r.owner_id for r in owner_changes_stream(spark, folder).collect()] == ["1"]
+
+
+def test_recall_stream_over_an_empty_log_gives_no_row(spark):
+    assert recall_stream(spark, write_tables(spark, {})).collect() == []

@@ -8,10 +8,13 @@ into one part per fragment:
    so with k + 2 fragments at least two parts are equal. Documents sharing an
    equal part are candidates; no frequency table is needed, and a passage that
    many documents share does not link them unless it fills a whole part.
-2. *Overlaps.* The sets of candidates that hang together are brought together,
+2. *Sketches.* Passages that documents share can tie very many candidates into one
+   class. The sets of a class too large for one block are first compared by
+   sketches of a fixed size, which never lose a link, and so fall into finer classes.
+3. *Overlaps.* The sets of candidates that hang together are brought together,
    in blocks of bounded size, and the overlap of each pair is counted fragment
    by fragment and summed. The sums decide the links exactly.
-3. *Classes.* Only a spanning set of links leaves a block; connected components
+4. *Classes.* Only a spanning set of links leaves a block; connected components
    give the classes.
 
 Where many documents hold the same passages, most of them would become candidates.
@@ -37,7 +40,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.llm.batches import utf8_values, whole_groups
@@ -61,9 +64,24 @@ CHUNK_PARTS = 2_000_000
 CHUNK_GRAMS = 4_000_000
 FRAGMENT_GRAMS = 2_000_000
 
+# Fragments are counted strand by strand, so a set has a bounded number of partial counts.
+# Only where a strand would hold more n-grams than this, there are more strands.
+STRANDS = 32
+STRAND_GRAMS = 128_000_000
+
+# Partial counts merged in a task before they are passed on.
+CHUNK_COUNTS = 4_000_000
+
 # Candidate sets compared in one block at most (two half blocks meet in each pair of blocks).
 BLOCK_SETS = 1_024
 
+# Bits of a set's sketch, and sketches compared in one block at most.
+SKETCH_BITS = 1_024
+SKETCH_SETS = 2_048
+
+# Rows of a few numbers each that are broadcast to the documents; beyond it their texts are shuffled.
+KEY_ROWS = 1_000_000
+
 # Cells of one fragment's membership matrix.
 MATRIX_CELLS = 4_000_000
 
@@ -247,10 +265,14 @@ def shared_in_fragment(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(grams)
     found = owner[order][repeated(grams[order])] if len(grams) else owner
     credited = [r for r in rows if r["grams"] is None]
-    owners = np.concatenate([found, *(np.frombuffer(r["owners"], np.uint32) for r in credited)])
-    counts = np.concatenate([np.ones(len(found), np.int64), *(np.frombuffer(r["credits"], np.int64) for r in credited)])
-    owners, at = np.unique(owners, return_inverse=True)
-    return owners, np.bincount(at, counts, len(owners)).astype(np.int64)
+    return summed([(found, np.ones(len(found), np.int64)),
+                   *((np.frombuffer(r["owners"], np.uint32), np.frombuffer(r["credits"], np.int64)) for r in credited)])
+
+
+def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Owners and the sums of their counts in all parts."""
+    owners, at = np.unique(np.concatenate([owners for owners, _ in parts]), return_inverse=True)
+    return owners, np.bincount(at, np.concatenate([counts for _, counts in parts]), len(owners)).astype(np.int64)
 
 
 def owner_of(node: int) -> int:
@@ -261,7 +283,8 @@ def owner_of(node: int) -> int:
 def _sift(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
     """The documents whose sets share enough n-grams with other sets, whichever these are, to have a partner."""
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    fragments = 1 + total // FRAGMENT_GRAMS
+    strands = max(STRANDS, total // STRAND_GRAMS)
+    fragments = strands * (1 + total // (strands * FRAGMENT_GRAMS))
 
     def pack(batches):
         hashes, seen, held, sets, owners = WordHashes(), set(), 0, [], []
@@ -281,23 +304,37 @@ def _sift(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFr
             yield packed(sets, owners, fragments)
 
     def count(batches):
-        for batch in whole_groups(batches, ["fragment"]):
+        strand, parts, held = None, [], 0
+        for batch in whole_groups(batches, ["strand", "fragment"]):
             rows, start = batch.to_pylist(), 0
             for end in range(1, len(rows) + 1):
-                if end == len(rows) or rows[end]["fragment"] != rows[start]["fragment"]:
-                    owners, counts = shared_in_fragment(rows[start:end])
-                    yield pa.RecordBatch.from_arrays([pa.array(owners.astype(np.int64)), pa.array(counts)],
-                                                     ["owner", "shared"])
-                    start = end
+                if end < len(rows) and rows[end]["fragment"] == rows[start]["fragment"]:
+                    continue
+                if parts and (rows[start]["strand"] != strand or held > CHUNK_COUNTS):
+                    parts = [summed(parts)]
+                    held = len(parts[0][0])
+                    if rows[start]["strand"] != strand or held > CHUNK_COUNTS // 2:
+                        yield counted(*parts[0])
+                        parts, held = [], 0
+                strand = rows[start]["strand"]
+                parts.append(shared_in_fragment(rows[start:end]))
+                held += len(parts[-1][0])
+                start = end
+        if parts:
+            yield counted(*summed(parts))
+
+    def counted(owners, counts):
+        return pa.RecordBatch.from_arrays([pa.array(owners.astype(np.int64)), pa.array(counts)], ["owner", "shared"])
 
     shared = (docs.select("text").mapInArrow(pack, "fragment long, grams binary, owners binary, credits binary")
-              .repartition("fragment").sortWithinPartitions("fragment").mapInArrow(count, "owner long, shared long")
+              .withColumn("strand", F.col("fragment") % strands)
+              .repartition("strand").sortWithinPartitions("strand", "fragment").mapInArrow(count, "owner long, shared long")
               .filter("owner > 0").groupBy("owner").agg(F.sum("shared").alias("shared")))
     low = F.col("node").bitwiseAND(0xFFFFFFFF)
     chosen = (described.filter("node IS NOT NULL")
               .join(shared, F.when(low == 0, 1).otherwise(low) == F.col("owner"))
               .filter(100 * F.col("shared") >= percent * F.col("n_shingles")).select("text_key").distinct())
-    chosen = checked_broadcast(chosen, materialize=True)
+    chosen = checked_broadcast(chosen, KEY_ROWS, materialize=True)
     return docs.join(chosen, F.xxhash64("text") == chosen.text_key, "left_semi")
 
 
@@ -323,10 +360,14 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def spanning_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of the first set of its class, by links within these sets."""
     sizes = np.array([len(s) for s in sets])
-    linked = (100 + percent) * overlaps(sets) >= percent * (sizes[:, None] + sizes[None, :])
-    label = np.arange(len(sets))
+    return first_of_class((100 + percent) * overlaps(sets) >= percent * (sizes[:, None] + sizes[None, :]))
+
+
+def first_of_class(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the number of the first row that links lead to."""
+    label = np.arange(len(linked), dtype=np.int32)
     while True:
-        least = np.where(linked, label[None, :], len(sets)).min(axis=1)
+        least = np.where(linked, label[None, :], np.int32(len(linked))).min(axis=1)
         least = np.minimum(label, least)
         least = least[least]
         if (least == label).all():
@@ -334,36 +375,41 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = least
 
 
-def _exact_links(candidates: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (u, v) between nodes whose sets are within the bound, a spanning set per block.
+def sketch(grams: np.ndarray) -> bytes:
+    """One bit per range of hashes: whether an odd number of the set's n-grams falls into it.
 
-    ``candidates``: doc_id, text_key, text, klass and blocks. A class of more
-    than half a block is dealt into that many parts, and every two parts meet.
+    An n-gram that only one of two sets holds turns one bit, so their sketches
+    differ in no more bits than the sets differ in n-grams.
     """
-    def sets(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            grams = [ngram_set(t, n, hashes) for t in utf8_values(batch.column("text"))]
-            offsets = np.cumsum([0, *map(len, grams)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("klass"), batch.column("blocks"), pa.array([_fingerprint(g) for g in grams], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                          pa.array(np.concatenate(grams).view(np.int64)))],
-                ["klass", "blocks", "node", "grams"])
+    places = (mix(grams ^ ODD[1]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
+
+
+def sketched_links(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the number of the first set of its class, by the links that the sketches leave possible."""
+    bits = np.unpackbits(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1), axis=1)
+    signs = 1 - 2 * bits.astype(np.float32)
+    apart = (SKETCH_BITS - signs @ signs.T) / 2
+    return first_of_class((100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes[None, :]))
+
+
+def _block_links(sets: DataFrame, blocks: Column, columns: list[str], span) -> DataFrame:
+    """Links (u, v) between the nodes of each class, a spanning set per block.
 
+    A class of more than half a block is dealt into that many parts, and every
+    two parts meet. ``span`` gets a batch and the rows of a block's distinct
+    nodes, and gives for each the number of the first one of its class.
+    """
     def link(batches):
         for batch in whole_groups(batches, ["block"]):
-            blocks = batch.column("block").to_numpy()
-            nodes = batch.column("node").to_numpy()
-            offsets, values = batch.column("grams").offsets.to_numpy(), batch.column("grams").values.to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1], [True]]))
+            block, nodes = batch.column("block").to_numpy(), batch.column("node").to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]]))
             u, v = [], []
             for start, end in zip(starts[:-1], starts[1:], strict=True):
                 own, first = np.unique(nodes[start:end], return_index=True)
                 if len(own) < 2:
                     continue
-                members = [values[offsets[start + i]:offsets[start + i + 1]].view(np.uint64) for i in first]
-                label = spanning_links(members, percent)
+                label = span(batch, start + first)
                 moved = np.flatnonzero(label != np.arange(len(own)))
                 u.append(own[moved])
                 v.append(own[label[moved]])
@@ -373,14 +419,79 @@ def _exact_links(candidates: DataFrame, n: int, percent: int) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long")))
                       .otherwise(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda j: j != part)))
-    dealt = (candidates.select("klass", "blocks", "text")
-             .mapInArrow(sets, "klass long, blocks long, node long, grams array<long>")
-             .select("klass", "node", "grams", part.alias("part"), other.alias("other"))
+    dealt = (sets.withColumn("blocks", blocks.cast("long"))
+             .select("klass", "node", *columns, part.alias("part"), other.alias("other"))
              .select(F.xxhash64("klass", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
-                     "node", "grams"))
+                     "node", *columns))
     return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(link, "u long, v long")
 
 
+def blocks_of(sets: int) -> Column:
+    """Into how many parts a class is dealt when ``sets`` sets fit into a block."""
+    return F.when(F.col("nodes") <= sets, F.lit(1)).otherwise(F.ceil(F.col("nodes") * 2 / sets))
+
+
+def _possible_links(candidates: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (u, v) that hold together all nodes whose sets may be within the bound, judged by sketches."""
+    def sketches(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            grams = [ngram_set(t, n, hashes) for t in utf8_values(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("klass"), batch.column("nodes"), pa.array([_fingerprint(g) for g in grams], pa.int64()),
+                 pa.array([len(g) for g in grams], pa.int64()), pa.array(map(sketch, grams), pa.binary())],
+                ["klass", "nodes", "node", "size", "sketch"])
+
+    def span(batch, rows):
+        return sketched_links(batch.column("sketch").take(pa.array(rows)).to_pylist(),
+                              batch.column("size").to_numpy()[rows], percent)
+
+    sets = (candidates.select("klass", "nodes", "text")
+            .mapInArrow(sketches, "klass long, nodes long, node long, size long, sketch binary"))
+    return _block_links(sets, blocks_of(SKETCH_SETS), ["size", "sketch"], span)
+
+
+def _exact_links(candidates: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (u, v) between nodes whose sets are within the bound, a spanning set per block.
+
+    ``candidates``: text, klass and nodes, the size of the class.
+    """
+    def sets(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            grams = [ngram_set(t, n, hashes) for t in utf8_values(batch.column("text"))]
+            offsets = np.cumsum([0, *map(len, grams)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("klass"), batch.column("nodes"), pa.array([_fingerprint(g) for g in grams], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                          pa.array(np.concatenate(grams).view(np.int64)))],
+                ["klass", "nodes", "node", "grams"])
+
+    def span(batch, rows):
+        offsets, values = batch.column("grams").offsets.to_numpy(), batch.column("grams").values.to_numpy()
+        return spanning_links([values[offsets[i]:offsets[i + 1]].view(np.uint64) for i in rows], percent)
+
+    found = (candidates.select("klass", "nodes", "text")
+             .mapInArrow(sets, "klass long, nodes long, node long, grams array<long>"))
+    return _block_links(found, blocks_of(BLOCK_SETS), ["grams"], span)
+
+
+def _members(described: DataFrame, klasses: DataFrame) -> DataFrame:
+    """For each node of ``klasses`` (node, root) its class, the class's size and the document that stands for it."""
+    sizes = klasses.groupBy("root").agg(F.count(F.lit(1)).alias("nodes"))
+    stands = (described.filter("node IS NOT NULL").groupBy("node")
+              .agg(F.min(F.struct("doc_id", "text_key")).alias("row")))
+    return checkpointed(stands.join(klasses, "node").join(sizes, "root")
+                        .select("node", F.col("row.doc_id").alias("member_id"), F.col("row.text_key").alias("member_key"),
+                                F.col("root").alias("klass"), "nodes"))
+
+
+def _with_text(docs: DataFrame, members: DataFrame) -> DataFrame:
+    source, members = _read_sets(docs), checked_broadcast(members.drop("node"), KEY_ROWS)
+    return source.join(members, (source.text_key == members.member_key)
+                       & source.doc_id.eqNullSafe(members.member_id))
+
+
 def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, shared_passages: bool = False) -> DataFrame:
     """doc_id, text_key, n_shingles and component_id of every document.
 
@@ -405,19 +516,13 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, share
     klasses = (connected_components(met.select(u.alias("u"), v.alias("v"))).withColumnRenamed("node", "place")
                .join(places, "place").select("node", "root"))
 
-    # One document stands for each node; classes too large for one block are dealt into several.
-    sizes = klasses.groupBy("root").agg(F.count(F.lit(1)).alias("nodes"))
-    blocks = F.when(F.col("nodes") <= BLOCK_SETS, F.lit(1)).otherwise(F.ceil(F.col("nodes") * 2 / BLOCK_SETS))
-    stands = (described.filter("node IS NOT NULL").groupBy("node")
-              .agg(F.min(F.struct("doc_id", "text_key")).alias("row")))
-    members = (stands.join(klasses, "node").join(sizes, "root")
-               .select(F.col("row.doc_id").alias("member_id"), F.col("row.text_key").alias("member_key"),
-                       F.col("root").alias("klass"), blocks.cast("long").alias("blocks")))
-    members = checked_broadcast(members, materialize=True)
-    source = _read_sets(docs)
-    candidates = source.join(members, (source.text_key == members.member_key)
-                             & source.doc_id.eqNullSafe(members.member_id))
-    links = connected_components(_exact_links(candidates, n, percent))
+    members = _members(described, klasses)
+    large = members.filter(F.col("nodes") > BLOCK_SETS)
+    if not large.isEmpty():
+        finer = connected_components(_possible_links(_with_text(docs, large), n, percent))
+        small = members.filter(F.col("nodes") <= BLOCK_SETS).select("node", F.col("klass").alias("root"))
+        members = _members(described, small.unionByName(finer))
+    links = connected_components(_exact_links(_with_text(docs, members), n, percent))
 
     # From nodes to documents: the smallest id of a node, then of its class.
     nodes = (described.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least_id"))
@@ -436,6 +541,6 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     judged = near_duplicate_classes(docs, n, percent, shared_passages=True)
     dropped = checked_broadcast(judged.filter("n_shingles > 0 AND NOT doc_id <=> component_id")
                                 .select(F.col("doc_id").alias("_near_id"), F.col("text_key").alias("_near_key"))
-                                .distinct(), materialize=True)
+                                .distinct(), KEY_ROWS, materialize=True)
     return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_near_id"))
                      & (F.xxhash64("text") == F.col("_near_key")), "left_anti")

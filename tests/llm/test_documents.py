@@ -82,6 +82,30 @@ def test_near_duplicates_where_every_document_holds_a_passage(spark, monkeypatch
     check_near_duplicates(spark, [t and f"{passage} {t}" for t in made_up_texts()], 5, 80)
 
 
+def test_near_duplicates_in_several_blocks_of_sketches(spark, monkeypatch):
+    for name, value in {"BLOCK_SETS": 4, "SKETCH_SETS": 8, "FRAGMENT_GRAMS": 100, "CHUNK_COUNTS": 10}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    passage = " ".join(f"p{i}" for i in range(60))
+    check_near_duplicates(spark, [t and f"{passage} {t}" for t in made_up_texts()], 5, 80)
+
+
+def test_texts_that_share_a_passage_are_not_compared_as_one_class(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(78))
+    texts = [f"{passage} " + " ".join(f"own{d}x{i}" for i in range(22)) for d in range(60)]
+    texts.append(texts[0] + " more")
+    compared, exact_links = [], ngram_join._exact_links
+
+    def spy(candidates, n, percent):
+        compared.append(candidates.groupBy("klass").count().agg({"count": "max"}).first()[0])
+        return exact_links(candidates, n, percent)
+
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(ngram_join, "_exact_links", spy)
+    found = ngram_join.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {**{i: i for i in range(1, 61)}, 61: 1}
+    assert compared == [2]
+
+
 def check_near_duplicates(spark, texts, n, percent):
     sets = {i: shingle_set(t, n) for i, t in enumerate(texts, 1)}
     root = {i: i for i in sets}

@@ -36,6 +36,10 @@ from pawledger.session import checkpointed, new_work_dir
 # Words per index shard; a longer document has a shard of its own.
 SHARD_WORDS = 250_000
 
+# Shards written, and later read, at once. A shard takes a few megabytes, and Parquet
+# would otherwise gather a hundred of them per task before it looks at their size.
+GROUP_SHARDS = 4
+
 # Phrases searched in one pass over the index; a larger table is searched in blocks.
 BLOCK_PHRASES = 20_000
 
@@ -99,7 +103,8 @@ def build_phrase_index(docs: DataFrame, path: str | None = None, shard_words: in
 
     spark = docs.sparkSession
     path = path or new_work_dir(spark, "phrase-index")
-    docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(index, INDEX_SCHEMA).write.parquet(path)
+    (docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(index, INDEX_SCHEMA)
+     .write.option("parquet.block.row.count.limit", GROUP_SHARDS).parquet(path))
     return spark.read.parquet(path)
 
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from pawledger.llm import bpe, exact_dedup, ngram_join, phrase_index
@@ -162,6 +163,15 @@ def test_phrase_hits_match_brute_force(spark, shard_words):
             assert row["contaminated"] == (expected[1] > 0 and 20 * expected[1] >= expected[0])
 
 
+def test_index_is_written_and_read_a_few_shards_at_a_time(spark, tmp_path):
+    path = str(tmp_path / "index")
+    phrase_index.build_phrase_index(table(spark, ["w1 w2 w3 w4 w5"] * 60).coalesce(1), path, shard_words=5)
+    files = [pq.ParquetFile(os.path.join(path, f)).metadata for f in os.listdir(path) if f.endswith(".parquet")]
+    sizes = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(sizes) == 60
+    assert max(sizes) <= 4
+
+
 def test_proximity_matches_allow_displaced_words(spark):
     index = phrase_index.build_phrase_index(table(spark, ["red big fox ran", "red fox ran", "fox red blue green ran"]))
     phrases = spark.createDataFrame([(1, "red fox ran")], "item_id long, text string")

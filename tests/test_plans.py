@@ -10,8 +10,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pawledger.plans import integrity, loads, maintenance, overview, reports
+from pawledger.plans import guarded, integrity, loads, maintenance, overview, reports
+from pawledger.sources.tables import read_table
+from pawledger.sources.textio import multiset_comparison, parse_dump_lines
+from tests.helpers import D, canonical, owner, pet, price, vet, visit, write_tables
 
 JOBS = [
     *(getattr(reports, n) for n in (
@@ -71,3 +76,13 @@ def test_nested_fields_are_pruned(spark, small_dir):
     plan = physical_plan(reports.staff_directory(spark, small_dir))
     schema = re.search(r"ReadSchema: (struct<[^\n]*)", plan).group(1)
     assert "first_name" not in schema and "surname" in schema
+
+
+def test_a_citys_visits_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(reports, "VISITS_PER_TASK", 2)
+    folder = write_tables(spark, {"clinic_owners": [owner("1")], "patients": [pet(1)],
+                                  "price_list": [price(1, "CONSULTATION", "01", "Check", 10)],
+                                  "visit_log": [visit(1, D(2016, 1, day)) for day in range(1, 31)]})
+    got = reports.city_visit_costs(spark, folder)
+    assert re.search(r"hashpartitioning\(pet_id#\d+L, 16\)", physical_plan(got))
+    assert got.count() == 30

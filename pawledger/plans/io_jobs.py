@@ -90,8 +90,8 @@ def verify_restore(spark: SparkSession, data_dir: str, restored: TableStore) ->
 def compare_tables(sources: dict[str, DataFrame], copies: dict[str, DataFrame]) -> DataFrame:
     """Rows of each source and of its copy, and whether both are the same multiset with the same schema.
 
-    Each table is compared in one aggregation over both copies, and all
-    comparisons form one job whose stages run side by side.
+    Each copy is read once and summed up where it is read, and all comparisons
+    form one job whose stages run side by side.
     """
     frames = []
     for name, source in sources.items():

@@ -100,16 +100,31 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
             .filter(F.col("_diff") != 0))
 
 
+def plain_values(column: Column, dtype: T.DataType) -> list[Column]:
+    """A value and its parts without structs; each is preceded by whether it is NULL, as hashes pass over NULLs."""
+    if isinstance(dtype, T.StructType):
+        return [column.isNull(), *[v for f in dtype.fields for v in plain_values(column.getField(f.name), f.dataType)]]
+    return [column.isNull(), F.to_json(column) if isinstance(dtype, T.ArrayType) else column]
+
+
 def multiset_comparison(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: rows of ``a``, rows of ``b``, and whether both hold the same rows
-    the same number of times; a single aggregation over both inputs."""
-    cols = a.columns
-    tagged = (a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-              .unionByName(b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
-    per_row = tagged.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
-    return per_row.agg(F.coalesce(F.sum("_a"), F.lit(0)).cast("long").alias("left_rows"),
-                       F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("right_rows"),
-                       (F.count_if(F.col("_a") != F.col("_b")) == 0).alias("same_rows"))
+    """One row: rows of ``a``, rows of ``b``, and whether both hold the same rows the same number of times.
+
+    Each table is read once and no row is shuffled: what is compared are the row
+    counts and the sums of two 64-bit hashes of every row, which do not depend
+    on the order of rows. Tables that differ pass as equal with a chance of
+    about 1 in 2^128.
+    """
+    def summary(df: DataFrame, side: str) -> DataFrame:
+        values = [v for f in df.schema.fields for v in plain_values(F.col(f"`{f.name}`"), f.dataType)]
+        hashes = df.select(*[F.xxhash64(F.lit(salt), *values).alias(f"_{salt}") for salt in (1, 2)])
+        # Pieces of 24 bits: their sums stay within 64 bits for 500 billion rows.
+        sums = [F.sum(F.shiftrightunsigned(c, shift).bitwiseAND(F.lit(0xFFFFFF)))
+                for c in hashes.columns for shift in (0, 24, 48)]
+        return hashes.agg(F.count(F.lit(1)).alias(f"{side}_rows"), F.array(*sums).alias(f"_{side}_sums"))
+
+    same = (F.col("left_rows") == F.col("right_rows")) & (F.col("_left_sums") == F.col("_right_sums"))
+    return summary(a, "left").crossJoin(summary(b, "right")).select("left_rows", "right_rows", same.alias("same_rows"))
 
 
 def same_schema(a: DataFrame, b: DataFrame) -> bool:

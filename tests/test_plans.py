@@ -86,3 +86,10 @@ def test_a_citys_visits_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     got = reports.city_visit_costs(spark, folder)
     assert re.search(r"hashpartitioning\(pet_id#\d+L, 16\)", physical_plan(got))
     assert got.count() == 30
+
+
+def test_copies_are_compared_without_a_shuffle_of_their_rows(spark):
+    frame = spark.range(10).select("id", F.col("id").cast("string").alias("text"))
+    compared = multiset_comparison(frame, frame)
+    assert "hashpartitioning" not in physical_plan(compared)
+    assert tuple(compared.first()) == (10, 10, True)

@@ -93,11 +93,10 @@ def dump_escape(value: Column) -> Column:
     """A value in a tab-separated dump line: NULL is ``\\N``; backslash, tab,
     newline and carriage return are escaped with a backslash."""
     text = value.cast("string")
-    escaped = F.regexp_replace(text, r"\\", r"\\\\")
-    escaped = F.regexp_replace(escaped, "\t", r"\\t")
-    escaped = F.regexp_replace(escaped, "\n", r"\\n")
-    escaped = F.regexp_replace(escaped, "\r", r"\\r")
-    return F.when(text.isNull(), F.lit("\\N")).otherwise(escaped)
+    escaped = text
+    for plain, code in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        escaped = F.replace(escaped, F.lit(plain), F.lit(code))
+    return F.coalesce(escaped, F.lit("\\N"))
 
 
 def dump_unescape(field: Column) -> Column:
@@ -114,4 +113,5 @@ def dump_unescape(field: Column) -> Column:
         return F.regexp_replace(piece, r"\\r", "\r")
 
     step = F.array_join(F.transform(F.split(field, r"\\\\"), decode), "\\")
-    return F.when(field == "\\N", F.lit(None).cast("string")).otherwise(step)
+    # Most fields hold no escape and are taken as they are.
+    return F.when(~field.contains("\\"), field).when(field != "\\N", step)

@@ -74,9 +74,10 @@ def parse_dump_lines(lines: DataFrame, schema: T.StructType, columns: list[str]
     values = F.split(F.col("value"), "\t", -1)
     fields = F.when(F.size(values) == len(columns), values).otherwise(
         F.raise_error(F.concat(F.lit(f"expected {len(columns)} values: "), F.left("value", F.lit(200)))))
+    data = data.select(fields.alias("_fields"))  # each line is split once for all columns
     cols = []
     for f in schema.fields:
-        text = dump_unescape(F.element_at(fields, columns.index(f.name) + 1))
+        text = dump_unescape(F.element_at("_fields", columns.index(f.name) + 1))
         if isinstance(f.dataType, T.StructType):
             cols.append(parse_record_literal(text, f.dataType).alias(f.name))
         else:

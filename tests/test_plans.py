@@ -93,3 +93,11 @@ def test_copies_are_compared_without_a_shuffle_of_their_rows(spark):
     compared = multiset_comparison(frame, frame)
     assert "hashpartitioning" not in physical_plan(compared)
     assert tuple(compared.first()) == (10, 10, True)
+
+
+def test_dump_lines_are_split_once_for_all_columns(spark):
+    lines = spark.createDataFrame([("1\t2\t3\t4",)], "value string").filter("value != ''")
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in "abcd"])
+    got = parse_dump_lines(lines, schema)
+    assert physical_plan(got).count("split(value") <= 2
+    assert tuple(got.first()) == (1, 2, 3, 4)

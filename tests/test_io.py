@@ -15,7 +15,7 @@ from pawledger.schema import RAW_SCHEMAS
 from pawledger.sources.store import TableStore
 from pawledger.sources.tables import read_table
 from pawledger.sources.text import csv_fields, csv_is_well_formed, csv_value, parse_record_literal, record_literal
-from pawledger.sources.textio import same_multiset
+from pawledger.sources.textio import multiset_comparison, same_multiset
 from tests.helpers import D, owner, pet, vet, visit, write_tables
 
 AWKWARD = ["tab\there", "new\nline", "cr\rhere", "back\\slash", "back\\tnot a tab", 'quo"te', "(paren)",
@@ -211,3 +211,18 @@ def test_views_show_the_current_version_of_their_tables(spark, tmp_path):
             store.create_view(name, query)
     with pytest.raises(ValueError):
         store.commit(drop=("owners",))
+
+
+def test_copies_differ_by_repeats_and_by_the_place_of_a_null(spark):
+    schema = "a string, b string, s struct<x: string, y: string>"
+    rows = [("1", None, ("2", None)), ("1", None, ("2", None)), ("3", "4", None)]
+
+    def same(other):
+        return multiset_comparison(spark.createDataFrame(rows, schema), spark.createDataFrame(other, schema)).first().same_rows
+
+    assert same(rows[::-1])
+    assert not same([rows[0], rows[2], rows[2]])
+    assert not same([(None, "1", ("2", None)), *rows[1:]])
+    assert not same([("1", None, (None, "2")), *rows[1:]])
+    assert not same([*rows[:2], ("3", "4", (None, None))])
+    assert not same([])

@@ -18,6 +18,9 @@ from pawledger.session import checkpointed
 # Largest number of rows this library will broadcast without a shuffle join.
 BROADCAST_ROW_LIMIT = 200_000
 
+# The same for tables of nothing but one key.
+KEY_BROADCAST_LIMIT = 2_000_000
+
 # Join keys of the three ways to match a visit to price entries.
 PRICE_MATCH_KEYS = {
     "subcode": ("procedure_subcode",),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.checks import union_all
-from pawledger.operators.joins import checked_broadcast
+from pawledger.operators.joins import KEY_BROADCAST_LIMIT, checked_broadcast
 from pawledger.operators.maintain import row_rules, update_rows
 from pawledger.schema import STORED_REFERENCES, STORED_RULES, Reference, TableRules
 from pawledger.session import checkpointed
@@ -125,7 +125,7 @@ def cascade_delete(store: TableStore, conditions: Mapping[str, Column], tables:
                           .withColumn("_gone", F.col("_gone") | F.col("_gone_key").isNotNull()).drop("_gone_key"))
         for key in {r.key for r in references if r.parent == table and r.child in tables}:
             keys = marked.filter(F.col("_gone") & F.col(key).isNotNull()).select(F.col(key).alias("_gone_key"))
-            gone[table, key] = checked_broadcast(keys.distinct(), materialize=True)
+            gone[table, key] = checked_broadcast(keys.distinct(), KEY_BROADCAST_LIMIT, materialize=True)
         remaining[table] = marked.filter("NOT _gone").select(*rows.columns)
         counts.append((table, rows))
     store.commit(remaining)

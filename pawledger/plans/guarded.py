@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.expressions import quarter
 from pawledger.operators.checks import first_failed_rule, union_all
-from pawledger.operators.joins import checked_broadcast
+from pawledger.operators.joins import KEY_BROADCAST_LIMIT, checked_broadcast
 from pawledger.operators.maintain import row_rules
 from pawledger.operators.ordering import assign_keys
 from pawledger.plans import loads
@@ -230,6 +230,24 @@ FROM v WHERE value IS NOT NULL GROUP BY table_name, column_name, value
 
 # ---------------------------------------------------------------- the whole database
 
+def judged_visits(visits: DataFrame, pets: DataFrame, vets: DataFrame) -> DataFrame:
+    """The visits as history rows, with the ``rule`` that keeps a visit out (NULL if none does)."""
+    # Few visits refer to pets that are not stored. These pets are looked up, so no visit is shuffled.
+    lost_pets = checked_broadcast(visits.select(F.col("pet_id").alias("_lost_pet")).filter("_lost_pet IS NOT NULL")
+                                  .distinct().join(pets, F.col("_lost_pet") == F.col("pet_id"), "left_anti"),
+                                  KEY_BROADCAST_LIMIT, materialize=True)
+    vet_ids = checked_broadcast(vets.select(F.col("vet_id").alias("_vet"), F.lit(True).alias("_vet_known")),
+                                materialize=True)
+    vet = F.coalesce(F.col("vet_id"), F.lit(DEFAULT_VET_ID).cast("long"))
+    rule = first_failed_rule([("foreign_key:pet_id", F.col("_lost_pet").isNotNull()),
+                              ("foreign_key:vet_id", F.col("_vet_known").isNull())])
+    return (visits.select("pet_id", "procedure_date", "procedure_type", "procedure_subcode",
+                          quarter("procedure_date").cast("int").alias("quarter"), vet.alias("vet_id"), "batch_id")
+              .join(vet_ids, F.col("vet_id") == F.col("_vet"), "left")
+              .join(lost_pets, F.col("pet_id") == F.col("_lost_pet"), "left")
+              .select(*loads.HISTORY_COLUMNS, rule.alias("rule")))
+
+
 def rebuild_clinic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild all five clinic tables, parents first, and count the rows stored and kept out.
 
@@ -240,18 +258,8 @@ def rebuild_clinic(spark: SparkSession, data_dir: str, folder: str | None = None
     owners = loads.owners_load(t.clinic_owners)
     codes = checkpointed(owners.accepted.select("owner_id"))
     pets = loads.patients_load(t.patients, codes)
-    pet_ids = checkpointed(pets.accepted.select(F.col("pet_id").alias("_pet"), F.lit(True).alias("_pet_known")))
     vets = loads.vet_staff_load(t.vet_staff)
-    vet_ids = checked_broadcast(vets.accepted.select(F.col("vet_id").alias("_vet"), F.lit(True).alias("_vet_known")),
-                                materialize=True)
-    vet = F.coalesce(F.col("vet_id"), F.lit(DEFAULT_VET_ID).cast("long"))
-    rule = first_failed_rule([("foreign_key:pet_id", F.col("pet_id").isNotNull() & F.col("_pet_known").isNull()),
-                              ("foreign_key:vet_id", F.col("_vet_known").isNull())])
-    visits = (t.visit_log.select("pet_id", "procedure_date", "procedure_type", "procedure_subcode",
-                                 quarter("procedure_date").cast("int").alias("quarter"), vet.alias("vet_id"), "batch_id")
-              .join(vet_ids, F.col("vet_id") == F.col("_vet"), "left")
-              .join(pet_ids, F.col("pet_id") == F.col("_pet"), "left")
-              .select(*loads.HISTORY_COLUMNS, rule.alias("rule")))
+    visits = judged_visits(t.visit_log, pets.accepted, vets.accepted)
     history = loads.LoadResult("history", visits.filter("rule IS NULL").drop("rule"), visits.filter("rule IS NOT NULL"))
 
     raw = {"owners": t.clinic_owners, "procedure": t.price_list, "vets": t.vet_staff, "pets": t.patients,

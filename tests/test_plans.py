@@ -101,3 +101,13 @@ def test_dump_lines_are_split_once_for_all_columns(spark):
     got = parse_dump_lines(lines, schema)
     assert physical_plan(got).count("split(value") <= 2
     assert tuple(got.first()) == (1, 2, 3, 4)
+
+
+def test_visits_are_judged_without_a_shuffle_of_their_rows(spark):
+    folder = write_tables(spark, {"patients": [pet(1)], "vet_staff": [vet(1)],
+                                  "visit_log": [visit(p, D(2016, 1, 1), vet_id=v) for p in (1, 2, None) for v in (1, 9, None)]})
+    got = guarded.judged_visits(*[read_table(spark, folder, n) for n in ("visit_log", "patients", "vet_staff")])
+    assert "hashpartitioning(pet_id" not in physical_plan(got)
+    assert canonical((r.pet_id, r.vet_id, r.rule) for r in got.collect()) == canonical(
+        [(p, v, rule) for p in (1, 2, None) for v, rule in
+         [(1, "foreign_key:pet_id" if p == 2 else None)] * 2 + [(9, "foreign_key:pet_id" if p == 2 else "foreign_key:vet_id")]])

@@ -49,9 +49,10 @@ TABLE_BITS = 20
 # Longer words are scored in overlapping parts.
 PART_CHARS, PART_OVERLAP = 22, 8
 
-# Words remembered per worker, and characters of text whose words are held at a time.
+# Words remembered per worker, characters of text whose words are held at a time, and words scored at a time.
 WORD_CACHE = 500_000
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
+WORDS_AT_ONCE = 10_000
 
 # Offsets of the characters of each subsequence, with its weight.
 PATTERNS = [((0, *rest), DECAY ** (rest[-1] - size + 1))
@@ -111,8 +112,8 @@ class ToxicityModel:
         found = np.empty(len(flat), np.float32)
         lengths = np.fromiter(map(len, flat), np.int64, len(flat))
         order = np.argsort(lengths, kind="stable")
-        for low in range(0, len(flat), 4096):  # words of like length together
-            chunk = order[low:low + 4096]
+        for low in range(0, len(flat), 1024):  # words of like length together
+            chunk = order[low:low + 1024]
             places, weights = subsequences([flat[i] for i in chunk])
             found[chunk] = (self.table[places] * weights).sum(axis=1)
         best = np.full(len(words), -np.inf, np.float32)
@@ -130,9 +131,10 @@ class ToxicityModel:
         if len(known) > WORD_CACHE:
             known.clear()
         fresh = {w for words in tokens for w in words if w not in known}
-        if fresh:
-            fresh = list(fresh)
-            known.update(zip(fresh, self.margins([clean_word(w) for w in fresh]).tolist(), strict=True))
+        fresh = sorted(fresh, key=len)
+        for low in range(0, len(fresh), WORDS_AT_ONCE):
+            words = fresh[low:low + WORDS_AT_ONCE]
+            known.update(zip(words, self.margins([clean_word(w) for w in words]).tolist(), strict=True))
         best = np.full((len(texts), 2), -1.0)
         for row, words in enumerate(tokens):
             if len(words) > 1:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,26 @@ def utf8_values(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+# Bytes of text that ``small_parts`` hands out at a time.
+PART_BYTES = 2_000_000
+
+
+def small_parts(batches: Iterable[pa.RecordBatch], part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows so that a part begins about every ``part_bytes`` of the ``text`` column.
+
+    What a worker derives from the texts then takes memory for one part, not for
+    a whole batch. Arrow's free memory goes back to the system after each batch,
+    as the worker process stays alive between tasks.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        cuts = [*np.flatnonzero(np.diff(ends // part_bytes, prepend=-1)), batch.num_rows]
+        for start, end in pairwise(cuts):
+            yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Regroup batches sorted by ``keys`` so that no group is cut by a batch border.
 

@@ -26,6 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.llm.batches import small_parts
+
 # Contractions, letters, digits, other signs and white space, each with at most one leading blank.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -100,7 +102,7 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, piece_chars:
     ranks = _shared_ranks(docs.sparkSession, rank_file)
 
     def encode(batches):
-        for batch in batches:
+        for batch in small_parts(batches):
             ids = [encode_text(ranks.value, text.as_py() or "", piece_chars) for text in batch.column("text")]
             offsets = np.cumsum([0, *map(len, ids)])
             values = np.concatenate(ids).view(np.int32) if ids else np.empty(0, np.int32)

@@ -43,7 +43,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawledger.llm.batches import utf8_values, whole_groups
+from pawledger.llm.batches import small_parts, utf8_values, whole_groups
 from pawledger.llm.components import connected_components
 from pawledger.operators.joins import checked_broadcast
 from pawledger.session import checkpointed
@@ -172,7 +172,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
     """doc_id, text_key, n_shingles and node (the set's fingerprint, NULL for an empty set) of every document."""
     def describe(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_parts(batches):
             sets = [ngram_set(t, n, hashes) for t in utf8_values(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
@@ -435,7 +435,7 @@ def _possible_links(candidates: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (u, v) that hold together all nodes whose sets may be within the bound, judged by sketches."""
     def sketches(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_parts(batches):
             grams = [ngram_set(t, n, hashes) for t in utf8_values(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("klass"), batch.column("nodes"), pa.array([_fingerprint(g) for g in grams], pa.int64()),
@@ -458,7 +458,7 @@ def _exact_links(candidates: DataFrame, n: int, percent: int) -> DataFrame:
     """
     def sets(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_parts(batches):
             grams = [ngram_set(t, n, hashes) for t in utf8_values(batch.column("text"))]
             offsets = np.cumsum([0, *map(len, grams)])
             yield pa.RecordBatch.from_arrays(

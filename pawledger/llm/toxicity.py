@@ -35,7 +35,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pawledger.llm.batches import labelled_sample
+from pawledger.llm.batches import labelled_sample, small_parts
 
 # Labelled documents of each class in the training sample at most.
 SAMPLE_DOCS = 2_000
@@ -298,7 +298,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel | float, column: str =
 
     def score(batches):
         model = shared.value
-        for batch in batches:
+        for batch in small_parts(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             values = np.full(len(texts), model) if isinstance(model, float) else model.scores(texts)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())],

@@ -7,10 +7,12 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pawledger.llm import bpe, exact_dedup, ngram_join, phrase_index
+from pawledger.llm import bpe, exact_dedup, ngram_join, phrase_index, toxicity
+from pawledger.llm.batches import PART_BYTES, small_parts
 from pawledger.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, node string, row string, n_chars string"
@@ -200,6 +202,26 @@ def test_very_long_runs_of_blanks_are_encoded(spark):
     assert {bytes(r["decoded"]).decode() for r in rows} == set(texts)
 
 
+def test_small_parts_hold_every_row_once():
+    texts = ["a" * 40, None, "", "é" * 30, "b" * 500, "c", None]
+    batches = [pa.record_batch({"row": list(range(7)), "text": pa.array(texts, pa.string())}),
+               pa.record_batch({"row": pa.array([], pa.int64()), "text": pa.array([], pa.string())}),
+               pa.record_batch({"row": [7], "text": pa.array([None], pa.string())})]
+    parts = [p.to_pydict() for p in small_parts(iter(batches), 100)]
+    assert [p["row"] for p in parts] == [[0, 1, 2], [3], [4, 5, 6], [7]]
+    assert [t for p in parts for t in p["text"]] == [*texts, None]
+
+
+def test_workers_score_and_encode_a_batch_in_parts(spark, monkeypatch):
+    docs = table(spark, [""])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
+    texts = ["some words " * (PART_BYTES // 40)] * 16
+    batch = pa.record_batch({"doc_id": list(range(16)), "text": texts})
+    for work in (toxicity.score_documents(docs, 0.25), bpe.encode_documents(docs)):
+        parts = [p.column("doc_id").to_pylist() for p in work(iter([batch]))]
+        assert sum(parts, []) == list(range(16)) and max(map(len, parts)) <= 4
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [])
     assert exact_dedup.find_exact_duplicates(none).count() == 0
